@@ -256,3 +256,71 @@ def cohort_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_kind_counts(spark: SparkSession, root: str) -> DataFrame:
     return Q.incident_kind_counts(Inputs(spark, root)["incidents"])
+
+
+# Model --------------------------------------------------------------------------------------------
+
+def _enriched(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    return P.enriched_training_table(inputs, TRAIN), P.enriched_scoring_table(inputs, SCORE)
+
+
+def design_matrix(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.model.design import design_matrix as build
+
+    rows, _ = build(*_enriched(Inputs(spark, root)))
+    return rows
+
+
+def standardize_predictors(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.model.design import standardize_predictors as build
+
+    train, score = _enriched(Inputs(spark, root))
+    return build(train, score)
+
+
+def prior_table(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.model.design import design_matrix as build
+    from rollcall.model.design import prior_table as priors
+
+    rows, _ = build(*_enriched(Inputs(spark, root)))
+    return priors(rows)
+
+
+def fit_random_intercept_logit(spark: SparkSession, root: str) -> DataFrame:
+    """Posterior mean and SD of every model parameter."""
+    from rollcall.model.fit import posterior_moments
+    from rollcall.plans.risk import fit_model
+
+    return posterior_moments(spark, fit_model(Inputs(spark, root)).posterior)
+
+
+def posterior_draws(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded draws of every parameter, four chains of a thousand."""
+    from rollcall.model.posterior import posterior_draws as draws
+    from rollcall.plans.risk import fit_model
+
+    return draws(spark, fit_model(Inputs(spark, root)).posterior, chains=4, draws=1000, seed=0)
+
+
+def chain_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.model.posterior import chain_diagnostics as diagnose
+
+    return diagnose(posterior_draws(spark, root))
+
+
+def risk_table(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.plans.risk import risk_table as build
+
+    return build(Inputs(spark, root))
+
+
+def score_summary(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.plans.risk import score_summary as summarize
+
+    return summarize(risk_table(spark, root))
+
+
+def risk_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.plans.risk import risk_band_counts as count
+
+    return count(risk_table(spark, root))
