@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 MAX_GROUPS = 5000
+# Design rows per partition during the fit: each pass touches every row once per grid point.
+ROWS_PER_PARTITION = 200_000
 DEFAULT_SLOPE_SCALE = 2.5
 
 
@@ -52,6 +54,13 @@ class Posterior:
     chols: np.ndarray
     spacing: float
     prior_scales: dict = field(default_factory=dict)
+    sample: np.ndarray | None = None
+    sample_weights: np.ndarray | None = None
+    chains: int = 4
+    draws_per_chain: int = 1000
+    seed: int = 0
+    draw_index: np.ndarray | None = None
+    ess: float | None = None
 
     @property
     def dim(self) -> int:
@@ -61,7 +70,16 @@ class Posterior:
         return [*self.terms, "sigma", *[group_parameter(g) for g in self.groups]]
 
     def moments(self) -> tuple[np.ndarray, np.ndarray]:
-        """Posterior mean and SD of ``terms``, sigma and group effects, in ``parameter_names`` order."""
+        """Posterior mean and SD of ``terms``, sigma and group effects, in ``parameter_names`` order.
+
+        With an importance-weighted sample these are the weighted moments of the
+        sample; otherwise those of the Laplace mixture.
+        """
+        if self.sample is not None:
+            w = self.sample_weights
+            mean = w @ self.sample
+            sd = np.sqrt(np.maximum(w @ self.sample**2 - mean**2, 0.0))
+            return mean, sd
         w = self.weights
         cov_diag = np.einsum("kij,kij->ki", self.chols, self.chols)
         mean = w @ self.modes
@@ -111,7 +129,9 @@ def _partial_sums(theta: np.ndarray, groups: list, p: int):
                 for j in range(size):
                     acc[k, :, j] += np.bincount(g, weights=cols[:, j], minlength=n_groups)
         ks, gs = np.nonzero(np.abs(acc).sum(axis=2) > 0)
-        yield pd.DataFrame({"k": ks.astype("int32"), "g": gs.astype("int32"), "s": list(acc[ks, gs])})
+        if len(ks):
+            yield pd.DataFrame({"k": ks.astype("int32"), "g": gs.astype("int32"),
+                                "s": [row.tolist() for row in acc[ks, gs]]})
 
     return run
 
@@ -202,45 +222,137 @@ def fit_random_intercept_logit(
     design: DataFrame,
     terms: list[str],
     prior_scales: dict,
-    coarse_points: int = 13,
-    fine_points: int = 21,
+    grid_points: int = 21,
+    tol: float = 1e-4,
     sigma_range: tuple[float, float] = (0.01, 5.0),
+    chains: int = 4,
+    draws: int = 1000,
+    seed: int = 0,
+    candidates_per_draw: int = 8,
 ) -> Posterior:
     """Fit the model on design rows ``(y, model_site, x)``; ``x[0]`` is the intercept.
 
-    The design rows are persisted for the duration of the fit and released after.
+    After the Laplace mixture is found, ``candidates_per_draw x chains x draws``
+    candidates are drawn from it and weighted by the exact posterior density
+    (importance sampling: one more pass computes each candidate's
+    log-likelihood). Moments use the weights; the kept ``chains x draws``
+    draws are a systematic resample of the candidates. ``candidates_per_draw=0``
+    keeps the plain mixture. The design rows are persisted for the duration of
+    the fit and released after.
     """
     p = len(terms)
     tau = np.array([prior_scales.get(t) or DEFAULT_SLOPE_SCALE for t in terms], dtype=float)
     sigma_scale = float(prior_scales.get("sigma") or DEFAULT_SLOPE_SCALE)
-    rows = design.select("y", "model_site", "x").persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = design.groupBy("model_site").count().limit(MAX_GROUPS + 1).collect()
+    if len(sizes) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups; the pooled effects would not fit the driver")
+    groups = sorted((r["model_site"] for r in sizes), key=lambda g: (g is None, g if g is not None else ""))
+    n_rows = sum(r["count"] for r in sizes)
+    parts = max(1, min(design.rdd.getNumPartitions(), math.ceil(n_rows / ROWS_PER_PARTITION)))
+    rows = design.select("y", "model_site", "x").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        groups = [r["model_site"] for r in rows.select("model_site").distinct().limit(MAX_GROUPS + 1).collect()]
-        if len(groups) > MAX_GROUPS:
-            raise ValueError(f"more than {MAX_GROUPS} groups; the pooled effects would not fit the driver")
-        groups = sorted(groups, key=lambda g: (g is None, g if g is not None else ""))
         d = p + len(groups)
-
-        coarse = np.linspace(np.log(sigma_range[0]), np.log(sigma_range[1]), coarse_points)
-        modes, log_marg, _ = _newton(rows, groups, p, tau, coarse, np.zeros((coarse_points, d)))
-        lp = log_marg + _log_halfnormal(np.exp(coarse), sigma_scale) + coarse
-        w = np.exp(lp - lp.max())
-        w /= w.sum()
-        centre = float(w @ coarse)
-        spread = math.sqrt(max(float(w @ (coarse - centre) ** 2), 0.0))
-        spread = max(spread, 0.15)
-        fine = np.linspace(centre - 4.5 * spread, centre + 4.5 * spread, fine_points)
-        nearest = np.abs(fine[:, None] - coarse[None, :]).argmin(axis=1)
-        modes, log_marg, chols = _newton(rows, groups, p, tau, fine, modes[nearest])
-        lp = log_marg + _log_halfnormal(np.exp(fine), sigma_scale) + fine
+        grid = np.linspace(np.log(sigma_range[0]), np.log(sigma_range[1]), grid_points)
+        modes, log_marg, chols = _newton(rows, groups, p, tau, grid, np.zeros((grid_points, d)), tol=tol)
+        lp = log_marg + _log_halfnormal(np.exp(grid), sigma_scale) + grid
         w = np.exp(lp - lp.max())
         w /= w.sum()
+        spacing = float(grid[1] - grid[0])
+        centre = float(w @ grid)
+        spread = math.sqrt(max(float(w @ (grid - centre) ** 2), 0.0))
+        if spread < 1.5 * spacing:
+            # A narrow sigma posterior: refine the grid around it, warm-started from the nearest points.
+            spread = max(spread, spacing / 4)
+            fine = np.linspace(centre - 4.5 * spread, centre + 4.5 * spread, grid_points)
+            nearest = np.abs(fine[:, None] - grid[None, :]).argmin(axis=1)
+            modes, log_marg, chols = _newton(rows, groups, p, tau, fine, modes[nearest], tol=tol)
+            grid, spacing = fine, float(fine[1] - fine[0])
+            lp = log_marg + _log_halfnormal(np.exp(grid), sigma_scale) + grid
+            w = np.exp(lp - lp.max())
+            w /= w.sum()
+        posterior = Posterior(
+            terms=list(terms), groups=groups, log_sigma=grid, weights=w, modes=modes, chols=chols,
+            spacing=spacing, prior_scales=dict(prior_scales),
+            chains=chains, draws_per_chain=draws, seed=seed,
+        )
+        if candidates_per_draw > 0:
+            _reweight(rows, posterior, tau, sigma_scale, candidates_per_draw * chains * draws)
     finally:
         rows.unpersist()
-    return Posterior(
-        terms=list(terms), groups=groups, log_sigma=fine, weights=w, modes=modes, chols=chols,
-        spacing=float(fine[1] - fine[0]), prior_scales=dict(prior_scales),
-    )
+    return posterior
+
+
+def mixture_sample(posterior: Posterior, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` draws of (theta, log sigma) from the Laplace mixture and their log proposal density."""
+    rng = np.random.default_rng([seed, 7919])
+    k = rng.choice(len(posterior.weights), size=n, p=posterior.weights)
+    z = rng.standard_normal((n, posterior.dim))
+    jitter = rng.uniform(-0.5, 0.5, size=n) * posterior.spacing
+    theta = posterior.modes[k] + np.einsum("nij,nj->ni", posterior.chols[k], z)
+    log_sigma = posterior.log_sigma[k] + jitter
+    logdet = np.array([np.sum(np.log(np.diag(c))) for c in posterior.chols])
+    log_q = (-0.5 * np.sum(z**2, axis=1) - 0.5 * posterior.dim * np.log(2 * np.pi) - logdet[k]
+             + np.log(posterior.weights[k]) - np.log(posterior.spacing))
+    return np.column_stack([theta, log_sigma]), log_q
+
+
+def _candidate_loglik(design: DataFrame, candidates: np.ndarray, groups: list, p: int) -> np.ndarray:
+    """Log-likelihood of every candidate over all design rows, in one distributed pass.
+
+    The candidates are broadcast; each task returns one partial sum per
+    candidate and Spark adds them up by candidate index.
+    """
+    spark = design.sparkSession
+    bc = spark.sparkContext.broadcast(candidates)
+    index = {g: i for i, g in enumerate(groups)}
+    n_groups = len(groups)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cand = bc.value
+        beta, effects = cand[:, :p], cand[:, p:p + n_groups]
+        total = np.zeros(len(cand))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["x"].to_numpy()).astype(float)
+            y = pdf["y"].to_numpy().astype(float)
+            g = np.array([index[None if (isinstance(v, float) and math.isnan(v)) else v]
+                          for v in pdf["model_site"].to_numpy()])
+            for start in range(0, len(pdf), 256):
+                sl = slice(start, start + 256)
+                eta = x[sl] @ beta.T + effects[:, g[sl]].T
+                total += (y[sl, None] * eta - np.logaddexp(0.0, eta)).sum(axis=0)
+        yield pd.DataFrame({"j": np.arange(len(total), dtype="int32"), "ll": total})
+
+    part = design.mapInPandas(run, "j int, ll double")
+    out = np.zeros(len(candidates))
+    for row in part.groupBy("j").agg(F.sum("ll").alias("ll")).collect():
+        out[row["j"]] = row["ll"]
+    bc.unpersist()
+    return out
+
+
+def _reweight(design: DataFrame, posterior: Posterior, tau: np.ndarray, sigma_scale: float, n: int) -> None:
+    """Importance-weight mixture candidates by the exact posterior and resample the kept draws."""
+    p, n_groups = len(posterior.terms), len(posterior.groups)
+    cand, log_q = mixture_sample(posterior, n, posterior.seed)
+    ll = _candidate_loglik(design, cand[:, :-1], posterior.groups, p)
+    beta, u, log_sigma = cand[:, :p], cand[:, p:p + n_groups], cand[:, -1]
+    sigma = np.exp(log_sigma)
+    log_p = (ll - 0.5 * np.sum(beta**2 / tau**2, axis=1) - 0.5 * np.sum(u**2, axis=1) / sigma**2
+             - n_groups * log_sigma + _log_halfnormal(sigma, sigma_scale) + log_sigma)
+    lw = log_p - log_q
+    w = np.exp(lw - lw.max())
+    w /= w.sum()
+    posterior.ess = float(1.0 / np.sum(w**2))
+    log.info("importance sampling: %d candidates, effective sample size %.0f", n, posterior.ess)
+    posterior.sample = np.column_stack([beta, sigma, u])
+    posterior.sample_weights = w
+    kept = posterior.chains * posterior.draws_per_chain
+    rng = np.random.default_rng([posterior.seed, 104723])
+    positions = (rng.uniform() + np.arange(kept)) / kept
+    idx = np.minimum(np.searchsorted(np.cumsum(w), positions), n - 1)
+    posterior.draw_index = rng.permutation(idx)
 
 
 def posterior_moments(spark, posterior: Posterior) -> DataFrame:

@@ -46,7 +46,17 @@ class DrawSet:
 
 
 def chain_draws(posterior: Posterior, chain: int, draws: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """``draws`` samples of (theta, sigma) for one chain: grid point by weight, then its Gaussian."""
+    """``draws`` samples of (theta, sigma) for one chain.
+
+    A reweighted posterior gives the chain's slice of its resampled draws (when
+    the requested shape matches the fit's); otherwise a grid point is drawn by
+    weight and then theta from its Gaussian.
+    """
+    if (posterior.draw_index is not None and seed == posterior.seed and draws == posterior.draws_per_chain
+            and chain < posterior.chains):
+        p = len(posterior.terms)
+        rows = posterior.sample[posterior.draw_index[chain * draws:(chain + 1) * draws]]
+        return np.column_stack([rows[:, :p], rows[:, p + 1:]]), rows[:, p]
     rng = np.random.default_rng([seed, chain])
     k = rng.choice(len(posterior.weights), size=draws, p=posterior.weights)
     z = rng.standard_normal((draws, posterior.dim))

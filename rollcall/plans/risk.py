@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,12 +64,15 @@ def fit_model(
            settings.chains, settings.draws, settings.seed, report)
     if key in _FITS:
         return _FITS[key]
-    train = P.enriched_training_table(inputs, train_period, report)
-    score = P.enriched_scoring_table(inputs, score_period, report)
+    # Both enriched tables feed several aggregates (moments, priors, site sets) and the
+    # scoring pass; they are entity-level tables, persisted so each is computed once.
+    train = P.enriched_training_table(inputs, train_period, report).persist(StorageLevel.MEMORY_AND_DISK)
+    score = P.enriched_scoring_table(inputs, score_period, report).persist(StorageLevel.MEMORY_AND_DISK)
     design, moments = D.design_matrix(train, score, spec)
     scales = D.prior_scales(design, spec)
     terms = D.term_names(spec)
-    posterior = fit_random_intercept_logit(design, terms, scales)
+    posterior = fit_random_intercept_logit(design, terms, scales, chains=settings.chains, draws=settings.draws,
+                                           seed=settings.seed)
     draws = draw_set(posterior, settings.chains, settings.draws, settings.seed)
     fitted = FittedModel(spec, moments, posterior, draws, train, score, design)
     _FITS[key] = fitted
