@@ -75,7 +75,9 @@ def bin_right_closed(c: str | Column, step: float, bins: int, upper: float, fall
 def label_bins(c: str | Column, labels: Sequence[str]) -> Column:
     """Label for bins numbered 1..len(labels); anything else gets the last label."""
     arr = F.array(*[F.lit(s) for s in labels])
-    return F.coalesce(F.try_element_at(arr, col(c).cast("int")), F.lit(labels[-1]))
+    idx = col(c).cast("int")
+    in_range = idx.between(1, len(labels))
+    return F.when(in_range, F.element_at(arr, idx)).otherwise(F.lit(labels[-1]))
 
 
 def risk_band(p: str | Column, bands: Sequence[tuple[float, str]], floor_label: str) -> Column:
