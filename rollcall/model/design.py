@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rollcall import config as C
 from rollcall.config import ModelSpec
 from rollcall.operators.enrich import harmonize_levels
+from rollcall.operators.lookups import bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -67,10 +68,10 @@ def model_sites(train: DataFrame, score: DataFrame, spec: ModelSpec = C.DEFAULT_
 def attach_model_site(df: DataFrame, sites: DataFrame, period: str, spec: ModelSpec = C.DEFAULT_SPEC) -> DataFrame:
     """Left-join the period's model site on the site value (NULL equal to NULL).
 
-    The mapping has one row per distinct site, bounded by the site list, so it is broadcast.
+    The mapping has one row per distinct site value; it is broadcast when its size check passes.
     """
     m = sites.filter(F.col("period") == period).select(F.col("site").alias("_msite"), "model_site")
-    return df.join(F.broadcast(m), df[spec.group].eqNullSafe(m["_msite"]), "left").drop("_msite")
+    return df.join(bounded_broadcast(m), df[spec.group].eqNullSafe(m["_msite"]), "left").drop("_msite")
 
 
 def design_vector(m: Moments, spec: ModelSpec = C.DEFAULT_SPEC) -> F.Column:

@@ -12,7 +12,7 @@ Gaussian with the negative Hessian at the mode as precision; the grid points
 are weighted by the Laplace estimate of the marginal likelihood times the
 prior of sigma.
 
-Each Newton iteration is one pass over the persisted design rows: the Python
+Each Newton iteration is one pass over the checkpointed design rows: the Python
 workers compute, for every grid point and group, the partial sums
 ``sum w``, ``sum w x``, ``sum w x x^T``, ``sum (y - p)``, ``sum (y - p) x`` and
 the log-likelihood (``w = p (1 - p)``), and Spark adds them up with ordinary
@@ -30,10 +30,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.sources.storage import checkpointed
+
 log = logging.getLogger(__name__)
 
 MAX_GROUPS = 5000
@@ -237,8 +238,8 @@ def fit_random_intercept_logit(
     (importance sampling: one more pass computes each candidate's
     log-likelihood). Moments use the weights; the kept ``chains x draws``
     draws are a systematic resample of the candidates. ``candidates_per_draw=0``
-    keeps the plain mixture. The design rows are persisted for the duration of
-    the fit and released after.
+    keeps the plain mixture. The design rows are checkpointed to the shared
+    folder and cached for the duration of the fit, and released after.
     """
     p = len(terms)
     tau = np.array([prior_scales.get(t) or DEFAULT_SLOPE_SCALE for t in terms], dtype=float)
@@ -249,7 +250,7 @@ def fit_random_intercept_logit(
     groups = sorted((r["model_site"] for r in sizes), key=lambda g: (g is None, g if g is not None else ""))
     n_rows = sum(r["count"] for r in sizes)
     parts = max(1, min(design.rdd.getNumPartitions(), math.ceil(n_rows / ROWS_PER_PARTITION)))
-    rows = design.select("y", "model_site", "x").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = checkpointed(design.select("y", "model_site", "x").repartition(parts))
     try:
         d = p + len(groups)
         grid = np.linspace(np.log(sigma_range[0]), np.log(sigma_range[1]), grid_points)

@@ -1,0 +1,20 @@
+"""Joins against lookup tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollcall import config as C
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = C.BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast if it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check counts at most ``max_rows + 1`` rows of the lookup side, a small
+    job on a small table. A side over the bound is joined the way Spark plans it
+    (sort-merge, with adaptive execution splitting skewed keys), so a lookup
+    that grows with the data never has to fit in every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -29,16 +29,20 @@ def daily_status_latest(daily: DataFrame) -> DataFrame:
     has on one day only one per partition reaches the shuffle. Applying it to
     its own output, or to the input plus its output, returns the same table.
     """
+    best = daily.groupBy("entity_id", "day").agg(F.min(latest_first_key()).alias("b"))
+    return best.select("day", "b.warehouse_id", "entity_id", "b.status", "b.excused", "b.loaded_at")
+
+
+def latest_first_key() -> F.Column:
+    """Ordering struct of a daily row: its ``min`` is the latest load, ties broken as in ``daily_status_latest``."""
     s, e, w = F.col("status"), F.col("excused"), F.col("warehouse_id")
-    key = F.struct(
+    return F.struct(
         (-F.unix_micros(F.col("loaded_at").cast("timestamp"))).alias("k0"),
         s.isNull().alias("k1"), s.alias("status"),
         e.isNull().alias("k2"), e.alias("excused"),
         w.isNull().alias("k3"), w.alias("warehouse_id"),
         F.col("loaded_at").alias("loaded_at"),
     )
-    best = daily.groupBy("entity_id", "day").agg(F.min(key).alias("b"))
-    return best.select("day", "b.warehouse_id", "entity_id", "b.status", "b.excused", "b.loaded_at")
 
 
 def daily_status_duplicates(daily: DataFrame) -> DataFrame:

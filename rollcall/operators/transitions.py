@@ -1,7 +1,7 @@
 """Where each entity goes next: canonical next sites and next levels.
 
-The site crosswalk is a fixed-size lookup (one row per site code), so it is
-broadcast; the movement and placement extracts are joined by entity id.
+The site crosswalk is a lookup with one row per site code, broadcast after a
+size check; the movement and placement extracts are joined by entity id.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from rollcall import config as C
 from rollcall.functions.expressions import successor
+from rollcall.operators.lookups import bounded_broadcast
 
 
 def normalize_movements(movements: DataFrame, site_areas: DataFrame, prefix: str = C.SITE_CODE_PREFIX) -> DataFrame:
     """Bare next-site codes that name a listed site get ``prefix``; all other values pass unchanged."""
-    codes = F.broadcast(site_areas.select(F.col("site").alias("_code")).distinct())
+    codes = bounded_broadcast(site_areas.select(F.col("site").alias("_code")).distinct())
     joined = movements.join(codes, F.concat(F.lit(prefix), movements["next_site"]) == codes["_code"], "left")
     return joined.select(
         "entity_id",
@@ -37,7 +38,7 @@ def normalize_placements(
     """Projected-site titles become site codes; an empty placement with a known form status
     becomes ``marker + status``; anything else passes unchanged.
     """
-    titles = F.broadcast(
+    titles = bounded_broadcast(
         site_areas.groupBy(F.col("site_title").alias("_title")).agg(F.min("site").alias("_code"))
     )
     joined = placements.join(titles, placements["projected_site"] == titles["_title"], "left")

@@ -21,6 +21,7 @@ from rollcall.operators import reports as R
 from rollcall.operators import transitions as X
 from rollcall.plans import features as P
 from rollcall.sources.schemas import INPUT_TABLES
+from rollcall.sources.storage import checkpointed
 from rollcall.sources.tables import Inputs, load_commutes as _load_commutes
 from rollcall.sources.tables import profile_inputs as _profile_inputs
 
@@ -261,7 +262,9 @@ def incident_kind_counts(spark: SparkSession, root: str) -> DataFrame:
 # Model --------------------------------------------------------------------------------------------
 
 def _enriched(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    return P.enriched_training_table(inputs, TRAIN), P.enriched_scoring_table(inputs, SCORE)
+    """Both enriched tables, checkpointed: the model jobs run several aggregates over each."""
+    return (checkpointed(P.enriched_training_table(inputs, TRAIN)),
+            checkpointed(P.enriched_scoring_table(inputs, SCORE)))
 
 
 def design_matrix(spark: SparkSession, root: str) -> DataFrame:

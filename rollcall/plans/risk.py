@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from rollcall.model.posterior import DrawSet, draw_set, posterior_draws, posteri
 from rollcall.model.score import predict_mean
 from rollcall.plans import features as P
 from rollcall.plans.checks import require_unique
+from rollcall.sources.storage import checkpointed
 from rollcall.sources.tables import Inputs, write_csv
 
 log = logging.getLogger(__name__)
@@ -65,9 +65,10 @@ def fit_model(
     if key in _FITS:
         return _FITS[key]
     # Both enriched tables feed several aggregates (moments, priors, site sets) and the
-    # scoring pass; they are entity-level tables, persisted so each is computed once.
-    train = P.enriched_training_table(inputs, train_period, report).persist(StorageLevel.MEMORY_AND_DISK)
-    score = P.enriched_scoring_table(inputs, score_period, report).persist(StorageLevel.MEMORY_AND_DISK)
+    # scoring pass; they are entity-level tables, checkpointed so each is computed once
+    # and a lost executor does not send the fact-table scans back through the plan.
+    train = checkpointed(P.enriched_training_table(inputs, train_period, report))
+    score = checkpointed(P.enriched_scoring_table(inputs, score_period, report))
     design, moments = D.design_matrix(train, score, spec)
     scales = D.prior_scales(design, spec)
     terms = D.term_names(spec)

@@ -3,104 +3,125 @@
 Loads arrive as new files of daily status rows. A later load of the same
 (entity, day) replaces the earlier row (the one with the largest
 ``loaded_at`` wins; ties go to the smallest status, excused flag and
-warehouse id), and no row is dropped for arriving late.
-
-The stream keeps one state entry per (entity, day) of the window with the
-current row's ordering key and contribution; when a load replaces that row,
-it emits the difference of the two contributions. The state is keyed by
-(entity, day), so an entity with very many rows is spread over its days.
-Each micro-batch sink then sums the differences per entity (a partially
-aggregated reduction) and writes a new version of the running table from
-the previous version, under a folder named by the batch id. A replayed batch
-rebuilds the same version from the same inputs, and a restart resumes from
-the stream checkpoint, so rows are neither lost nor counted twice.
+warehouse id, the rule of ``daily_status_latest``), and no row is dropped
+for arriving late.
+
+Every micro-batch is handled with DataFrame operations in ``foreachBatch``:
+
+1. the batch's rows of the window are reduced to the best row per
+   (entity, day), a ``min`` over an ordering struct combined map-side;
+2. the current best rows of the days the batch touches are read from
+   :class:`LatestRows`, an append-only Parquet log under the shared folder laid
+   out as ``batch=<id>/day=<date>``, taking only batches before this one;
+3. where the batch's row beats the current one, the new row is appended to
+   the log under this batch's id, and the change of its contribution to the
+   counts is summed per entity into a new version of :class:`RunningProfile`.
+
+The work of a batch grows with the batch and the days it touches, not with the
+history. Because a batch reads only earlier batches and overwrites its own
+folders, a replayed batch rebuilds the same log entries and the same table
+version, and a restart resumes from the stream checkpoint: rows are neither
+lost nor counted twice. The per-key reduction runs in the JVM; a hot entity's
+rows are spread over its days and pre-combined in every partition.
 """
 
 from __future__ import annotations
 
-import logging
 import os
-import tempfile
-from collections.abc import Iterator
 from datetime import date
 
-import pandas as pd
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rollcall import config as C
 from rollcall.functions.expressions import rate_half_up
+from rollcall.operators.quality import latest_first_key
 from rollcall.sources.schemas import INPUT_SCHEMAS
-
-log = logging.getLogger(__name__)
+from rollcall.sources.storage import shared_dir
 
 COUNT_COLUMNS = ("present_days", "tardy_days", "absent_days", "excused_days")
-STATE_SCHEMA = (
-    "k0 long, k1 boolean, status string, k2 boolean, excused string, k3 boolean, warehouse_id long"
-)
 DELTA_SCHEMA = "entity_id long, d_rows long, d_present long, d_tardy long, d_absent long, d_excused long"
+LOG_SCHEMA = (
+    "entity_id long, best struct<k0: long, k1: boolean, status: string, k2: boolean, excused: string, "
+    "k3: boolean, warehouse_id: long, loaded_at: timestamp_ntz>, batch long, day date"
+)
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables (``spark.checkpoint.dir``).
+def _contribution(best: str) -> list[F.Column]:
+    """Present, tardy, unexcused and excused absence indicators (0/1) of a best-row struct; 0s for NULL."""
+    status, excused = F.col(f"{best}.status"), F.col(f"{best}.excused")
+    flags = [
+        status == C.PRESENT,
+        status == C.TARDY,
+        (status == C.ABSENT) & (excused == C.UNEXCUSED_TEXT),
+        (status == C.ABSENT) & (excused == C.EXCUSED_TEXT),
+    ]
+    return [F.coalesce(f.cast("long"), F.lit(0)) for f in flags]
 
-    When the session names none (a local run), a fresh local folder is made and set.
+
+class LatestRows:
+    """Best row per (entity, day) as an append-only log: ``<root>/batch=<id>/day=<date>``.
+
+    A batch appends only the rows it improved, so the current row of a key is
+    the smallest ordering struct logged for it (the last one appended).
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="rollcall-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
-    return path
-
-
-def _order_key(row) -> tuple:
-    """Smaller is better: latest load first, then smallest status, excused flag, warehouse id; NULLs last."""
-    s, e, w = row["status"], row["excused"], row["warehouse_id"]
-    s = None if s is None or (isinstance(s, float) and pd.isna(s)) else s
-    e = None if e is None or (isinstance(e, float) and pd.isna(e)) else e
-    w = None if w is None or pd.isna(w) else int(w)
-    return (-int(row["loaded_us"]), s is None, s or "", e is None, e or "", w is None, w if w is not None else 0)
-
-
-def _contribution(status, excused) -> tuple[int, int, int, int]:
-    return (
-        int(status == C.PRESENT),
-        int(status == C.TARDY),
-        int(status == C.ABSENT and excused == C.UNEXCUSED_TEXT),
-        int(status == C.ABSENT and excused == C.EXCUSED_TEXT),
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def current(self, batch_id: int, days: list[date]) -> DataFrame | None:
+        """Current best rows of ``days`` as of the end of the batch before ``batch_id``."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).option("basePath", self.root).parquet(self.root)
+        except AnalysisException:  # no batch has written yet
+            return None
+        log = log.filter((F.col("batch") < batch_id) & F.col("day").isin(days))
+        return log.groupBy("entity_id", "day").agg(F.min("best").alias("old"))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write ``(entity_id, day, best)`` as this batch's entries, replacing any from an earlier attempt."""
+        rows.select("entity_id", "best", "day").write.mode("overwrite").partitionBy("day").parquet(
+            f"{self.root}/batch={batch_id}"
+        )
+
+
+def window_rows(stream: DataFrame, start: date, end: date) -> DataFrame:
+    """Rows of ``[start, end]`` with their ordering struct."""
+    return stream.filter(F.col("day").between(F.lit(start), F.lit(end))).select(
+        "entity_id", "day", latest_first_key().alias("best")
     )
 
 
-def _replace_latest(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per (entity, day): keep the best row seen so far and emit the change of its contribution."""
-    entity_id = int(key[0])
-    old = None
-    if state.exists:
-        k0, k1, s, k2, e, k3, w = state.get
-        old = (k0, k1, s or "", k2, e or "", k3, w if w is not None else 0)
-        old_status, old_excused = s, e
-    best, best_row = old, None
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            k = _order_key(row)
-            if best is None or k < best:
-                best, best_row = k, row
-    if best_row is None:
-        return
-    new_status = best_row["status"] if isinstance(best_row["status"], str) else None
-    new_excused = best_row["excused"] if isinstance(best_row["excused"], str) else None
-    new = _contribution(new_status, new_excused)
-    before = _contribution(old_status, old_excused) if old is not None else (0, 0, 0, 0)
-    state.update((best[0], best[1], new_status, best[3], new_excused, best[5],
-                  None if best[5] else best[6]))
-    yield pd.DataFrame([{
-        "entity_id": entity_id,
-        "d_rows": 0 if old is not None else 1,
-        "d_present": new[0] - before[0], "d_tardy": new[1] - before[1],
-        "d_absent": new[2] - before[2], "d_excused": new[3] - before[3],
-    }])
+def apply_loads(batch: DataFrame, batch_id: int, latest: LatestRows, table: "RunningProfile") -> None:
+    """Fold one micro-batch of window rows into the log of best rows and the running counts."""
+    best = batch.groupBy("entity_id", "day").agg(F.min("best").alias("new")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The window bounds the number of distinct days, so this list stays small.
+        days = [r[0] for r in best.select("day").distinct().collect()]
+        current = latest.current(batch_id, days) if days else None
+        if current is None:
+            joined = best.withColumn("old", F.lit(None).cast(best.schema["new"].dataType))
+        else:
+            joined = best.join(current, ["entity_id", "day"], "left")
+        changed = joined.filter(F.col("old").isNull() | (F.col("new") < F.col("old"))).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            latest.append(changed.select("entity_id", "day", F.col("new").alias("best")), batch_id)
+            new, old = _contribution("new"), _contribution("old")
+            deltas = changed.select(
+                "entity_id",
+                F.col("old").isNull().cast("long").alias("d_rows"),
+                *[(n - o).alias(c) for n, o, c in zip(new, old, ("d_present", "d_tardy", "d_absent", "d_excused"))],
+            )
+            table.apply(deltas, batch_id)
+        finally:
+            changed.unpersist()
+    finally:
+        best.unpersist()
 
 
 def _profile(counts: DataFrame) -> DataFrame:
@@ -166,17 +187,6 @@ class RunningProfile:
         return _profile(table.filter(F.col("rows") > 0))
 
 
-def attendance_updates(stream: DataFrame, start: date, end: date) -> DataFrame:
-    """Contribution changes per entity from a stream of daily rows in ``[start, end]``."""
-    rows = stream.filter(F.col("day").between(F.lit(start), F.lit(end))).select(
-        "entity_id", "day", "status", "excused", "warehouse_id",
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
-    )
-    return rows.groupBy("entity_id", "day").applyInPandasWithState(
-        _replace_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def run_attendance_stream(spark: SparkSession, source_dir: str, state_dir: str, start: date, end: date,
                           glob: str = "*.parquet", once: bool = True, files_per_batch: int | None = None):
     """Start (or resume) the stream over Parquet files arriving in ``source_dir``.
@@ -189,9 +199,10 @@ def run_attendance_stream(spark: SparkSession, source_dir: str, state_dir: str,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     table = RunningProfile(spark, f"{state_dir}/profile")
+    latest = LatestRows(spark, f"{state_dir}/latest")
     query = (
-        attendance_updates(reader.parquet(source_dir), start, end)
-        .writeStream.foreachBatch(lambda df, batch_id: table.apply(df, batch_id))
+        window_rows(reader.parquet(source_dir), start, end)
+        .writeStream.foreachBatch(lambda df, batch_id: apply_loads(df, batch_id, latest, table))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )
     query = query.trigger(availableNow=True) if once else query.trigger(processingTime="1 minute")

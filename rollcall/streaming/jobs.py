@@ -6,10 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.sources.storage import shared_dir
 from rollcall.streaming import attendance
 
 
 def attendance_stream_profile(spark: SparkSession, root: str) -> DataFrame:
     """Second-period running attendance counts per entity, built by the daily-load stream."""
-    state = f"{attendance.shared_dir(spark).rstrip('/')}/attendance-stream-{uuid.uuid4().hex}"
+    state = f"{shared_dir(spark).rstrip('/')}/attendance-stream-{uuid.uuid4().hex}"
     return attendance.attendance_stream_profile(spark, root, state)
