@@ -257,7 +257,8 @@ DIAGNOSTICS_SCHEMA = "parameter string, draws long, r_hat double, ess_bulk doubl
 
 
 def chain_diagnostics(draws: DataFrame) -> DataFrame:
-    """Diagnostics per parameter; each parameter's draws (chains x draws values) form one group."""
+    """Diagnostics per parameter; each parameter's draws form one group of chains x draws values,
+    a size fixed by the sampler settings rather than by the data."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["chain", "draw"])

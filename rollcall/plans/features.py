@@ -17,6 +17,7 @@ from rollcall.config import Period
 from rollcall.operators import cohort as K
 from rollcall.operators import enrich as E
 from rollcall.operators import transitions as X
+from rollcall.sources.storage import checkpointed
 from rollcall.sources.tables import Inputs, load_commutes
 
 TRAINING_COLUMNS = (
@@ -40,9 +41,11 @@ def _feature_spine(inputs: Inputs, period: Period) -> tuple[DataFrame, DataFrame
     """Attendance summary joined with outlier flag, incidents, attributes and address.
 
     Returns ``(features, cohort)``; ``cohort`` is :func:`cohort_ids` of the period.
+    The cohort restricts every part, and Spark would rebuild it from the fact
+    table for each one, so it is checkpointed once (one row per entity).
     """
     daily = inputs["daily_status"]
-    cohort = K.cohort_ids(daily, period.snapshot)
+    cohort = checkpointed(K.cohort_ids(daily, period.snapshot))
     profile = K.attendance_profile(daily, cohort, period.attendance)
     outliers = K.outlier_flag(inputs["outlier_runs"], period.outlier_year)
     incidents = K.incident_counts(inputs["incidents"], cohort, period.reprimands, period.suspensions)
