@@ -17,6 +17,7 @@ from rollcall.config import Period
 from rollcall.operators import cohort as K
 from rollcall.operators import enrich as E
 from rollcall.operators import transitions as X
+from rollcall.operators.rows import repeat_rows
 from rollcall.sources.storage import checkpointed
 from rollcall.sources.tables import Inputs, load_commutes
 
@@ -70,8 +71,8 @@ def training_table(inputs: Inputs, period: Period = C.TRAIN_PERIOD) -> DataFrame
 
     The label is repeated once per daily row of the entity on the snapshot day,
     as the published extract joins it through the raw snapshot rows; the
-    repetition is a local ``explode`` after the level filter, not a join against
-    the fact rows, so a hot entity never becomes a skewed join key.
+    repetition is a local, chunked ``explode`` after the level filter, not a
+    join against the fact rows, so a hot entity never becomes a skewed join key.
     """
     if period.outcome is None or period.tenure_cutoff is None:
         raise ValueError("a training period needs an outcome window and a tenure cutoff")
@@ -85,9 +86,8 @@ def training_table(inputs: Inputs, period: Period = C.TRAIN_PERIOD) -> DataFrame
             "tenure",
             F.when(F.col("first_day") >= F.lit(period.tenure_cutoff), F.lit("New")).otherwise(F.lit("Returning")),
         )
-        .withColumn("attrited", F.explode(F.array_repeat(F.col("attrited"), F.col("snapshot_rows").cast("int"))))
     )
-    return out.select(*TRAINING_COLUMNS)
+    return repeat_rows(out, "snapshot_rows").select(*TRAINING_COLUMNS)
 
 
 def scoring_table(inputs: Inputs, period: Period = C.SCORE_PERIOD) -> DataFrame:
