@@ -28,6 +28,7 @@ rows are spread over its days and pre-combined in every partition.
 from __future__ import annotations
 
 import os
+import re
 from datetime import date
 
 from pyspark import StorageLevel
@@ -43,6 +44,8 @@ from rollcall.sources.storage import shared_dir
 
 COUNT_COLUMNS = ("present_days", "tardy_days", "absent_days", "excused_days")
 DELTA_SCHEMA = "entity_id long, d_rows long, d_present long, d_tardy long, d_absent long, d_excused long"
+VERSIONED_SCHEMA = "entity_id long, rows long, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS) + ", v long"
+_VERSION_DIR = re.compile(r"/v=(\d+)/")
 LOG_SCHEMA = (
     "entity_id long, best struct<k0: long, k1: boolean, status: string, k2: boolean, excused: string, "
     "k3: boolean, warehouse_id: long, loaded_at: timestamp_ntz>, batch long, day date"
@@ -130,21 +133,31 @@ def _profile(counts: DataFrame) -> DataFrame:
 
 
 class RunningProfile:
-    """Versioned result table: ``<root>/v=<batch id>`` holds the table after that batch."""
+    """Versioned result table: ``<root>/v=<batch id>`` holds the table after that batch.
+
+    Batch ``n`` is built from the newest version before ``n`` and overwrites
+    version ``n``, so replaying a batch rebuilds the same version.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _marker(self) -> str:
-        return f"{self.root}/_committed"
+    def versions(self) -> list[int]:
+        """Batch ids with a written version, from a listing of ``v=<id>`` folders.
 
-    def committed(self) -> int | None:
+        Spark's job commit makes a version's files appear together, so a listed
+        version is complete; an interrupted write leaves nothing listed.
+        """
         try:
-            rows = self.spark.read.text(self._marker()).collect()
-        except Exception:
-            return None
-        return int(rows[0][0]) if rows else None
+            files = self.spark.read.schema(VERSIONED_SCHEMA).parquet(self.root).inputFiles()
+        except AnalysisException:  # nothing written yet
+            return []
+        return sorted({int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))})
+
+    def committed(self) -> int | None:
+        found = self.versions()
+        return found[-1] if found else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.committed() if version is None else version
@@ -157,10 +170,8 @@ class RunningProfile:
         summed = deltas.groupBy("entity_id").agg(
             *[F.sum(c).alias(c) for c in ("d_rows", "d_present", "d_tardy", "d_absent", "d_excused")]
         )
-        committed = self.committed()
-        base_version = committed if committed is not None and committed < batch_id else (
-            batch_id - 1 if committed is not None and batch_id > 0 else None)
-        prev = self.read(base_version) if base_version is not None else None
+        earlier = [v for v in self.versions() if v < batch_id]
+        prev = self.read(earlier[-1]) if earlier else None
         if prev is None:
             prev = self.spark.createDataFrame([], "entity_id long, rows long, " + ", ".join(
                 f"{c} long" for c in COUNT_COLUMNS))
@@ -176,8 +187,6 @@ class RunningProfile:
             add("absent_days", "d_absent"), add("excused_days", "d_excused"),
         )
         out.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
-        self.spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._marker())
 
     def result(self) -> DataFrame:
         table = self.read()

@@ -71,3 +71,21 @@ def test_replayed_batch_is_not_counted_twice(spark):
     table.apply(deltas, 1)
     table.apply(deltas, 1)
     assert _stream_counts(table.result()) == {1: (2, 0, 0, 0)}
+
+
+def test_interrupted_version_and_empty_batch(spark):
+    from rollcall.streaming.attendance import RunningProfile
+
+    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), "interrupted-test")
+    table = RunningProfile(spark, root)
+    schema = "entity_id long, d_rows long, d_present long, d_tardy long, d_absent long, d_excused long"
+    one = spark.createDataFrame([(1, 1, 0, 1, 0, 0)], schema)
+    table.apply(one, 0)
+    table.apply(one, 1)
+    # A write of version 2 that never committed leaves only Spark's temporary folder behind.
+    os.makedirs(os.path.join(root, "v=2", "_temporary", "0"))
+    assert table.versions() == [0, 1]
+    table.apply(one, 2)
+    table.apply(spark.createDataFrame([], schema), 3)
+    assert table.versions() == [0, 1, 2, 3]
+    assert _stream_counts(table.result()) == {1: (0, 3, 0, 0)}
