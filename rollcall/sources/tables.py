@@ -126,12 +126,31 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
+def write_csv(df: DataFrame, path: str, columns: list[str] | None = None,
+              sort_by: list[str] | None = None) -> None:
     """Write ``df`` (optionally only ``columns``) as CSV with a header row, replacing earlier output.
 
     The output is a folder of part files written in parallel; no single task
-    gathers the whole table.
+    gathers the whole table. ``sort_by`` orders the rows across the part files
+    (a range-partitioned sort), and only when asked for.
     """
     if columns is not None:
         df = df.select(*columns)
+    if sort_by:
+        df = df.orderBy(*sort_by)
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def run_sql_file(spark: SparkSession, path: str, inputs: Inputs, args: dict | None = None) -> DataFrame:
+    """Run the Spark SQL query stored at ``path`` over the validated input tables.
+
+    Every input table is visible to the query under its name (as a temporary
+    view of the validated read), and ``args`` fills the query's named
+    parameters (``:snapshot`` and the like), so dates and thresholds are not
+    edited into the text. The file is read through Spark, so ``path`` may be
+    on any file system the cluster reads.
+    """
+    text = "\n".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
+    for name in INPUT_TABLES:
+        inputs[name].createOrReplaceTempView(name)
+    return spark.sql(text, args=args or {})

@@ -92,3 +92,32 @@ def test_workbooks_round_trip(spark):
     got = {tuple(r) for r in read_area_workbooks(spark, folder).collect()}
     assert got == {("1q-2023", "Assault", 5), ("1q-2023", "Wellbeing Call", None), ("1q-2023", None, 7),
                    ("2q-2023", "Theft", 9)}
+
+
+def test_sql_file_runs_with_named_parameters(spark, data_root):
+    from rollcall.plans import jobs
+    from rollcall.sources.tables import Inputs, run_sql_file
+
+    root = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="sqlfile-")
+    path = os.path.join(folder, "cohort.sql")
+    with open(path, "w") as fh:
+        fh.write(
+            "SELECT c.entity_id, c.warehouse_id, e.external_id\n"
+            "FROM (SELECT DISTINCT entity_id, warehouse_id FROM daily_status WHERE day = :snapshot) c\n"
+            "LEFT JOIN entities e ON e.warehouse_id = c.warehouse_id\n"
+        )
+    got = run_sql_file(spark, path, Inputs(spark, root), {"snapshot": dt.date(2022, 6, 8)})
+    want = jobs.snapshot_cohort(spark, root)
+    assert got.count() > 0
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_sorted_csv_sink_keeps_every_row(spark):
+    from rollcall.sources.tables import write_csv
+
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string").repartition(3)
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    write_csv(df, out, sort_by=["k"])
+    back = spark.read.option("header", True).csv(out)
+    assert sorted(back.collect()) == sorted(spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c")], "k string, v string").collect())
