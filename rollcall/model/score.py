@@ -46,7 +46,8 @@ def _probabilities(draws: DrawSet, x: np.ndarray, groups: list) -> np.ndarray:
     """Per-draw probabilities, shape (rows, draws)."""
     names = list(dict.fromkeys(groups))
     effects = _group_effects(draws, names)
-    pos = np.array([names.index(g) for g in groups])
+    slot = {g: i for i, g in enumerate(names)}
+    pos = np.array([slot[g] for g in groups])
     eta = x @ draws.beta.T + effects[:, pos].T
     return 1.0 / (1.0 + np.exp(-eta))
 
