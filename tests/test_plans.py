@@ -23,3 +23,17 @@ def test_scans_are_pruned_and_filtered(spark, data_root):
     plan = _plan(jobs.attendance_profile(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(day)" in plan or "PushedFilters: [" in plan
     assert "loaded_at" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_day_partitioned_fact_table_gives_same_rows_and_prunes(spark, data_root):
+    import tempfile
+
+    src = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="partitioned-")
+    spark.read.parquet(os.path.join(src, "daily_status.parquet")).write.partitionBy("day").parquet(
+        os.path.join(root, "daily_status.parquet")
+    )
+    got = jobs.attendance_profile(spark, root)
+    want = jobs.attendance_profile(spark, src)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert "PartitionFilters: [isnotnull(day" in _plan(got)
