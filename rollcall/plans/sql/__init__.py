@@ -18,7 +18,7 @@ def reference_sql(name: str) -> str:
 
 # Derived tables that other files may read by name, in dependency order.
 DERIVED = ("training_table", "scoring_table", "commute_feature", "area_exposure", "enriched_training_table",
-           "enriched_scoring_table")
+           "enriched_scoring_table", "harmonize_levels", "design_matrix")
 
 
 def _body(text: str) -> str:

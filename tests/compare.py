@@ -27,6 +27,8 @@ def _norm(v):
     """A comparable plain value: NULL-likes become None, dates and timestamps ISO text."""
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
     if isinstance(v, float):
@@ -61,8 +63,13 @@ def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
 
 
 def _eq(x, y) -> bool:
+    if len(x) != len(y):
+        return False
     for u, v in zip(x, y):
-        if isinstance(u, float) or isinstance(v, float):
+        if isinstance(u, tuple) and isinstance(v, tuple):
+            if not _eq(u, v):
+                return False
+        elif isinstance(u, float) or isinstance(v, float):
             if u is None or v is None:
                 if not (u is None and v is None):
                     return False
