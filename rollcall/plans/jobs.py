@@ -311,6 +311,15 @@ def chain_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     return diagnose(posterior_draws(spark, root))
 
 
+def site_effect_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each model site's pooled intercept (mean, SD, 94% interval) beside its training rows and raw rate."""
+    from rollcall.plans.risk import fit_model
+    from rollcall.plans.risk import site_effect_summary as summarize
+
+    fitted = fit_model(Inputs(spark, root))
+    return summarize(spark, fitted.posterior, fitted.design)
+
+
 def risk_table(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.plans.risk import risk_table as build
 

@@ -19,7 +19,7 @@ from rollcall import config as C
 from rollcall.config import ModelSpec, Period
 from rollcall.functions.expressions import risk_band
 from rollcall.model import design as D
-from rollcall.model.fit import Posterior, fit_random_intercept_logit
+from rollcall.model.fit import Posterior, fit_random_intercept_logit, group_parameter
 from rollcall.model.posterior import DrawSet, draw_set, posterior_draws, posterior_summary
 from rollcall.model.score import predict_mean
 from rollcall.plans import features as P
@@ -131,3 +131,26 @@ def publish_risk_table(inputs: Inputs, output: str, on_duplicate: str = "error",
                  row["hdi_low"], row["hdi_high"])
     write_csv(risk, output, columns)
     return risk
+
+
+def site_effect_summary(spark, posterior: Posterior, design: DataFrame) -> DataFrame:
+    """Per model site: training rows, observed not-return rate, and the posterior mean, SD and
+    94% interval of the site's pooled intercept.
+
+    Small sites are pulled towards 0 more strongly than large ones; putting each effect next
+    to its row count and raw rate shows by how much. The draws are the fit's own seeded draws.
+    """
+    draws = posterior_draws(spark, posterior, posterior.chains, posterior.draws_per_chain, posterior.seed)
+    names = [group_parameter(g) for g in posterior.groups]
+    summary = posterior_summary(draws.filter(F.col("parameter").isin(names)))
+    # One row per fitted group: bounded by the group limit the fit enforces.
+    sites = spark.createDataFrame([(group_parameter(g), g) for g in posterior.groups],
+                                  "parameter string, model_site string")
+    rows = design.groupBy(F.col("model_site").alias("_site")).agg(
+        F.count(F.lit(1)).alias("training_rows"), F.avg("y").alias("observed_rate")
+    )
+    out = summary.join(sites, "parameter").join(rows, F.col("model_site").eqNullSafe(F.col("_site")), "left")
+    return out.select(
+        "model_site", F.coalesce("training_rows", F.lit(0)).cast("long").alias("training_rows"), "observed_rate",
+        "mean", "sd", "hdi_low", "hdi_high",
+    )

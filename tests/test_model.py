@@ -165,3 +165,27 @@ def test_diagnostics_flag_disagreeing_chains(spark):
     df = spark.createDataFrame(rows, "parameter string, chain int, draw int, value double")
     r = chain_diagnostics(df).first()
     assert r.draws == 4000 and r.r_hat == pytest.approx(d_good["r_hat"])
+
+
+def test_site_effect_summary_against_the_draws(spark, fitted):
+    from rollcall.model.fit import group_parameter
+    from rollcall.model.posterior import posterior_draws
+    from rollcall.plans.risk import site_effect_summary
+
+    post, (x, y, g, groups) = fitted
+    design = spark.createDataFrame(
+        pd.DataFrame({"y": y.astype("int32"), "model_site": g, "x": [row.tolist() for row in x]}),
+        "y int, model_site string, x array<double>",
+    )
+    got = {r.model_site: r for r in site_effect_summary(spark, post, design).collect()}
+    draws = posterior_draws(spark, post, post.chains, post.draws_per_chain, post.seed).toPandas()
+    assert set(got) == set(groups)
+    for site in groups:
+        v = np.sort(draws.loc[draws["parameter"] == group_parameter(site), "value"].to_numpy())
+        n, k = len(v), int(math.floor(0.94 * len(v)))
+        i = int(np.argmin(v[k:] - v[: n - k]))
+        r = got[site]
+        assert r.training_rows == int((g == site).sum())
+        assert abs(r.observed_rate - y[g == site].mean()) < 1e-12
+        assert abs(r.mean - v.mean()) < 1e-9 and abs(r.sd - v.std(ddof=1)) < 1e-9
+        assert (r.hdi_low, r.hdi_high) == (v[i], v[i + k])
