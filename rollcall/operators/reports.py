@@ -171,3 +171,28 @@ def absence_rate_quantiles_by_site(train: DataFrame, accuracy: int = 10000) -> D
     q = F.percentile_approx("absent_rate", [0.5, 0.9], accuracy)
     out = train.groupBy("site").agg(F.count(F.lit(1)).alias("row_count"), q.alias("q"))
     return out.select("site", "row_count", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def calibration_table(scored: DataFrame, prob: str = "predicted_prob", outcome: str = "y",
+                      bins: int = 10) -> DataFrame:
+    """Reliability of predicted probabilities: per bin of width ``1 / bins``, the rows, the mean
+    predicted probability and the observed share of positive outcomes.
+
+    Bin ``b`` holds ``b / bins <= p < (b + 1) / bins``; ``p = 1`` falls in the last bin. Rows
+    with a NULL or NaN probability or a NULL outcome are left out. One grouped aggregate,
+    combined map-side, so it scales with the rows and yields at most ``bins`` rows.
+    """
+    p, y = F.col(prob).cast("double"), F.col(outcome).cast("double")
+    usable = scored.filter(p.isNotNull() & ~F.isnan(p) & y.isNotNull())
+    b = F.least(F.floor(p * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    out = usable.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(p).alias("mean_predicted"), F.avg(y).alias("observed_rate")
+    )
+    return out.select(
+        "bin",
+        (F.col("bin") / F.lit(bins)).alias("low"),
+        ((F.col("bin") + 1) / F.lit(bins)).alias("high"),
+        F.col("rows").cast("long").alias("rows"),
+        "mean_predicted",
+        "observed_rate",
+    )

@@ -320,6 +320,14 @@ def site_effect_summary(spark: SparkSession, root: str) -> DataFrame:
     return summarize(spark, fitted.posterior, fitted.design)
 
 
+def risk_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Reliability table of the fitted model over its training rows, in tenths of probability."""
+    from rollcall.plans.risk import fit_model
+    from rollcall.plans.risk import risk_calibration as calibrate
+
+    return calibrate(fit_model(Inputs(spark, root)))
+
+
 def risk_table(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.plans.risk import risk_table as build
 

@@ -154,3 +154,12 @@ def site_effect_summary(spark, posterior: Posterior, design: DataFrame) -> DataF
         "model_site", F.coalesce("training_rows", F.lit(0)).cast("long").alias("training_rows"), "observed_rate",
         "mean", "sd", "hdi_low", "hdi_high",
     )
+
+
+def risk_calibration(fitted: FittedModel, bins: int = 10) -> DataFrame:
+    """Observed not-return rate of the training design rows per tenth of their posterior mean
+    probability: a check of the fit on the rows it was fitted to (no later outcomes needed)."""
+    from rollcall.operators.reports import calibration_table
+
+    scored = predict_mean(fitted.design, fitted.draws, x="x", group="model_site")
+    return calibration_table(scored, "predicted_prob", "y", bins)
