@@ -1,0 +1,24 @@
+"""Left joins whose right side may hold one key many times."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def skew_tolerant_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")``, written so that a hot key on the right can be split.
+
+    Adaptive execution splits skewed partitions of both sides of an inner join,
+    but only the left side of a left outer join. The rows with a match therefore
+    come from an inner join, and the rows without one from an anti-join against
+    the right side's distinct keys (a hot key shrinks to one row per map task
+    before the shuffle). A NULL key never matches, as in the left join.
+    """
+    matched = left.join(right, key, "inner")
+    keys = right.select(key).distinct()
+    extra = [f for f in right.schema.fields if f.name != key]
+    unmatched = left.join(keys, key, "left_anti").select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
+    )
+    return matched.unionByName(unmatched)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall import config as C
 from rollcall.functions.expressions import successor
+from rollcall.operators.joins import skew_tolerant_left_join
 from rollcall.operators.lookups import bounded_broadcast
 
 
@@ -59,11 +60,12 @@ def next_site(
     """Attach ``next_site``: the placement's projected site, else the movement's next site,
     else the current site. Every placement and movement match repeats the row.
 
-    ``placements`` and ``movements`` are the normalized extracts.
+    ``placements`` and ``movements`` are the normalized extracts. Both joins are
+    skew-tolerant, so one entity with very many rows does not land in one task.
     """
     p = placements.select("entity_id", F.col("projected_site").alias("_projected"))
     m = movements.select("entity_id", F.col("next_site").alias("_moved"), F.col("next_level").alias("_next_level"))
-    out = base.join(p, "entity_id", "left").join(m, "entity_id", "left")
+    out = skew_tolerant_left_join(skew_tolerant_left_join(base, p, "entity_id"), m, "entity_id")
     return out.withColumn("next_site", F.coalesce("_projected", "_moved", current)).drop("_projected", "_moved")
 
 
