@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall import config as C
 from rollcall.functions.expressions import bin_right_closed, label_bins
+from rollcall.operators.joins import skew_tolerant_left_join
 from rollcall.operators.lookups import bounded_broadcast
 
 
@@ -27,7 +28,7 @@ def commute_feature(commutes: DataFrame) -> DataFrame:
 
 def attach_commute(df: DataFrame, commute: DataFrame) -> DataFrame:
     """Left-join the commute feature on entity id; no match gives the fallback bin and label."""
-    out = df.join(commute, "entity_id", "left")
+    out = skew_tolerant_left_join(df, commute, "entity_id")
     return out.withColumn(
         "commute_bin", F.coalesce(F.col("commute_bin"), F.lit(C.COMMUTE_FALLBACK_BIN)).cast("int")
     ).withColumn("commute", F.coalesce(F.col("commute"), F.lit(C.COMMUTE_LABELS[-1])))

@@ -17,6 +17,7 @@ from rollcall.config import Period
 from rollcall.operators import cohort as K
 from rollcall.operators import enrich as E
 from rollcall.operators import transitions as X
+from rollcall.operators.joins import skew_tolerant_left_join
 from rollcall.operators.rows import repeat_rows
 from rollcall.sources.storage import checkpointed
 from rollcall.sources.tables import Inputs, load_commutes
@@ -58,7 +59,10 @@ def _feature_spine(inputs: Inputs, period: Period) -> tuple[DataFrame, DataFrame
         .join(outliers, "warehouse_id", "left")
         .withColumn("outlier", F.coalesce(F.col("outlier"), F.lit(False)))
         .join(incidents, "entity_id", "left")
-        .join(attributes, "entity_id", "left")
+    )
+    # Snapshot demographics may repeat an entity; every other part has one row per key.
+    features = (
+        skew_tolerant_left_join(features, attributes, "entity_id")
         .join(address, "entity_id", "left")
         .withColumn("reprimands", F.coalesce(F.col("reprimands"), F.lit(0)).cast("long"))
         .withColumn("suspensions", F.coalesce(F.col("suspensions"), F.lit(0)).cast("long"))
@@ -79,9 +83,9 @@ def training_table(inputs: Inputs, period: Period = C.TRAIN_PERIOD) -> DataFrame
     features, cohort = _feature_spine(inputs, period)
     label = K.attrition_label(cohort, inputs["daily_status"], period.outcome, period.min_present_days)
     tenure = K.tenure_class(inputs["entity_info"], cohort, period.tenure_cutoff).select("entity_id", "first_day")
+    labelled = features.join(label.select("entity_id", "attrited", "snapshot_rows"), "entity_id", "left")
     out = (
-        features.join(label.select("entity_id", "attrited", "snapshot_rows"), "entity_id", "left")
-        .join(tenure, "entity_id", "left")
+        skew_tolerant_left_join(labelled, tenure, "entity_id")
         .withColumn(
             "tenure",
             F.when(F.col("first_day") >= F.lit(period.tenure_cutoff), F.lit("New")).otherwise(F.lit("Returning")),
@@ -103,10 +107,8 @@ def scoring_table(inputs: Inputs, period: Period = C.SCORE_PERIOD) -> DataFrame:
     placements = X.normalize_placements(inputs["placements"], site_areas)
     movements = X.normalize_movements(inputs["movements"], site_areas)
     out = X.next_site(features, placements, movements, current="stored_site")
-    out = (
-        out.withColumn("next_level", X.next_level("_next_level", "level"))
-        .join(info, "entity_id", "left")
-    )
+    out = out.withColumn("next_level", X.next_level("_next_level", "level"))
+    out = skew_tolerant_left_join(out, info, "entity_id")
     return out.select(*SCORING_COLUMNS)
 
 
@@ -157,7 +159,7 @@ def next_level_table(inputs: Inputs, period: Period = C.SCORE_PERIOD) -> DataFra
         cohort.select("entity_id"), "entity_id", "left_semi"
     ).select("entity_id", "level")
     moves = inputs["movements"].select("entity_id", F.col("next_level").alias("_next_level"))
-    out = base.join(moves, "entity_id", "left")
+    out = skew_tolerant_left_join(base, moves, "entity_id")
     return out.select("entity_id", "level", X.next_level("_next_level", "level").alias("next_level"))
 
 
