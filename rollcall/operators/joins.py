@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.sources.storage import written
+
 
 def skew_tolerant_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left.join(right, key, "left")``, written so that a hot key on the right can be split.
@@ -14,7 +16,11 @@ def skew_tolerant_left_join(left: DataFrame, right: DataFrame, key: str) -> Data
     come from an inner join, and the rows without one from an anti-join against
     the right side's distinct keys (a hot key shrinks to one row per map task
     before the shuffle). A NULL key never matches, as in the left join.
+
+    Both branches read ``left``, so it is written once to the shared checkpoint
+    folder first; otherwise each nested use would double the upstream work.
     """
+    left = written(left)
     matched = left.join(right, key, "inner")
     keys = right.select(key).distinct()
     extra = [f for f in right.schema.fields if f.name != key]

@@ -24,6 +24,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back from there.
+
+    For an intermediate table that a plan reads more than once: each reader
+    scans the files instead of recomputing the upstream plan, and a lost
+    executor's work is redone from the files, not from the source tables.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def checkpointed(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
     """``df`` written to the shared checkpoint folder, then cached at ``level``.
 
@@ -31,7 +44,4 @@ def checkpointed(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DI
     a lost executor's blocks are rebuilt from the checkpoint files rather than
     from the whole upstream plan. Call ``unpersist`` on the result when done.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True).persist(level)
+    return written(df).persist(level)
