@@ -99,13 +99,31 @@ def group_parameter(group) -> str:
     return f"site[{'NULL' if group is None else group}]"
 
 
+def group_codes(sites: pd.Series, groups: list) -> np.ndarray:
+    """Position in ``groups`` of each row's site, without a Python call per row.
+
+    A missing site (NULL, read back as None or NaN) is the ``None`` group. A
+    site that is not in ``groups`` is an error, as the fit knows every group.
+    """
+    named = [g for g in groups if g is not None]
+    codes = pd.Categorical(sites, categories=named).codes.astype(np.int64)
+    pos = np.array([groups.index(g) for g in named] + [-1], dtype=np.int64)
+    out = pos[codes]  # code -1 (missing or unknown) picks the trailing -1
+    missing = sites.isna().to_numpy()
+    if None in groups:
+        out[missing] = groups.index(None)
+    unknown = out < 0
+    if unknown.any():
+        raise KeyError(f"sites outside the fitted groups: {sorted(set(sites[unknown].astype(str)))[:5]}")
+    return out
+
+
 def _stat_size(p: int) -> int:
     return 1 + p + p * (p + 1) // 2 + 1 + p + 1
 
 
 def _partial_sums(theta: np.ndarray, groups: list, p: int):
     """Executor function: per partition, partial sums for every (grid point, group)."""
-    index = {g: i for i, g in enumerate(groups)}
     n_groups = len(groups)
     iu = np.triu_indices(p)
     size = _stat_size(p)
@@ -117,8 +135,7 @@ def _partial_sums(theta: np.ndarray, groups: list, p: int):
                 continue
             x = np.vstack(pdf["x"].to_numpy()).astype(float)
             y = pdf["y"].to_numpy().astype(float)
-            g = np.array([index[v if not (isinstance(v, float) and math.isnan(v)) else None]
-                          for v in pdf["model_site"].to_numpy()])
+            g = group_codes(pdf["model_site"], groups)
             xx = (x[:, iu[0]] * x[:, iu[1]])
             for k in range(theta.shape[0]):
                 eta = x @ theta[k, :p] + theta[k, p:][g]
@@ -305,7 +322,6 @@ def _candidate_loglik(design: DataFrame, candidates: np.ndarray, groups: list, p
     """
     spark = design.sparkSession
     bc = spark.sparkContext.broadcast(candidates)
-    index = {g: i for i, g in enumerate(groups)}
     n_groups = len(groups)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -317,8 +333,7 @@ def _candidate_loglik(design: DataFrame, candidates: np.ndarray, groups: list, p
                 continue
             x = np.vstack(pdf["x"].to_numpy()).astype(float)
             y = pdf["y"].to_numpy().astype(float)
-            g = np.array([index[None if (isinstance(v, float) and math.isnan(v)) else v]
-                          for v in pdf["model_site"].to_numpy()])
+            g = group_codes(pdf["model_site"], groups)
             for start in range(0, len(pdf), 256):
                 sl = slice(start, start + 256)
                 eta = x[sl] @ beta.T + effects[:, g[sl]].T

@@ -189,3 +189,19 @@ def test_site_effect_summary_against_the_draws(spark, fitted):
         assert abs(r.observed_rate - y[g == site].mean()) < 1e-12
         assert abs(r.mean - v.mean()) < 1e-9 and abs(r.sd - v.std(ddof=1)) < 1e-9
         assert (r.hdi_low, r.hdi_high) == (v[i], v[i + k])
+
+
+def test_group_codes_match_a_per_row_lookup():
+    from rollcall.model.fit import group_codes
+
+    groups = ["A", "B", "Other", None]
+    index = {g: i for i, g in enumerate(groups)}
+    # Made-up site values: repeats, NULL as None and as NaN.
+    values = ["B", None, "A", float("nan"), "Other", "B", "B", None]
+    want = [index[None if isinstance(v, float) and math.isnan(v) else v] for v in values]
+    assert group_codes(pd.Series(values, dtype=object), groups).tolist() == want
+    assert group_codes(pd.Series([], dtype=object), groups).tolist() == []
+    with pytest.raises(KeyError):
+        group_codes(pd.Series(["Z"]), groups)
+    with pytest.raises(KeyError):
+        group_codes(pd.Series([None]), ["A"])
