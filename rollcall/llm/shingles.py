@@ -92,22 +92,28 @@ def common_shingles(texts: DataFrame, words: int) -> Common:
     return Common(often["shingle"].to_numpy(np.int64), rank, often["holder"].to_numpy(np.int64))
 
 
+def least_shared(n):
+    """How many of its first shingles a set of ``n`` must share with a partner at least as large (a number or a column's expression)."""
+    return n // 10 + 1
+
+
 def signature(shingles: np.ndarray, common: Common, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rare shingles of a set's prefix, and holders of the common ones in it.
+    """The rare shingles of a set's prefix, and a holder for each common one in it.
 
-    Two sets with the wanted similarity share one of their first ``n - least + 1``
-    shingles in any order that is the same for both, ``least`` being the smallest
-    overlap that a partner needs. Rare shingles come first.
+    A partner needs an overlap of at least ``percent`` hundredths of the set. If each
+    prefix has ``least_shared`` more shingles than the set can lack, in any order that is the
+    same for all sets, then two partners share at least as many as the smaller set's
+    ``least_shared`` there. Rare shingles come first.
     """
     n = len(shingles)
-    first = n - (percent * n + 99) // 100 + 1 if n else 0
+    first = min(n, n - (percent * n + 99) // 100 + least_shared(n))
     place = np.searchsorted(common.shingles, shingles)
     is_common = np.zeros(n, bool)
     if len(common.shingles):
         is_common = common.shingles[np.minimum(place, len(common.shingles) - 1)] == shingles
     rare = shingles[~is_common][:first]
     ranked = place[is_common][np.argsort(common.rank[place[is_common]])]
-    return rare, np.unique(common.holder[ranked[: first - len(rare)]])
+    return rare, common.holder[ranked[: first - len(rare)]]
 
 
 def links(ids: list[int], sets: list[np.ndarray], percent: int = 80) -> list[tuple[int, int]]:
@@ -210,11 +216,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, task_shi
     first = sized.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n"))
     copies = sized.join(first, "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
-    # A group is named by the smallest document with the shingle, or by the holder of a common one.
-    shared = sized.select("doc_id", F.explode("rare").alias("shingle"))
-    shared = shared.select("doc_id", F.min("doc_id").over(Window.partitionBy("shingle")).alias("hub")).filter("hub <> doc_id").distinct()
-    hubs = shared.select(F.col("hub").alias("doc_id"), "hub").distinct()
-    members = shared.union(hubs).union(sized.select("doc_id", F.explode("holders").alias("hub"))).distinct()
+    members = _memberships(sized, percent)
     members = staged(members.join(first.select(F.col("first").alias("doc_id"), "n"), "doc_id"))
     groups = members.groupBy("hub").agg(F.count("*").alias("docs"), F.ceil(F.sum("n") / task_shingles).alias("parts")).filter("docs > 1")
     members = members.join(groups, "hub")
@@ -231,6 +233,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, task_shi
     return signed.select("doc_id", "n_shingles").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _memberships(signed: DataFrame, percent: int) -> DataFrame:
+    """Groups that any two similar documents meet in: ``doc_id, hub``.
+
+    A shingle's group is named by the smallest document that has it, or by the
+    holder of a common one. A document needs as many shared shingles as its smallest
+    possible partner's ``least_shared``. It leaves the groups that account for fewer than half of
+    these: two partners can't both have left all groups that they share.
+    """
+    same = Window.partitionBy("shingle")
+    rare = signed.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
+    rare = rare.select("doc_id", "n_shingles", F.min("doc_id").over(same).alias("hub"), F.count("*").over(same).alias("documents")).filter("documents > 1")
+    shared = rare.drop("documents").union(signed.select("doc_id", "n_shingles", F.explode("holders").alias("hub")))
+    needed = F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 10) + 1
+    by_size = Window.partitionBy("doc_id").orderBy("shared", "hub").rowsBetween(Window.unboundedPreceding, 0)
+    counted = shared.groupBy("doc_id", "n_shingles", "hub").agg(F.count("*").alias("shared")).withColumn("up_to", F.sum("shared").over(by_size))
+    counted = counted.withColumn("all", F.sum("shared").over(Window.partitionBy("doc_id")))
+    return counted.filter((F.col("all") >= needed) & (F.col("up_to") > F.floor((needed - 1) / 2))).select("doc_id", "hub")
+
+
 def _deals(members: DataFrame) -> DataFrame:
     """Tasks for the members of each group; a large group is dealt out twice, in two different ways.
 
