@@ -77,6 +77,22 @@ def change_texts(docs: DataFrame, change: Callable[[list[str]], list[str]]) -> D
     return docs.mapInArrow(run, docs.schema)
 
 
+#: Slots of the filter in ``likely``: 2 MB of bits, at any size of the tables.
+FILTER_SLOTS = 1 << 24
+
+
+def likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc_id`` is not among ``ids``; all others stay.
+
+    Put before a join on ``doc_id`` that needs few of the rows, so that it shuffles
+    few texts. Each id sets one bit, and the bits are broadcast in groups of 64.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
+    bits = ids.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("group")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits"))
+    found = rows.withColumn("slot", slot).join(F.broadcast(bits), F.floor(F.col("slot") / 64) == F.col("group"))
+    return found.filter(F.getbit("bits", (F.col("slot") % 64).cast("int")) == 1).select(rows.columns)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the links ``(a, b)``: ``node`` and the smallest node it reaches, ``component``.
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import components, per_text, staged
+from rollcall.llm.common import components, likely, per_text, staged
 
 #: A shingle in at least this share of the documents is common: it is looked at last.
 COMMON_SHARE = 0.005
@@ -219,10 +219,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, task_shi
     members = _memberships(sized, percent)
     members = staged(members.join(first.select(F.col("first").alias("doc_id"), "n"), "doc_id"))
     groups = members.groupBy("hub").agg(F.count("*").alias("docs"), F.ceil(F.sum("n") / task_shingles).alias("parts")).filter("docs > 1")
-    members = members.join(groups, "hub")
+    members = staged(members.join(groups, "hub"))
 
     def compare(visits: DataFrame) -> DataFrame:
-        return _compare(visits.join(some, "doc_id"), words, percent)
+        return _compare(visits.join(likely(some, visits), "doc_id"), words, percent)
 
     found = staged(compare(_deals(members)).union(copies))
     grouped = components(found)
