@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 #: Bytes that a window's first word (and what follows a short one) must have in common with an item.
 ANCHOR = 8
-#: Steps of the random walk, sampled steps for a key, and keys for a window.
-STEPS, BITS, TABLES = 40, 10, 4
+#: Steps of the random walk, sampled steps for a key, and keys for a window. Steps before ``SKIPPED`` mostly fall into the anchor.
+STEPS, SKIPPED, BITS, TABLES = 48, 12, 10, 8
 #: Windows into each item: a copy stays findable while one of them has few edits near its start.
 WINDOWS = 12
 LOOKUP_BITS = 20
@@ -61,7 +61,7 @@ class ItemIndex:
         rng = np.random.default_rng(seed)
         self.max_edits = max_edits
         self.walk = rng.integers(0, 2, (TABLES, STEPS, 256)).astype(np.int64)
-        self.sampled = np.sort(np.array([rng.permutation(STEPS)[:BITS] for _ in range(TABLES)]), axis=1)
+        self.sampled = np.sort(np.array([SKIPPED + rng.permutation(STEPS - SKIPPED)[:BITS] for _ in range(TABLES)]), axis=1)
         self.items = [(i, n) for i, t in items if (n := normalized(t))]
         buffer, starts, owners = bytearray(), [], []
         for k, (_, text) in enumerate(self.items):
@@ -133,7 +133,9 @@ class ItemIndex:
                 continue
             checked.add(near)
             low = max(bounds[doc], start - 2 * slack - 1)
-            edits, end = edit_distance_within(pattern, whole[low : min(bounds[doc + 1] - 1, start + len(pattern) + 2 * slack + 1)])
+            window = whole[low : min(bounds[doc + 1] - 1, start + len(pattern) + 2 * slack + 1)]
+            exact = window.find(pattern)
+            edits, end = (0, exact + len(pattern)) if exact >= 0 else edit_distance_within(pattern, window)
             if edits <= slack and edits < best.get((doc, item), (slack + 1, 0))[0]:
                 best[doc, item] = (edits, low - bounds[doc] + end)
         for (doc, item), (edits, end) in best.items():
