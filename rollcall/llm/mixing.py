@@ -19,7 +19,7 @@ from rollcall.llm.common import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source that one task numbers through.
-STREAM_ROWS = 50_000
+STREAM_ROWS = 5_000
 #: Multipliers of the permutations: primes below 2^24, so that products fit a long.
 PRIMES = (16777213, 16777199, 16777183, 16777153, 16777141, 16777139)
 
