@@ -14,7 +14,8 @@ from pyspark.sql.window import Window
 
 from rollcall.llm.common import staged
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A word in lower case: ASCII letters, digits, and all other characters beyond ASCII.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 
 #: Phrases that name a license; they count when all of their words stand together.
 PHRASES = {
@@ -62,8 +63,8 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     rows = docs.select(doc.alias("doc"), F.xxhash64("text").alias("digest"), F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)).alias("words"))
     place = ["doc", "digest"]  # equal rows vote as one
-    pairs = F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda i: F.xxhash64(F.get("words", i - 1), F.get("words", i)))
-    rolled = rows.filter(F.size("words") > 1).select(*place, F.posexplode(pairs).alias("pos", "pair"))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    rolled = rows.select(*place, F.posexplode(pairs).alias("pos", "pair"))
     known = templates(docs.sparkSession, phrases, notices).withColumn("pair", F.xxhash64("first_word", "second_word"))
     # the templates are the arguments of this call: a few hundred pairs
     votes = rolled.join(F.broadcast(known.drop("first_word", "second_word")), "pair")
