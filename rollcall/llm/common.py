@@ -34,6 +34,13 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, which bounds the memory that a task's Python objects take."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def per_text(docs: DataFrame, measure: Callable[[list[str]], Iterable], columns: dict[str, str]) -> DataFrame:
     """``doc_id`` and new ``columns`` (name: type) for every row, in one pass over the texts.
 
@@ -44,7 +51,7 @@ def per_text(docs: DataFrame, measure: Callable[[list[str]], Iterable], columns:
     names = ["doc_id", *columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             values = measure([t or "" for t in batch.column(1).to_pylist()])
             arrays = [pa.array(v, type=t) for v, t in zip(values, types)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=names)
@@ -58,7 +65,7 @@ def keep_texts(docs: DataFrame, wanted: Callable[[list[str]], list[bool]]) -> Da
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(wanted([t or "" for t in batch.column(at).to_pylist()]), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
@@ -69,7 +76,7 @@ def change_texts(docs: DataFrame, change: Callable[[list[str]], list[str]]) -> D
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(at).to_pylist()
             changed = [new if old is not None else None for old, new in zip(texts, change([t or "" for t in texts]))]
             yield batch.set_column(at, batch.schema.field(at), pa.array(changed, batch.schema.field(at).type))

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.common import small_batches
+
 #: Bytes that a window's first word (and what follows a short one) must have in common with an item.
 ANCHOR = 8
 #: Steps of the random walk, sampled steps for a key, and keys for a window. Steps before ``SKIPPED`` mostly fall into the anchor.
@@ -176,7 +178,7 @@ def _searcher(index: ItemIndex):
     names = ["doc_id", "item_id", "passage_end", "edits", "item_chars"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1000):
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             rows, first, size = [], 0, 0
             for i, text in enumerate(texts):

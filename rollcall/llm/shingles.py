@@ -13,17 +13,18 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import components, likely, per_text, staged
+from rollcall.llm.common import components, likely, per_text, small_batches, staged
 
 #: A shingle in at least this share of the documents is common: it is looked at last.
 COMMON_SHARE = 0.005
-#: Shingles that one task counts, or compares, at a time.
+#: Shingles that one task compares at a time, and that it counts at a time.
 BLOCK_SHINGLES = 2_000_000
+COUNTED_SHINGLES = 1_000_000
 #: Documents to a block of the token-group matrix.
 BLOCK_DOCS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -62,30 +63,31 @@ def common_shingles(texts: DataFrame, words: int) -> Common:
     the order in which shingles are looked at, which no result depends on.
     """
 
-    def report(ids: list[int], sets: list[np.ndarray]) -> pd.DataFrame:
-        sizes = [len(s) for s in sets]
+    def report(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         found, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
         often = counts >= max(4, COMMON_SHARE * len(ids))
-        holder = np.repeat(np.array(ids, np.int64), sizes)[first]
-        return pd.DataFrame({"shingle": found[often], "n": counts[often], "holder": holder[often], "docs": 0})
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
-        for batch in batches:
-            ids, sets, size = [], [], 0
-            total += len(batch)
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        holder = np.repeat(np.array(ids, np.int64), [len(s) for s in sets])[first[often]]
+        return columns(found[often], counts[often], holder, np.zeros(len(holder), np.int64))
+
+    def columns(*arrays) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()) for a in arrays], names=["shingle", "n", "holder", "docs"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, ids, sets, size = 0, [], [], 0
+        for batch in small_batches(batches):
+            total += batch.num_rows
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids.append(doc_id)
                 sets.append(shingle_set(text, words))
                 size += len(sets[-1])
-                if size >= BLOCK_SHINGLES:
-                    yield report(ids, sets)
-                    ids, sets, size = [], [], 0
-            if ids:
+            if size >= COUNTED_SHINGLES:
                 yield report(ids, sets)
-        yield pd.DataFrame({"shingle": [0], "n": [0], "holder": [0], "docs": [total]})
+                ids, sets, size = [], [], 0
+        if ids:
+            yield report(ids, sets)
+        yield columns([0], [0], [0], [total])
 
-    counted = staged(texts.mapInPandas(count, "shingle long, n long, holder long, docs long").groupBy("shingle").agg(F.sum("n").alias("n"), F.min("holder").alias("holder"), F.sum("docs").alias("docs")))
+    counted = staged(texts.mapInArrow(count, "shingle long, n long, holder long, docs long").groupBy("shingle").agg(F.sum("n").alias("n"), F.min("holder").alias("holder"), F.sum("docs").alias("docs")))
     docs = counted.agg(F.sum("docs")).first()[0] or 0
     often = counted.filter(F.col("n") >= max(4, COMMON_SHARE * docs)).select("shingle", "n", "holder").toPandas().sort_values("shingle")
     rank = np.lexsort((often["shingle"], often["n"])).argsort()
@@ -121,6 +123,8 @@ def links(ids: list[int], sets: list[np.ndarray], percent: int = 80) -> list[tup
 
     Documents that are already connected are not compared again.
     """
+    if len(ids) < 2:
+        return []
     order = sorted(range(len(ids)), key=lambda i: (sets[i][0], len(sets[i]), ids[i]))
     ids, sets = [ids[i] for i in order], [sets[i] for i in order]
     root = list(range(len(ids)))
@@ -171,21 +175,24 @@ class _TokenGroupMatrix:
 def _compare(visits: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` among the rows of each ``task``; rows are ``task, doc_id, text``."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def columns(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+        a, b = zip(*pairs) if pairs else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, ids, sets = None, [], []
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
-            for key, doc_id, text in zip(batch["task"], batch["doc_id"], batch["text"]):
+            for key, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != task:
-                    found += links(ids, sets, percent) if len(ids) > 1 else []
+                    found += links(ids, sets, percent)
                     task, ids, sets = key, [], []
                 ids.append(doc_id)
                 sets.append(shingle_set(text, words))
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-        if len(ids) > 1:
-            yield pd.DataFrame(links(ids, sets, percent), columns=["a", "b"], dtype="int64")
+            yield columns(found)
+        yield columns(links(ids, sets, percent))
 
-    return visits.repartition("task").sortWithinPartitions("task").mapInPandas(run, "a long, b long")
+    return visits.select("task", "doc_id", "text").repartition("task").sortWithinPartitions("task").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, task_shingles: int = BLOCK_SHINGLES) -> DataFrame:
