@@ -161,8 +161,3 @@ class SamplerSettings:
     chains: int = 4
     draws: int = 1000
     seed: int = 0
-    hdi_prob: float = 0.94
-    extra: dict = field(default_factory=dict)
-
-# Largest lookup side (rows) that joins hint for broadcast; larger sides are left to Spark's planner.
-BROADCAST_MAX_ROWS = 200_000

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rollcall import config as C
 from rollcall.config import ModelSpec
 from rollcall.operators.enrich import harmonize_levels
-from rollcall.operators.lookups import bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -68,10 +67,10 @@ def model_sites(train: DataFrame, score: DataFrame, spec: ModelSpec = C.DEFAULT_
 def attach_model_site(df: DataFrame, sites: DataFrame, period: str, spec: ModelSpec = C.DEFAULT_SPEC) -> DataFrame:
     """Left-join the period's model site on the site value (NULL equal to NULL).
 
-    The mapping has one row per distinct site value; it is broadcast when its size check passes.
+    The mapping has one row per distinct site value.
     """
     m = sites.filter(F.col("period") == period).select(F.col("site").alias("_msite"), "model_site")
-    return df.join(bounded_broadcast(m), df[spec.group].eqNullSafe(m["_msite"]), "left").drop("_msite")
+    return df.join(m, df[spec.group].eqNullSafe(m["_msite"]), "left").drop("_msite")
 
 
 def design_vector(m: Moments, spec: ModelSpec = C.DEFAULT_SPEC) -> F.Column:
@@ -98,9 +97,13 @@ def design_matrix(train: DataFrame, score: DataFrame, spec: ModelSpec = C.DEFAUL
     return out, m
 
 
-def scoring_design(score: DataFrame, train: DataFrame, m: Moments, spec: ModelSpec = C.DEFAULT_SPEC) -> DataFrame:
-    """Scoring rows with their model site and design vector; ``x`` is NULL when a predictor is NULL."""
-    rows = attach_model_site(score, model_sites(train, score, spec), "score", spec)
+def scoring_design(score: DataFrame, train: DataFrame, m: Moments, spec: ModelSpec = C.DEFAULT_SPEC,
+                   sites_of: DataFrame | None = None) -> DataFrame:
+    """Scoring rows with their model site and design vector; ``x`` is NULL when a predictor is NULL.
+
+    ``sites_of`` is the scoring table that the model was fitted with, if ``score`` is a part of it.
+    """
+    rows = attach_model_site(score, model_sites(train, score if sites_of is None else sites_of, spec), "score", spec)
     complete = None
     for c in spec.predictors:
         complete = F.col(c).isNotNull() if complete is None else complete & F.col(c).isNotNull()

@@ -37,9 +37,6 @@ from rollcall.sources.storage import checkpointed
 
 log = logging.getLogger(__name__)
 
-MAX_GROUPS = 5000
-# Design rows per partition during the fit: each pass touches every row once per grid point.
-ROWS_PER_PARTITION = 200_000
 DEFAULT_SLOPE_SCALE = 2.5
 
 
@@ -202,11 +199,9 @@ def _newton(design, groups, p, tau, log_sigma, theta0, max_iter=30, tol=1e-7):
     result_f = np.zeros(K)
     result_h = [None] * K
     for it in range(max_iter):
-        stats = _pass(design, theta, groups, p)
-        for k in range(K):
-            if done[k]:
-                continue
-            f, grad, h = _system(stats[k], theta[k], tau, sigma[k], p)
+        active = np.flatnonzero(~done)
+        for k, stats in zip(active, _pass(design, theta[active], groups, p)):
+            f, grad, h = _system(stats, theta[k], tau, sigma[k], p)
             if f < prev_f[k] - 1e-9 * max(1.0, abs(prev_f[k])):
                 theta[k] = 0.5 * (theta[k] + prev_theta[k])
                 continue
@@ -220,6 +215,8 @@ def _newton(design, groups, p, tau, log_sigma, theta0, max_iter=30, tol=1e-7):
         log.info("newton iteration %d: %d of %d grid points converged", it + 1, int(done.sum()), K)
         if done.all():
             break
+    else:
+        raise RuntimeError(f"{int((~done).sum())} of {K} grid points did not converge in {max_iter} iterations")
     d = theta.shape[1]
     log_marg = np.zeros(K)
     chols = np.zeros((K, d, d))
@@ -261,13 +258,11 @@ def fit_random_intercept_logit(
     p = len(terms)
     tau = np.array([prior_scales.get(t) or DEFAULT_SLOPE_SCALE for t in terms], dtype=float)
     sigma_scale = float(prior_scales.get("sigma") or DEFAULT_SLOPE_SCALE)
-    sizes = design.groupBy("model_site").count().limit(MAX_GROUPS + 1).collect()
-    if len(sizes) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups; the pooled effects would not fit the driver")
-    groups = sorted((r["model_site"] for r in sizes), key=lambda g: (g is None, g if g is not None else ""))
-    n_rows = sum(r["count"] for r in sizes)
-    parts = max(1, min(design.rdd.getNumPartitions(), math.ceil(n_rows / ROWS_PER_PARTITION)))
-    rows = checkpointed(design.select("y", "model_site", "x").repartition(parts))
+    found = design.select("model_site").distinct().collect()
+    groups = sorted((r["model_site"] for r in found), key=lambda g: (g is None, g if g is not None else ""))
+    # every pass visits all rows, so they are spread over all cores
+    spread = max(design.sparkSession.sparkContext.defaultParallelism, design.rdd.getNumPartitions())
+    rows = checkpointed(design.select("y", "model_site", "x").repartition(spread))
     try:
         d = p + len(groups)
         grid = np.linspace(np.log(sigma_range[0]), np.log(sigma_range[1]), grid_points)
@@ -300,13 +295,22 @@ def fit_random_intercept_logit(
     return posterior
 
 
+def gaussian_draws(posterior: Posterior, points: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Standard normal rows ``z`` moved to the Gaussians of their grid ``points``."""
+    theta = np.empty_like(z)
+    for k in np.unique(points):
+        own = points == k
+        theta[own] = posterior.modes[k] + z[own] @ posterior.chols[k].T
+    return theta
+
+
 def mixture_sample(posterior: Posterior, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """``n`` draws of (theta, log sigma) from the Laplace mixture and their log proposal density."""
     rng = np.random.default_rng([seed, 7919])
     k = rng.choice(len(posterior.weights), size=n, p=posterior.weights)
     z = rng.standard_normal((n, posterior.dim))
     jitter = rng.uniform(-0.5, 0.5, size=n) * posterior.spacing
-    theta = posterior.modes[k] + np.einsum("nij,nj->ni", posterior.chols[k], z)
+    theta = gaussian_draws(posterior, k, z)
     log_sigma = posterior.log_sigma[k] + jitter
     logdet = np.array([np.sum(np.log(np.diag(c))) for c in posterior.chols])
     log_q = (-0.5 * np.sum(z**2, axis=1) - 0.5 * posterior.dim * np.log(2 * np.pi) - logdet[k]

@@ -15,11 +15,11 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.model.fit import Posterior
+from rollcall.model.fit import Posterior, gaussian_draws
+from rollcall.sources.storage import written
 
 DRAWS_SCHEMA = "chain int, draw int, parameter string, value double"
 
@@ -61,7 +61,7 @@ def chain_draws(posterior: Posterior, chain: int, draws: int, seed: int) -> tupl
     k = rng.choice(len(posterior.weights), size=draws, p=posterior.weights)
     z = rng.standard_normal((draws, posterior.dim))
     jitter = rng.uniform(-0.5, 0.5, size=draws) * posterior.spacing
-    theta = posterior.modes[k] + np.einsum("nij,nj->ni", posterior.chols[k], z)
+    theta = gaussian_draws(posterior, k, z)
     sigma = np.exp(posterior.log_sigma[k] + jitter)
     return theta, sigma
 
@@ -104,41 +104,22 @@ def _ranked(df: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``rank`` (1-based, by ``value`` within ``key``) without sorting any key in one task.
 
     The rows are range-partitioned on ``(key, value)`` and sorted within
-    partitions; per-partition counts (partitions x keys numbers) give each
-    partition's starting rank, which a map over the partitions adds to the
-    local position. Large keys therefore span many tasks.
+    partitions, so large keys span many tasks. A row's rank is its place in its
+    partition plus the key's rows in earlier partitions.
     """
     spark = df.sparkSession
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sorted_rows = (
+    ordered = written(
         df.select(F.col(key).alias("key"), F.col(value).cast("double").alias("value"))
         .repartitionByRange(n_parts, "key", "value")
         .sortWithinPartitions("key", "value")
-        .withColumn("pid", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .select("key", "value", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("place"))
     )
-    counts = sorted_rows.groupBy("pid", "key").count().collect()
-    offsets: dict[tuple[int, str], int] = {}
-    running: dict[str, int] = {}
-    for row in sorted(counts, key=lambda r: r["pid"]):
-        offsets[(row["pid"], row["key"])] = running.get(row["key"], 0)
-        running[row["key"]] = running.get(row["key"], 0) + row["count"]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, int] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ranks = np.empty(len(pdf), dtype="int64")
-            keys = pdf["key"].to_numpy()
-            pids = pdf["pid"].to_numpy()
-            for i, (k, pid) in enumerate(zip(keys, pids)):
-                local = seen.get(k, 0) + 1
-                seen[k] = local
-                ranks[i] = offsets[(int(pid), k)] + local
-            yield pdf.assign(rank=ranks)
-
-    return sorted_rows.mapInPandas(run, "key string, value double, pid int, rank long").drop("pid")
+    earlier = Window.partitionBy("key").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy("key", "pid").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    starts = starts.select("key", "pid", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    rank = F.col("place") - F.col("first") + F.col("before") + 1
+    return ordered.join(starts, ["key", "pid"]).select("key", "value", rank.alias("rank"))
 
 
 def posterior_summary(draws: DataFrame, prob: float = 0.94, key: str = "parameter", value: str = "value") -> DataFrame:

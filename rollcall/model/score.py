@@ -1,8 +1,7 @@
 """Scoring rows under posterior draws.
 
 The draws are a bounded matrix (draws x parameters) shipped to the Python
-workers with the function; the rows stream through ``mapInPandas`` in Arrow
-batches. The mean over draws is taken inside the batch, so the
+workers with the function, and only design vectors and model sites pass through Python for the mean. The mean over draws is taken inside the batch, so the
 rows x draws probabilities are never materialised as rows or shuffled.
 """
 
@@ -58,20 +57,18 @@ def predict_mean(rows: DataFrame, draws: DrawSet, x: str = "x", group: str = "mo
 
     A row whose design vector is NULL gets NULL.
     """
-    schema = T.StructType(rows.schema.fields + [T.StructField(out, T.DoubleType(), True)])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            result = np.full(len(pdf), np.nan)
-            valid = np.flatnonzero(pdf[x].notna().to_numpy())
-            for start in range(0, len(valid), CHUNK_ROWS):
-                idx = valid[start:start + CHUNK_ROWS]
-                xs = np.vstack(pdf[x].iloc[idx].to_numpy()).astype(float)
-                gs = [_clean(v) for v in pdf[group].iloc[idx].to_numpy()]
-                result[idx] = _probabilities(draws, xs, gs).mean(axis=1)
-            yield pdf.assign(**{out: result})
+    @F.pandas_udf("double")
+    def mean_probability(xs: pd.Series, sites: pd.Series) -> pd.Series:
+        result = np.full(len(xs), np.nan)
+        valid = np.flatnonzero(xs.notna().to_numpy())
+        for start in range(0, len(valid), CHUNK_ROWS):
+            idx = valid[start:start + CHUNK_ROWS]
+            gs = [_clean(v) for v in sites.iloc[idx].to_numpy()]
+            result[idx] = _probabilities(draws, np.vstack(xs.iloc[idx].to_numpy()).astype(float), gs).mean(axis=1)
+        return pd.Series(result)
 
-    return rows.mapInPandas(run, schema)
+    return rows.withColumn(out, mean_probability(F.col(x), F.col(group)))
 
 
 def predict_draws(rows: DataFrame, draws: DrawSet, keep: list[str], x: str = "x", group: str = "model_site"
@@ -103,7 +100,3 @@ def predict_draws(rows: DataFrame, draws: DrawSet, keep: list[str], x: str = "x"
                 yield frame
 
     return rows.mapInPandas(run, schema)
-
-
-def inverse_logit(c: F.Column) -> F.Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-c))

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from rollcall import config as C
 from rollcall.functions.expressions import bin_right_closed, label_bins
-from rollcall.operators.joins import skew_tolerant_left_join
-from rollcall.operators.lookups import bounded_broadcast
 
 
 def commute_feature(commutes: DataFrame) -> DataFrame:
@@ -28,7 +26,7 @@ def commute_feature(commutes: DataFrame) -> DataFrame:
 
 def attach_commute(df: DataFrame, commute: DataFrame) -> DataFrame:
     """Left-join the commute feature on entity id; no match gives the fallback bin and label."""
-    out = skew_tolerant_left_join(df, commute, "entity_id")
+    out = df.join(commute, "entity_id", "left")
     return out.withColumn(
         "commute_bin", F.coalesce(F.col("commute_bin"), F.lit(C.COMMUTE_FALLBACK_BIN)).cast("int")
     ).withColumn("commute", F.coalesce(F.col("commute"), F.lit(C.COMMUTE_LABELS[-1])))
@@ -54,7 +52,7 @@ def area_exposure(
         area_incident_counts(area_incidents.filter(F.col("report") == report), excluded_kind)
         .select("area", F.col("incidents").alias("area_incidents"))
     )
-    return site_areas.select("site", "area").join(bounded_broadcast(counts), "area", "left").select(
+    return site_areas.select("site", "area").join(counts, "area", "left").select(
         "site", "area", "area_incidents"
     )
 
@@ -62,10 +60,10 @@ def area_exposure(
 def attach_area(df: DataFrame, exposure: DataFrame, site: str = "site") -> DataFrame:
     """Left-join area and area incident count on the exact site text.
 
-    ``exposure`` has one row per crosswalk site; it is broadcast when its size check passes.
+    ``exposure`` has one row per crosswalk site.
     """
     e = exposure.select(F.col("site").alias("_area_site"), "area", "area_incidents")
-    return df.join(bounded_broadcast(e), df[site] == e["_area_site"], "left").drop("_area_site")
+    return df.join(e, df[site] == e["_area_site"], "left").drop("_area_site")
 
 
 def harmonize_levels(train: DataFrame, score: DataFrame, col: str = "site", other: str = C.OTHER_SITE) -> DataFrame:
@@ -106,5 +104,5 @@ def site_level_difference(train: DataFrame, score: DataFrame, col: str = "site")
 def unmapped_sites(df: DataFrame, site_areas: DataFrame, col: str = "site") -> DataFrame:
     """Site values of ``df`` (NULL included) with no crosswalk row carrying a non-NULL area."""
     counts = df.groupBy(F.col(col).alias("site")).agg(F.count(F.lit(1)).alias("row_count"))
-    mapped = bounded_broadcast(site_areas.filter(F.col("area").isNotNull()).select(F.col("site").alias("_s")))
+    mapped = site_areas.filter(F.col("area").isNotNull()).select(F.col("site").alias("_s"))
     return counts.join(mapped, counts["site"].eqNullSafe(mapped["_s"]), "left_anti")

@@ -33,11 +33,18 @@ def daily_status_latest(daily: DataFrame) -> DataFrame:
     return best.select("day", "b.warehouse_id", "entity_id", "b.status", "b.excused", "b.loaded_at")
 
 
+def clock_micros(column: str) -> F.Column:
+    """Microseconds of a zone-less time since 1970, from its date and clock parts: no session zone can reorder two of them."""
+    clock = F.hour(column) * 3600 + F.minute(column) * 60
+    seconds = F.datediff(F.to_date(column), F.lit(date(1970, 1, 1))).cast("long") * 86400 + clock
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), column) * 1_000_000).cast("long")
+
+
 def latest_first_key() -> F.Column:
     """Ordering struct of a daily row: its ``min`` is the latest load, ties broken as in ``daily_status_latest``."""
     s, e, w = F.col("status"), F.col("excused"), F.col("warehouse_id")
     return F.struct(
-        (-F.unix_micros(F.col("loaded_at").cast("timestamp"))).alias("k0"),
+        (-clock_micros("loaded_at")).alias("k0"),
         s.isNull().alias("k1"), s.alias("status"),
         e.isNull().alias("k2"), e.alias("excused"),
         w.isNull().alias("k3"), w.alias("warehouse_id"),
@@ -47,11 +54,13 @@ def latest_first_key() -> F.Column:
 
 def daily_status_duplicates(daily: DataFrame) -> DataFrame:
     """Entity-days with more than one row: rows, distinct whole rows (NULL equal to NULL) and statuses."""
-    whole = F.struct(*[F.col(c) for c in DAILY_COLUMNS])
-    out = daily.groupBy("entity_id", "day").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(whole).alias("distinct_rows"),
-        F.count_distinct("status").alias("statuses"),
+    whole = daily.groupBy(*DAILY_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
+    by_status = whole.groupBy("entity_id", "day", "status").agg(
+        F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    out = by_status.groupBy("entity_id", "day").agg(
+        F.sum("row_count").alias("row_count"), F.sum("distinct_rows").alias("distinct_rows"),
+        F.count("status").alias("statuses"),
     )
     return out.filter(F.col("row_count") > 1)
 

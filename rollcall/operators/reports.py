@@ -95,19 +95,16 @@ def incident_rates_by_site(train: DataFrame, score: DataFrame) -> DataFrame:
 def daily_attendance_by_site(daily: DataFrame, entity_sites: DataFrame, start, end) -> DataFrame:
     """Per (day, site): marked rows (P, T or A) and attended rows (P or T) of the site's entities.
 
-    The fact rows are first reduced to one row per (entity, day), so the join
-    with the entity-site pairs sees at most one row per entity and day however
-    many raw rows a hot entity has.
+    The fact rows in the window are joined to the entity-site pairs and then
+    counted per day and site, which combines before the shuffle.
     """
     status = F.col("status")
-    per_day = (
-        daily.filter(F.col("day").between(F.lit(start), F.lit(end)) & status.isin(C.PRESENT, C.TARDY, C.ABSENT))
-        .groupBy("entity_id", "day")
-        .agg(F.count(F.lit(1)).alias("marked"), count_where(status.isin(C.PRESENT, C.TARDY)).alias("attended"))
-    )
+    marked = daily.filter(
+        F.col("day").between(F.lit(start), F.lit(end)) & status.isin(C.PRESENT, C.TARDY, C.ABSENT)
+    ).select("entity_id", "day", "status")
     pairs = entity_sites.select("entity_id", "site").distinct()
-    out = per_day.join(pairs, "entity_id").groupBy("day", "site").agg(
-        F.sum("marked").cast("long").alias("marked"), F.sum("attended").cast("long").alias("attended")
+    out = marked.join(pairs, "entity_id").groupBy("day", "site").agg(
+        F.count(F.lit(1)).alias("marked"), count_where(status.isin(C.PRESENT, C.TARDY)).cast("long").alias("attended")
     )
     return out.withColumn("attended_share", _share("attended", "marked"))
 

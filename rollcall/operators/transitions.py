@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from rollcall import config as C
 from rollcall.functions.expressions import successor
-from rollcall.operators.joins import skew_tolerant_left_join
-from rollcall.operators.lookups import bounded_broadcast
 
 
 def normalize_movements(movements: DataFrame, site_areas: DataFrame, prefix: str = C.SITE_CODE_PREFIX) -> DataFrame:
     """Bare next-site codes that name a listed site get ``prefix``; all other values pass unchanged."""
-    codes = bounded_broadcast(site_areas.select(F.col("site").alias("_code")).distinct())
+    codes = site_areas.select(F.col("site").alias("_code")).distinct()
     joined = movements.join(codes, F.concat(F.lit(prefix), movements["next_site"]) == codes["_code"], "left")
     return joined.select(
         "entity_id",
@@ -39,9 +37,7 @@ def normalize_placements(
     """Projected-site titles become site codes; an empty placement with a known form status
     becomes ``marker + status``; anything else passes unchanged.
     """
-    titles = bounded_broadcast(
-        site_areas.groupBy(F.col("site_title").alias("_title")).agg(F.min("site").alias("_code"))
-    )
+    titles = site_areas.groupBy(F.col("site_title").alias("_title")).agg(F.min("site").alias("_code"))
     joined = placements.join(titles, placements["projected_site"] == titles["_title"], "left")
     projected, status = F.col("projected_site"), F.col("form_status")
     return joined.select(
@@ -60,12 +56,12 @@ def next_site(
     """Attach ``next_site``: the placement's projected site, else the movement's next site,
     else the current site. Every placement and movement match repeats the row.
 
-    ``placements`` and ``movements`` are the normalized extracts. Both joins are
-    skew-tolerant, so one entity with very many rows does not land in one task.
+    ``placements`` and ``movements`` are the normalized extracts. Both joins
+    share one exchange of ``base`` on the entity id.
     """
     p = placements.select("entity_id", F.col("projected_site").alias("_projected"))
     m = movements.select("entity_id", F.col("next_site").alias("_moved"), F.col("next_level").alias("_next_level"))
-    out = skew_tolerant_left_join(skew_tolerant_left_join(base, p, "entity_id"), m, "entity_id")
+    out = base.join(p, "entity_id", "left").join(m, "entity_id", "left")
     return out.withColumn("next_site", F.coalesce("_projected", "_moved", current)).drop("_projected", "_moved")
 
 

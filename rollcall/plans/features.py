@@ -17,9 +17,7 @@ from rollcall.config import Period
 from rollcall.operators import cohort as K
 from rollcall.operators import enrich as E
 from rollcall.operators import transitions as X
-from rollcall.operators.joins import skew_tolerant_left_join
 from rollcall.operators.rows import repeat_rows
-from rollcall.sources.storage import checkpointed
 from rollcall.sources.tables import Inputs, load_commutes
 
 TRAINING_COLUMNS = (
@@ -43,11 +41,10 @@ def _feature_spine(inputs: Inputs, period: Period) -> tuple[DataFrame, DataFrame
     """Attendance summary joined with outlier flag, incidents, attributes and address.
 
     Returns ``(features, cohort)``; ``cohort`` is :func:`cohort_ids` of the period.
-    The cohort restricts every part, and Spark would rebuild it from the fact
-    table for each one, so it is checkpointed once (one row per entity).
+    The cohort reads one day of the fact table; equal parts of the plan share their exchanges.
     """
     daily = inputs["daily_status"]
-    cohort = checkpointed(K.cohort_ids(daily, period.snapshot))
+    cohort = K.cohort_ids(daily, period.snapshot)
     profile = K.attendance_profile(daily, cohort, period.attendance)
     outliers = K.outlier_flag(inputs["outlier_runs"], period.outlier_year)
     incidents = K.incident_counts(inputs["incidents"], cohort, period.reprimands, period.suspensions)
@@ -62,7 +59,7 @@ def _feature_spine(inputs: Inputs, period: Period) -> tuple[DataFrame, DataFrame
     )
     # Snapshot demographics may repeat an entity; every other part has one row per key.
     features = (
-        skew_tolerant_left_join(features, attributes, "entity_id")
+        features.join(attributes, "entity_id", "left")
         .join(address, "entity_id", "left")
         .withColumn("reprimands", F.coalesce(F.col("reprimands"), F.lit(0)).cast("long"))
         .withColumn("suspensions", F.coalesce(F.col("suspensions"), F.lit(0)).cast("long"))
@@ -85,7 +82,7 @@ def training_table(inputs: Inputs, period: Period = C.TRAIN_PERIOD) -> DataFrame
     tenure = K.tenure_class(inputs["entity_info"], cohort, period.tenure_cutoff).select("entity_id", "first_day")
     labelled = features.join(label.select("entity_id", "attrited", "snapshot_rows"), "entity_id", "left")
     out = (
-        skew_tolerant_left_join(labelled, tenure, "entity_id")
+        labelled.join(tenure, "entity_id", "left")
         .withColumn(
             "tenure",
             F.when(F.col("first_day") >= F.lit(period.tenure_cutoff), F.lit("New")).otherwise(F.lit("Returning")),
@@ -108,7 +105,7 @@ def scoring_table(inputs: Inputs, period: Period = C.SCORE_PERIOD) -> DataFrame:
     movements = X.normalize_movements(inputs["movements"], site_areas)
     out = X.next_site(features, placements, movements, current="stored_site")
     out = out.withColumn("next_level", X.next_level("_next_level", "level"))
-    out = skew_tolerant_left_join(out, info, "entity_id")
+    out = out.join(info, "entity_id", "left")
     return out.select(*SCORING_COLUMNS)
 
 
@@ -159,7 +156,7 @@ def next_level_table(inputs: Inputs, period: Period = C.SCORE_PERIOD) -> DataFra
         cohort.select("entity_id"), "entity_id", "left_semi"
     ).select("entity_id", "level")
     moves = inputs["movements"].select("entity_id", F.col("next_level").alias("_next_level"))
-    out = skew_tolerant_left_join(base, moves, "entity_id")
+    out = base.join(moves, "entity_id", "left")
     return out.select("entity_id", "level", X.next_level("_next_level", "level").alias("next_level"))
 
 

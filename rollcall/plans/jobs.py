@@ -21,9 +21,10 @@ from rollcall.operators import reports as R
 from rollcall.operators import transitions as X
 from rollcall.plans import features as P
 from rollcall.sources.schemas import INPUT_TABLES
-from rollcall.sources.storage import checkpointed
+from rollcall.sources.storage import written
 from rollcall.sources.tables import Inputs, load_commutes as _load_commutes
 from rollcall.sources.tables import profile_inputs as _profile_inputs
+from rollcall.sources.tables import table_path
 
 TRAIN, SCORE = C.TRAIN_PERIOD, C.SCORE_PERIOD
 
@@ -35,9 +36,8 @@ def _cohort(inputs: Inputs, on: date = TRAIN.snapshot) -> DataFrame:
 # Inputs -------------------------------------------------------------------------------------------
 
 def profile_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """Row count and column names of every input table."""
-    inputs = Inputs(spark, root)
-    return _profile_inputs({name: inputs[name] for name in INPUT_TABLES})
+    """Row count and column names of every input table, as stored."""
+    return _profile_inputs({name: spark.read.parquet(table_path(root, name)) for name in INPUT_TABLES})
 
 
 def load_commutes(spark: SparkSession, root: str) -> DataFrame:
@@ -263,8 +263,8 @@ def incident_kind_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _enriched(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """Both enriched tables, checkpointed: the model jobs run several aggregates over each."""
-    return (checkpointed(P.enriched_training_table(inputs, TRAIN)),
-            checkpointed(P.enriched_scoring_table(inputs, SCORE)))
+    return (written(P.enriched_training_table(inputs, TRAIN)),
+            written(P.enriched_scoring_table(inputs, SCORE)))
 
 
 def design_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -329,9 +329,10 @@ def risk_calibration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_table(spark: SparkSession, root: str) -> DataFrame:
+    from rollcall.plans.risk import fit_model
     from rollcall.plans.risk import risk_table as build
 
-    return build(Inputs(spark, root))
+    return build(fit_model(Inputs(spark, root)))
 
 
 def score_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from rollcall.model.posterior import DrawSet, draw_set, posterior_draws, posteri
 from rollcall.model.score import predict_mean
 from rollcall.plans import features as P
 from rollcall.plans.checks import require_unique
-from rollcall.sources.storage import checkpointed
+from rollcall.sources.storage import written
 from rollcall.sources.tables import Inputs, write_csv
 
 log = logging.getLogger(__name__)
@@ -48,9 +48,6 @@ class FittedModel:
     design: DataFrame
 
 
-_FITS: dict[tuple, FittedModel] = {}
-
-
 def fit_model(
     inputs: Inputs,
     train_period: Period = C.TRAIN_PERIOD,
@@ -58,38 +55,42 @@ def fit_model(
     spec: ModelSpec = C.DEFAULT_SPEC,
     settings: C.SamplerSettings = C.SamplerSettings(),
     report: str = C.AREA_REPORT,
+    train_report: str | None = None,
+    score: DataFrame | None = None,
 ) -> FittedModel:
-    """Fit once per (session, inputs, periods, spec, settings) and keep the result for scoring."""
-    key = (inputs.spark.sparkContext.applicationId, inputs.root, train_period, score_period, spec,
-           settings.chains, settings.draws, settings.seed, report)
-    if key in _FITS:
-        return _FITS[key]
+    """Fit on the training period's rows, with what scoring the second period's rows needs.
+
+    ``report`` is the area report of both tables, unless ``train_report`` names another for
+    training. ``score`` is the enriched scoring table if the caller has it already.
+    """
     # Both enriched tables feed several aggregates (moments, priors, site sets) and the
     # scoring pass; they are entity-level tables, checkpointed so each is computed once
     # and a lost executor does not send the fact-table scans back through the plan.
-    train = checkpointed(P.enriched_training_table(inputs, train_period, report))
-    score = checkpointed(P.enriched_scoring_table(inputs, score_period, report))
+    train = written(P.enriched_training_table(inputs, train_period, train_report or report))
+    if score is None:
+        score = written(P.enriched_scoring_table(inputs, score_period, report))
     design, moments = D.design_matrix(train, score, spec)
     scales = D.prior_scales(design, spec)
     terms = D.term_names(spec)
     posterior = fit_random_intercept_logit(design, terms, scales, chains=settings.chains, draws=settings.draws,
                                            seed=settings.seed)
     draws = draw_set(posterior, settings.chains, settings.draws, settings.seed)
-    fitted = FittedModel(spec, moments, posterior, draws, train, score, design)
-    _FITS[key] = fitted
-    return fitted
+    return FittedModel(spec, moments, posterior, draws, train, score, design)
 
 
-def score_rows(fitted: FittedModel) -> DataFrame:
+def score_rows(fitted: FittedModel, score: DataFrame | None = None) -> DataFrame:
     """Enriched scoring rows with the posterior mean probability (NULL if a predictor is NULL)."""
-    rows = D.scoring_design(fitted.score, fitted.train, fitted.moments, fitted.spec)
+    rows = D.scoring_design(fitted.score if score is None else score, fitted.train, fitted.moments, fitted.spec,
+                            sites_of=fitted.score)
     return predict_mean(rows, fitted.draws, x="x", group="model_site")
 
 
-def risk_table(inputs: Inputs, **kwargs) -> DataFrame:
-    """Published columns: flags as 0/1, the area count as ``nearby_incidents``, probability and band."""
-    scored = score_rows(fit_model(inputs, **kwargs))
-    out = scored
+def risk_table(fitted: FittedModel, score: DataFrame | None = None) -> DataFrame:
+    """Published columns: flags as 0/1, the area count as ``nearby_incidents``, probability and band.
+
+    ``score`` replaces the rows to publish; the sites of the model stay those of the fit.
+    """
+    out = score_rows(fitted, score)
     for c in FLAG_COLUMNS:
         out = out.withColumn(c, F.col(c).cast("int"))
     out = out.withColumnRenamed("area_incidents", "nearby_incidents")
@@ -119,10 +120,10 @@ def publish_risk_table(inputs: Inputs, output: str, on_duplicate: str = "error",
     limits the written columns, e.g. to leave out addresses.
     """
     inputs.validate_all()
-    fitted = fit_model(inputs)
-    if on_duplicate != "keep":
-        fitted.score = require_unique(fitted.score, "entity_id", on_duplicate, order)
-    risk = risk_table(inputs)
+    score = written(P.enriched_scoring_table(inputs))
+    published = score if on_duplicate == "keep" else require_unique(score, "entity_id", on_duplicate, order)
+    fitted = fit_model(inputs, score=score)
+    risk = risk_table(fitted, published)
     summary = score_summary(risk).first()
     log.info("predicted probability: mean %s, max %s, min %s", summary["mean_prob"], summary["max_prob"],
              summary["min_prob"])
@@ -143,7 +144,7 @@ def site_effect_summary(spark, posterior: Posterior, design: DataFrame) -> DataF
     draws = posterior_draws(spark, posterior, posterior.chains, posterior.draws_per_chain, posterior.seed)
     names = [group_parameter(g) for g in posterior.groups]
     summary = posterior_summary(draws.filter(F.col("parameter").isin(names)))
-    # One row per fitted group: bounded by the group limit the fit enforces.
+    # One row per fitted group.
     sites = spark.createDataFrame([(group_parameter(g), g) for g in posterior.groups],
                                   "parameter string, model_site string")
     rows = design.groupBy(F.col("model_site").alias("_site")).agg(

@@ -14,16 +14,25 @@ log = logging.getLogger(__name__)
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables (``spark.checkpoint.dir``).
 
-    When the session names none (a local run), a fresh local folder is made and set.
+    When the session names none, a local run gets a fresh local folder; on a cluster that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         path = tempfile.mkdtemp(prefix="rollcall-")
         spark.conf.set("spark.checkpoint.dir", path)
         log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
     return path
 
 
+def existing(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
+    """Paths that match ``pattern`` on any file system that Spark reads, each with whether it is a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [(str(f.getPath()), f.isDirectory()) for f in found or []]
+
+
 def written(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back from there.
 

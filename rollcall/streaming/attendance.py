@@ -27,12 +27,10 @@ rows are spread over its days and pre-combined in every partition.
 
 from __future__ import annotations
 
-import os
 import re
 from datetime import date
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +38,11 @@ from rollcall import config as C
 from rollcall.functions.expressions import rate_half_up
 from rollcall.operators.quality import latest_first_key
 from rollcall.sources.schemas import INPUT_SCHEMAS
-from rollcall.sources.storage import shared_dir
+from rollcall.sources.storage import existing
+from rollcall.sources.tables import table_path
 
 COUNT_COLUMNS = ("present_days", "tardy_days", "absent_days", "excused_days")
 DELTA_SCHEMA = "entity_id long, d_rows long, d_present long, d_tardy long, d_absent long, d_excused long"
-VERSIONED_SCHEMA = "entity_id long, rows long, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS) + ", v long"
 _VERSION_DIR = re.compile(r"/v=(\d+)/")
 LOG_SCHEMA = (
     "entity_id long, best struct<k0: long, k1: boolean, status: string, k2: boolean, excused: string, "
@@ -77,10 +75,9 @@ class LatestRows:
 
     def current(self, batch_id: int, days: list[date]) -> DataFrame | None:
         """Current best rows of ``days`` as of the end of the batch before ``batch_id``."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).option("basePath", self.root).parquet(self.root)
-        except AnalysisException:  # no batch has written yet
+        if not existing(self.spark, f"{self.root}/batch=*/_SUCCESS"):  # no batch has written yet
             return None
+        log = self.spark.read.schema(LOG_SCHEMA).option("basePath", self.root).parquet(self.root)
         log = log.filter((F.col("batch") < batch_id) & F.col("day").isin(days))
         return log.groupBy("entity_id", "day").agg(F.min("best").alias("old"))
 
@@ -144,16 +141,9 @@ class RunningProfile:
         self.root = root.rstrip("/")
 
     def versions(self) -> list[int]:
-        """Batch ids with a written version, from a listing of ``v=<id>`` folders.
-
-        Spark's job commit makes a version's files appear together, so a listed
-        version is complete; an interrupted write leaves nothing listed.
-        """
-        try:
-            files = self.spark.read.schema(VERSIONED_SCHEMA).parquet(self.root).inputFiles()
-        except AnalysisException:  # nothing written yet
-            return []
-        return sorted({int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))})
+        """Batch ids with a complete version: those whose folder has the mark of a finished write."""
+        marks = existing(self.spark, f"{self.root}/v=*/_SUCCESS")
+        return sorted(int(_VERSION_DIR.search(path).group(1)) for path, _ in marks)
 
     def committed(self) -> int | None:
         found = self.versions()
@@ -221,11 +211,11 @@ def run_attendance_stream(spark: SparkSession, source_dir: str, state_dir: str,
     return table, handle
 
 
-def attendance_stream_profile(spark: SparkSession, root: str, state_dir: str | None = None,
+def attendance_stream_profile(spark: SparkSession, root: str, state_dir: str,
                               period: C.Period = C.SCORE_PERIOD) -> DataFrame:
-    """Run the stream over ``root``'s daily status table to completion and return the running table."""
-    if state_dir is None:
-        state_dir = os.path.join(shared_dir(spark), f"attendance-stream-{os.getpid()}-{id(spark)}")
-    table, _ = run_attendance_stream(spark, root, state_dir, period.attendance.start, period.attendance.end,
-                                     glob="daily_status.parquet")
+    """Run the stream over ``root``'s daily status table, a file or a folder, and return the running table."""
+    path = table_path(root, "daily_status")
+    folder = any(is_folder for _, is_folder in existing(spark, path))
+    source, glob = (path, "*.parquet") if folder else (root, "daily_status.parquet")
+    table, _ = run_attendance_stream(spark, source, state_dir, period.attendance.start, period.attendance.end, glob=glob)
     return table.result()

@@ -51,3 +51,18 @@ def test_duplicates_separate_copies_from_corrections(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     got = {(r.entity_id, r.day): (r.row_count, r.distinct_rows, r.statuses) for r in daily_status_duplicates(df).collect()}
     assert got == {(1, D1): (3, 2, 2), (1, D2): (3, 3, 1), (2, D1): (2, 2, 1)}
+
+
+def test_the_later_load_wins_whatever_the_session_zone(spark):
+    from rollcall.operators.quality import daily_status_latest
+
+    # Made-up loads around a clock change: 02:30 does not exist in this zone on that day.
+    rows = spark.sql("""select date'2023-03-10' as day, 1L as warehouse_id, 1L as entity_id, s as status, null as excused,
+        cast(t as timestamp_ntz) as loaded_at from values ('A', '2023-03-12 02:30:00'), ('P', '2023-03-12 03:15:00.5'),
+        ('T', '2023-03-12 03:15:00.25') as v(s, t)""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [r.status for r in daily_status_latest(rows).collect()] == ["P"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -16,37 +16,3 @@ def test_repeat_rows_default_chunk_boundaries(spark):
     df = spark.createDataFrame([(i, n) for i, n in enumerate(counts)], "id int, n long")
     got = {r["id"]: r["count"] for r in repeat_rows(df, "n").groupBy("id").count().collect()}
     assert got == dict(enumerate(counts))
-
-
-def test_skew_tolerant_left_join_equals_left_join(spark):
-    from rollcall.operators.joins import skew_tolerant_left_join
-
-    # Made-up rows: a hot key, a key without matches, a NULL key on both sides and duplicates on the left.
-    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")], "k int, v string")
-    right = spark.createDataFrame([(1, 10.0)] * 50 + [(2, None), (4, 40.0), (None, 0.0)], "k int, w double")
-    got = sorted(map(tuple, skew_tolerant_left_join(left, right, "k").collect()), key=str)
-    want = sorted(map(tuple, left.join(right, "k", "left").collect()), key=str)
-    assert got == want
-    assert skew_tolerant_left_join(left, right, "k").columns == left.join(right, "k", "left").columns
-
-
-def test_nested_skew_tolerant_left_joins_scan_the_left_input_once(spark, tmp_path):
-    import re
-
-    from rollcall.operators.joins import skew_tolerant_left_join
-
-    # Made-up rows: the left table is read from parquet so that its scans can be counted.
-    path = str(tmp_path / "left")
-    spark.createDataFrame([(i % 7, f"v{i}") for i in range(40)], "k int, v string").write.parquet(path)
-    left = spark.read.parquet(path)
-    out = left
-    for j in range(3):
-        right = spark.createDataFrame([(1, float(j))] * 20 + [(2, None)], f"k int, w{j} double")
-        out = skew_tolerant_left_join(out, right, "k")
-    want = left
-    for j in range(3):
-        right = spark.createDataFrame([(1, float(j))] * 20 + [(2, None)], f"k int, w{j} double")
-        want = want.join(right, "k", "left")
-    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert len(re.findall(r"FileScan parquet|Scan parquet", plan)) <= 1

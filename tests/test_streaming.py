@@ -89,3 +89,14 @@ def test_interrupted_version_and_empty_batch(spark):
     table.apply(spark.createDataFrame([], schema), 3)
     assert table.versions() == [0, 1, 2, 3]
     assert _stream_counts(table.result()) == {1: (0, 3, 0, 0)}
+
+
+def test_a_table_stored_as_a_folder_gives_the_same_rows(spark, data_root, tmp_path):
+    from rollcall.sources.tables import table_path
+    from rollcall.streaming import jobs
+
+    source = os.path.join(data_root, "sf0.001")
+    root = str(tmp_path / "tables")
+    spark.read.parquet(table_path(source, "daily_status")).repartition(3).write.parquet(table_path(root, "daily_status"))
+    want = sorted(map(tuple, jobs.attendance_stream_profile(spark, source).collect()))
+    assert want and sorted(map(tuple, jobs.attendance_stream_profile(spark, root).collect())) == want
