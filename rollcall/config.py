@@ -62,6 +62,19 @@ SCORE_PERIOD = Period(
     suspensions=Window(date(2022, 8, 3), date(2023, 6, 6)),
 )
 
+# The second year with its outcome, for checking the published risks and for training again.
+SECOND_YEAR = Window(date(2022, 8, 3), date(2023, 6, 6))
+SECOND_OUTCOME = Window(date(2023, 8, 3), date(2024, 6, 6))
+RETRAIN_PERIOD = Period(
+    name="retrain",
+    snapshot=date(2023, 6, 6),
+    attendance=SECOND_YEAR,
+    outlier_year=2023,
+    reprimands=SECOND_YEAR,
+    suspensions=SECOND_YEAR,
+    outcome=SECOND_OUTCOME,
+)
+
 
 # Attendance status codes, compared as exact text.
 PRESENT = "P"

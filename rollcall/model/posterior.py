@@ -100,7 +100,7 @@ def posterior_draws(spark: SparkSession, posterior: Posterior, chains: int = 4,
     return spark.range(chains, numPartitions=max(1, chains)).mapInPandas(run, DRAWS_SCHEMA)
 
 
-def _ranked(df: DataFrame, key: str, value: str) -> DataFrame:
+def ranked(df: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``rank`` (1-based, by ``value`` within ``key``) without sorting any key in one task.
 
     The rows are range-partitioned on ``(key, value)`` and sorted within
@@ -135,10 +135,10 @@ def posterior_summary(draws: DataFrame, prob: float = 0.94, key: str = "paramete
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("sd"),
     )
-    ranked = _ranked(draws, key, value)
+    places = ranked(draws, key, value)
     span = F.floor(F.col("n") * F.lit(prob)).cast("long")
-    lo = ranked.join(moments.select("key", "n"), "key").withColumn("k", span)
-    hi = ranked.select(F.col("key").alias("hi_key"), F.col("rank").alias("hi_rank"), F.col("value").alias("hi_value"))
+    lo = places.join(moments.select("key", "n"), "key").withColumn("k", span)
+    hi = places.select(F.col("key").alias("hi_key"), F.col("rank").alias("hi_rank"), F.col("value").alias("hi_value"))
     pairs = lo.join(hi, (F.col("key") == F.col("hi_key")) & (F.col("hi_rank") == F.col("rank") + F.col("k")))
     best = pairs.groupBy("key").agg(
         F.min(F.struct((F.col("hi_value") - F.col("value")).alias("width"), F.col("rank"),

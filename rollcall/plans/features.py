@@ -67,18 +67,22 @@ def _feature_spine(inputs: Inputs, period: Period) -> tuple[DataFrame, DataFrame
     return _keep_levels(features), cohort
 
 
-def training_table(inputs: Inputs, period: Period = C.TRAIN_PERIOD) -> DataFrame:
-    """Labelled feature table of ``period``.
+def training_table(inputs: Inputs, period: Period = C.TRAIN_PERIOD, outcomes: str = "daily_status") -> DataFrame:
+    """Labelled feature table of ``period``; ``outcomes`` names the daily table that holds its outcome window.
 
     The label is repeated once per daily row of the entity on the snapshot day,
     as the published extract joins it through the raw snapshot rows; the
     repetition is a local, chunked ``explode`` after the level filter, not a
     join against the fact rows, so a hot entity never becomes a skewed join key.
     """
-    if period.outcome is None or period.tenure_cutoff is None:
-        raise ValueError("a training period needs an outcome window and a tenure cutoff")
+    if period.outcome is None:
+        raise ValueError("a training period needs an outcome window")
     features, cohort = _feature_spine(inputs, period)
-    label = K.attrition_label(cohort, inputs["daily_status"], period.outcome, period.min_present_days)
+    label = K.attrition_label(cohort, inputs[outcomes], period.outcome, period.min_present_days)
+    if period.tenure_cutoff is None:
+        info = inputs["entity_info"].select("entity_id", "tenure")
+        out = features.join(label.select("entity_id", "attrited", "snapshot_rows"), "entity_id", "left").join(info, "entity_id", "left")
+        return repeat_rows(out, "snapshot_rows").select(*TRAINING_COLUMNS)
     tenure = K.tenure_class(inputs["entity_info"], cohort, period.tenure_cutoff).select("entity_id", "first_day")
     labelled = features.join(label.select("entity_id", "attrited", "snapshot_rows"), "entity_id", "left")
     out = (

@@ -20,6 +20,7 @@ from rollcall.operators import quality as Q
 from rollcall.operators import reports as R
 from rollcall.operators import transitions as X
 from rollcall.plans import features as P
+from rollcall.plans import outcomes as O
 from rollcall.sources.schemas import INPUT_TABLES
 from rollcall.sources.storage import written
 from rollcall.sources.tables import Inputs, load_commutes as _load_commutes
@@ -345,3 +346,32 @@ def risk_band_counts(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.plans.risk import risk_band_counts as count
 
     return count(risk_table(spark, root))
+
+
+# Outcomes -----------------------------------------------------------------------------------------
+
+def _risk_with_outcome(spark: SparkSession, root: str) -> DataFrame:
+    return O.with_outcome(risk_table(spark, root), Inputs(spark, root)["daily_status_next"])
+
+
+def risk_outcome_check(spark: SparkSession, root: str) -> DataFrame:
+    """How well the published risks foretold who did not return."""
+    return O.risk_outcome_check(written(_risk_with_outcome(spark, root)))
+
+
+def risk_fairness_check(spark: SparkSession, root: str) -> DataFrame:
+    """Published risk against the actual outcome for each group of entities."""
+    return O.risk_fairness_check(_risk_with_outcome(spark, root))
+
+
+def retraining_table(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled feature rows of both periods."""
+    return O.retraining_table(Inputs(spark, root))
+
+
+def midyear_leavers(spark: SparkSession, root: str) -> DataFrame:
+    """Entities that attended during a period but were gone by its snapshot day."""
+    inputs = Inputs(spark, root)
+    daily, after, people = inputs["daily_status"], inputs["daily_status_next"], inputs["demographics"]
+    first = O.midyear_leavers(daily, daily, people, TRAIN).select(F.lit("first").alias("period"), "*")
+    return first.union(O.midyear_leavers(daily, after, people, C.RETRAIN_PERIOD).select(F.lit("second").alias("period"), "*"))

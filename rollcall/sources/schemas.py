@@ -43,6 +43,9 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
 # Input tables in the order they are profiled after a load.
 INPUT_TABLES: tuple[str, ...] = tuple(INPUT_SCHEMAS)
 
+# Daily rows of the period after the second one; only the jobs that check outcomes need them.
+INPUT_SCHEMAS["daily_status_next"] = INPUT_SCHEMAS["daily_status"]
+
 # Columns that must never be NULL; rows breaking this are quarantined on load.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "daily_status": ("day", "entity_id", "loaded_at"),

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-from rollcall.sources.schemas import INPUT_TABLES
+from rollcall.sources.schemas import INPUT_SCHEMAS
 
 
 def data_dir(scale: str) -> str:
@@ -18,7 +18,7 @@ def data_dir(scale: str) -> str:
 
 def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in INPUT_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con.execute(sql).df()
 
