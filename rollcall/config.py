@@ -7,7 +7,7 @@ year and the unlabelled scoring table for the next.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import date
 
 
@@ -163,6 +163,11 @@ class ModelSpec:
     def standardized(self) -> tuple[str, ...]:
         return self.scaled + self.scaled_tail
 
+    def only(self, names: set[str]) -> ModelSpec:
+        """The same model with no other predictors than ``names``."""
+        parts = ("raw", "scaled", "flags", "scaled_tail")
+        return replace(self, **{part: tuple(c for c in getattr(self, part) if c in names) for part in parts})
+
 
 DEFAULT_SPEC = ModelSpec()
 

@@ -375,3 +375,17 @@ def midyear_leavers(spark: SparkSession, root: str) -> DataFrame:
     daily, after, people = inputs["daily_status"], inputs["daily_status_next"], inputs["demographics"]
     first = O.midyear_leavers(daily, daily, people, TRAIN).select(F.lit("first").alias("period"), "*")
     return first.union(O.midyear_leavers(daily, after, people, C.RETRAIN_PERIOD).select(F.lit("second").alias("period"), "*"))
+
+
+def coefficient_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The model's effects in both periods, side by side."""
+    from rollcall.plans.validation import coefficient_drift as compare
+
+    return compare(retraining_table(spark, root))
+
+
+def cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the risk model on first-period entities that its fit never saw."""
+    from rollcall.plans.validation import cross_validation as validate
+
+    return validate(retraining_table(spark, root).filter("period = 'first'").drop("period"))
