@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from array import array
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +37,7 @@ class PrefixTrie:
     one token for each of its UTF-8 bytes.
     """
 
-    def __init__(self, scores: dict[str, float], max_nodes: int = 400_000):
+    def __init__(self, scores: dict[str, float], max_nodes: int = 1_000_000):
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
         self.byte_score = min(scores.values(), default=0.0) - 1.0
@@ -44,32 +45,36 @@ class PrefixTrie:
         self.clear()
 
     def clear(self) -> None:
-        self.children: dict[tuple[int, str], int] = {}
-        self.best = [(0.0, 0)]
+        self.children: dict[int, int] = {}  # a node and a character, as one number, to the next node
+        self.best, self.tokens = array("d", [0.0]), array("l", [0])
         self.counts: dict[str, int] = {}
 
     def insert(self, word: str) -> int:
         """The number of tokens of ``word``."""
         path = [0]
         for i, char in enumerate(word):
-            node = self.children.get((path[i], char))
+            edge = path[i] << 21 | ord(char)
+            node = self.children.get(edge)
             if node is None:
-                node = self.children[path[i], char] = len(self.best)
-                self.best.append(self._forward(word, i + 1, path))
+                node = self.children[edge] = len(self.best)
+                score, count = self._forward(word, i + 1, path)
+                self.best.append(score)
+                self.tokens.append(count)
             path.append(node)
-        self.counts[word] = count = -self.best[path[-1]][1]
+        self.counts[word] = count = self.tokens[path[-1]]
         return count
 
     def _forward(self, word: str, end: int, path: list[int]) -> tuple[float, int]:
+        best, tokens, scores = self.best, self.tokens, self.scores
         n_bytes = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        score, count = self.best[path[end - 1]]
-        found = (score + n_bytes * self.byte_score, count - n_bytes)
+        top, fewest = best[path[end - 1]] + n_bytes * self.byte_score, tokens[path[end - 1]] + n_bytes
         for start in range(max(0, end - self.longest), end):
-            piece = self.scores.get(word[start:end])
+            piece = scores.get(word[start:end])
             if piece is not None:
-                score, count = self.best[path[start]]
-                found = max(found, (score + piece, count - 1))
-        return found
+                score, count = best[path[start]] + piece, tokens[path[start]] + 1
+                if score > top or (score == top and count < fewest):
+                    top, fewest = score, count
+        return top, fewest
 
     def count(self, words: list[str]) -> int:
         counts = self.counts
