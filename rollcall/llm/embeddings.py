@@ -105,7 +105,7 @@ def near_vectors(rows: DataFrame, threshold: float = 0.93, recall: float = 0.99,
     ``component_id`` is the smallest ``vec_id`` that links reach, and ``kept`` marks
     it. Vectors that are NULL, empty or zero, or hold NULL or non-finite
     components, and rows with a NULL id, are linked with nothing, nor are vectors
-    of different lengths.
+    of different lengths. Rows that repeat an id count as vectors of their own.
 
     Codebooks are fitted to about ``sample_rows`` vectors, and grow with the square
     root of the table so that cells keep about ``cell_vectors`` vectors. Equal
@@ -113,10 +113,11 @@ def near_vectors(rows: DataFrame, threshold: float = 0.93, recall: float = 0.99,
     """
     given = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), F.col("label").alias("label"))
     finite = "vec_id is not null and label is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
-    usable = given.filter(finite)
+    is_usable = F.coalesce(F.expr(finite), F.lit(False))
+    usable = given.filter(is_usable)
     distinct = staged(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
     n, length = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    single = given.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    single = given.filter(~is_usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if not n:
         return single
     drawn = distinct.filter(F.size("embedding") == length).filter(F.pmod(F.xxhash64("first", F.lit("index")), F.lit(1_000_000)) < max(1, 1_000_000 * min(1.0, sample_rows / n)))
@@ -144,8 +145,7 @@ def near_vectors(rows: DataFrame, threshold: float = 0.93, recall: float = 0.99,
     linked = linked.join(grouped, "first", "left").select(
         "vec_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id")
     )
-    unusable = single.join(usable.select("vec_id"), "vec_id", "left_anti")
-    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id")).union(unusable)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id")).union(single)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -118,6 +118,8 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert 0.98 * there <= found <= there
     assert sum(got[i] == want[i] for i in want) >= 0.97 * len(want)
     assert embeddings.near_vectors(table.limit(0)).count() == 0
+    repeated = table.filter("vec_id = 0").union(table.filter("vec_id = 1000").selectExpr("0L", *table.columns[1:]))
+    assert [tuple(r) for r in embeddings.near_vectors(repeated).collect()] == [(0, 0, 0, True)] * 2
 
 
 def test_a_cell_split_over_tasks_counts_every_link_once(spark):
