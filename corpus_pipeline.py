@@ -7,7 +7,7 @@ last return the columns of the documents.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import rollcall
@@ -24,9 +24,15 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Of rows that repeat an id one stays. Rows without an id belong to no group and stay.
+    """
     groups = shingles.near_duplicates(docs)
-    return docs.join(groups.filter("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    least = docs.filter("doc_id is not null").join(groups.filter("component_id < doc_id").select("doc_id"), "doc_id", "left_anti")
+    repeats = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    once = least.select(*docs.columns, F.lag("doc_id").over(repeats).alias("_earlier")).filter("_earlier is null")
+    return once.select(docs.columns).union(docs.filter("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -20,6 +20,8 @@ from rollcall.llm.common import staged
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source that one task numbers through.
 STREAM_ROWS = 5_000
+#: Stands for a NULL id in joins.
+NO_ID = -(2**63)
 #: Multipliers of the permutations: primes below 2^24, so that products fit a long.
 PRIMES = (16777213, 16777199, 16777183, 16777153, 16777141, 16777139)
 
@@ -28,7 +30,7 @@ class Mix(NamedTuple):
     """What a mix is made of.
 
     sources: ``s, source, source_size, target``, a row for each source.
-    documents: ``row, doc_id, s, size, start``, the place of each row in its source's stream of words.
+    documents: ``row, doc_id, digest, s, size, start``, the place of each row in its source's stream of words.
     slots: ``shard, slot, s, block``, the block that fills each slot of the output.
     """
 
@@ -70,6 +72,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: i
     targets = target_sizes([n for _, n, _ in totals], [weights[i % len(weights)] for i in range(len(totals))], repeats)
     spark = docs.sparkSession
     known = [(i, source, n, target, -(-n // block_words)) for i, ((source, n, _), target) in enumerate(zip(totals, targets))]
+    # blocks of a short source hold fewer words, so it needs more slots for its target
+    wanted = [target * blocks / n if n else 0.0 for _, _, n, target, blocks in known]
     sources = spark.createDataFrame(known, "s int, source string, source_size long, target double, blocks long")
 
     parts = max(1, -(-sum(n for _, _, n in totals) // STREAM_ROWS))
@@ -78,25 +82,25 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: i
     starts = placed.groupBy("s", "part").agg(F.sum("size").alias("words"))
     starts = starts.select("s", "part", F.coalesce(F.sum("words").over(Window.partitionBy("s").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("first"))
     order = Window.partitionBy("s", "part").orderBy("doc_id", "digest", "row").rowsBetween(Window.unboundedPreceding, -1)
-    documents = placed.withColumn("before", F.coalesce(F.sum("size").over(order), F.lit(0))).join(starts, ["s", "part"]).select("row", "doc_id", "s", "size", (F.col("first") + F.col("before")).alias("start"))
+    documents = placed.withColumn("before", F.coalesce(F.sum("size").over(order), F.lit(0))).join(starts, ["s", "part"]).select("row", "doc_id", "digest", "s", "size", (F.col("first") + F.col("before")).alias("start"))
 
-    total = sum(targets)
-    return Mix(sources, documents, _slots(sources, known, total, repeats, block_words, shard_slots, seed), block_words)
+    return Mix(sources, documents, _slots(sources, wanted, repeats, shard_slots, seed), block_words)
 
 
-def _slots(sources: DataFrame, known: list[tuple], total: float, repeats: int, block_words: int, shard_slots: int, seed: int) -> DataFrame:
-    """Source and block of every slot.
+def _slots(sources: DataFrame, wanted: list[float], repeats: int, shard_slots: int, seed: int) -> DataFrame:
+    """Source and block of every slot; ``wanted`` is how many slots each source should get.
 
     A shard's slots draw their sources from evenly spread random points, which are
     multinomial counts with the least variance.
     """
-    n_slots = int(-(-total // block_words))
+    total = sum(wanted)
+    n_slots = round(total)
     slots = sources.sparkSession.range(n_slots).select(F.floor(F.col("id") / shard_slots).alias("shard"), (F.col("id") % shard_slots).alias("slot"))
     in_shard = F.least(F.lit(shard_slots).cast("long"), F.lit(n_slots).cast("long") - F.col("shard") * shard_slots)
     point = (F.col("slot") + _uniform("shard", "slot", F.lit(seed))) / in_shard
     bounds, reached = [], 0.0
-    for _, _, _, target, _ in known[:-1]:
-        reached += target
+    for n in wanted[:-1]:
+        reached += n
         bounds.append(F.lit(reached / total if total else 1.0))
     drawn = F.size(F.filter(F.array(*bounds), lambda b: b <= F.col("point"))) if bounds else F.lit(0)
     slots = slots.withColumn("point", point).select("shard", "slot", drawn.cast("int").alias("s"))
@@ -123,14 +127,14 @@ def _permuted(index: Column, n: Column, key: Column) -> Column:
 
 
 def _pieces(mix: Mix) -> DataFrame:
-    """The parts of documents in each block: ``row, doc_id, s, block, first`` (word of the document), ``words``."""
+    """The parts of documents in each block: ``row, doc_id, digest, s, block, first`` (word of the document), ``words``."""
     width = mix.block_words
     some = mix.documents.filter("size > 0")
     last = F.floor((F.col("start") + F.col("size") - 1) / width)
     cut = some.select("*", F.explode(F.sequence(F.floor(F.col("start") / width), last)).alias("block"))
     begin = F.greatest(F.col("start"), F.col("block") * width)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * width)
-    return cut.select("row", "doc_id", "s", "block", (begin - F.col("start")).alias("first"), (end - begin).alias("words"))
+    return cut.select("row", "doc_id", "digest", "s", "block", (begin - F.col("start")).alias("first"), (end - begin).alias("words"))
 
 
 def taken_words(mix: Mix) -> DataFrame:
@@ -144,19 +148,23 @@ def taken_words(mix: Mix) -> DataFrame:
 def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself, a row for each slot: ``shard, slot, source, n_words, doc_ids, text``.
 
-    ``docs`` are the rows that the mix was planned for, with distinct ``doc_id``. Words
-    are joined by single spaces.
+    ``docs`` are the rows that the mix was planned for. Words are joined by single
+    spaces. Rows that repeat an id, or have none, are told apart by their texts.
     """
-    pieces = _pieces(mix).groupBy("doc_id").agg(F.collect_list(F.struct("s", "block", "first", "words")).alias("pieces"))
+    key = [F.coalesce(F.col("doc_id"), F.lit(NO_ID)).alias("key"), "digest"]
+    pieces = _pieces(mix).groupBy(*key).agg(F.collect_list(F.struct("doc_id", "s", "block", "first", "words")).alias("pieces"))
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
 
     def cut(all_words: Column) -> Column:
-        part = lambda p: F.struct(p["s"].alias("s"), p["block"].alias("block"), p["first"].alias("first"), p["words"].alias("words"), F.array_join(F.slice(all_words, (p["first"] + 1).cast("int"), p["words"].cast("int")), " ").alias("text"))
+        part = lambda p: F.struct(p["doc_id"].alias("doc_id"), p["s"].alias("s"), p["block"].alias("block"), p["first"].alias("first"), p["words"].alias("words"), F.array_join(F.slice(all_words, (p["first"] + 1).cast("int"), p["words"].cast("int")), " ").alias("text"))
         return F.transform("pieces", part)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(pieces, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("digest")).filter("text is not null")
+    # one of each set of equal rows; the join needs the same order, so this sorts and shuffles nothing more
+    equal = Window.partitionBy("key", "digest").orderBy("key", "digest")
+    texts = texts.select(*key, "text").withColumn("another", F.lag("key").over(equal)).filter("another is null").join(pieces, ["key", "digest"])
     # the outer transform binds the words once for all pieces of a document
-    parts = texts.select("doc_id", F.explode(F.flatten(F.transform(F.array(words), cut))).alias("p")).select("doc_id", "p.*")
+    parts = texts.select(F.explode(F.flatten(F.transform(F.array(words), cut))).alias("p")).select("p.*")
     blocks = parts.groupBy("s", "block").agg(F.sort_array(F.collect_list(F.struct(F.col("first") == 0, "doc_id", "first", "text", "words"))).alias("parts"))
     slots = mix.slots.join(blocks, ["s", "block"]).join(F.broadcast(mix.sources), "s")
     return slots.select(

@@ -116,6 +116,21 @@ def test_mixed_texts_hold_the_words_of_the_plan(spark):
             assert r.text in whole[r.doc_ids[0]]
 
 
+def test_a_source_of_few_words_comes_near_its_target(spark):
+    docs = frame(spark, ["x1 x2 x3 x4 x5", *("y z " * 50 for _ in range(100))], source=["a"] + ["b"] * 100)
+    row = next(r for r in mixing.taken_words(mixing.plan_mix(docs)).collect() if r.doc_id == 0)
+    assert row.target == 15 and row.taken in (10, 15)
+
+
+def test_mixed_texts_of_repeated_rows_and_null_ids(spark):
+    docs = frame(spark, ["a b c", "d e f g"], source=["s", None])
+    docs = docs.union(docs).union(docs.selectExpr("cast(null as long)", *docs.columns[1:])).union(docs.selectExpr("0L", *docs.columns[1:]))
+    mix = mixing.plan_mix(docs, block_words=2)
+    rows = mixing.mixed_texts(docs, mix).collect()
+    assert all(len(r.text.split()) == r.n_words <= 2 for r in rows)
+    assert sum(r.n_words for r in rows) == sum(r.taken for r in mixing.taken_words(mix).collect()) > 0
+
+
 @pytest.mark.parametrize("table", ["no rows", "one row", "blank"])
 def test_mix_of_tiny_tables(spark, table):
     docs = frame(spark, {"no rows": [], "one row": ["a b c"], "blank": [None, ""]}[table], source=["s", None])
@@ -124,6 +139,16 @@ def test_mix_of_tiny_tables(spark, table):
     assert mixing.mixed_texts(docs, mix).count() == (table == "one row")
 
 
+def test_one_document_of_each_group_stays(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 50) for _ in range(4)]
+    docs = frame(spark, [*texts, texts[0], texts[1] + " more", None, None])
+    no_id = docs.filter("doc_id < 2").selectExpr("cast(null as long)", *docs.columns[1:])
+    kept = corpus_pipeline.one_of_each_group(spark, docs.union(docs.filter("doc_id in (2, 4, 6)")).union(no_id), "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [*((False, i) for i in (0, 1, 2, 3, 6, 7)), (True, 0), (True, 0)]
+
+
 def test_pipeline_stages_keep_clean_documents(spark, data_root):
     root = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{root}/documents.parquet")
