@@ -190,9 +190,11 @@ def _ess(chains: np.ndarray) -> float:
     return float(m * n / tau)
 
 
-def _split(chains: np.ndarray) -> np.ndarray:
-    half = chains.shape[1] // 2
-    return np.vstack([chains[:, :half], chains[:, -half:]])
+def _split(chains: list[np.ndarray]) -> np.ndarray:
+    """Stretches of equal length, half the shortest chain: two from that chain and more from longer ones."""
+    half = min(map(len, chains)) // 2
+    return np.vstack([c[start:start + half] for c in chains
+                      for start in np.linspace(0, len(c) - half, len(c) // half).astype(int)])
 
 
 def _rank_normal(chains: np.ndarray) -> np.ndarray:
@@ -220,8 +222,8 @@ def _rhat(chains: np.ndarray) -> float:
     return float(math.sqrt(((n - 1) / n * w + b / n) / w))
 
 
-def diagnose(chains: np.ndarray) -> dict:
-    """Rank-normalised split R-hat, bulk and tail ESS, and the Monte Carlo SE of the mean."""
+def diagnose(chains: list[np.ndarray] | np.ndarray) -> dict:
+    """Rank-normalised split R-hat, bulk and tail ESS, and the Monte Carlo SE of the mean; chains may differ in length."""
     sc = _split(chains)
     z = _rank_normal(sc)
     folded = _rank_normal(np.abs(sc - np.median(sc)))
@@ -230,7 +232,7 @@ def diagnose(chains: np.ndarray) -> dict:
     q05, q95 = np.quantile(sc, [0.05, 0.95])
     ess_tail = min(_ess((sc <= q05).astype(float)), _ess((sc <= q95).astype(float)))
     ess_mean = _ess(sc)
-    mcse = float(chains.std(ddof=1) / math.sqrt(ess_mean)) if ess_mean and ess_mean > 0 else float("nan")
+    mcse = float(np.concatenate(chains).std(ddof=1) / math.sqrt(ess_mean)) if ess_mean and ess_mean > 0 else float("nan")
     return {"r_hat": r_hat, "ess_bulk": ess_bulk, "ess_tail": ess_tail, "mcse_mean": mcse}
 
 
@@ -239,15 +241,13 @@ DIAGNOSTICS_SCHEMA = "parameter string, draws long, r_hat double, ess_bulk doubl
 
 def chain_diagnostics(draws: DataFrame) -> DataFrame:
     """Diagnostics per parameter; each parameter's draws form one group of chains x draws values,
-    a size fixed by the sampler settings rather than by the data."""
+    a size fixed by the sampler settings rather than by the data. A chain of fewer than 4 draws
+    gives NaN."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["chain", "draw"])
-        n_chains = pdf["chain"].nunique()
-        per_chain = pdf.groupby("chain")["value"].apply(np.asarray)
-        n = min(len(v) for v in per_chain)
-        chains = np.vstack([v[:n] for v in per_chain])
-        out = diagnose(chains) if n_chains >= 1 and n >= 4 else dict.fromkeys(
+        chains = [own.to_numpy() for _, own in pdf.groupby("chain")["value"]]
+        out = diagnose(chains) if min(map(len, chains), default=0) >= 4 else dict.fromkeys(
             ["r_hat", "ess_bulk", "ess_tail", "mcse_mean"], float("nan"))
         return pd.DataFrame([{"parameter": pdf["parameter"].iloc[0], "draws": len(pdf), **out}])
 

@@ -167,6 +167,15 @@ def test_diagnostics_flag_disagreeing_chains(spark):
     assert r.draws == 4000 and r.r_hat == pytest.approx(d_good["r_hat"])
 
 
+def test_diagnostics_use_all_of_a_longer_chain():
+    rng = np.random.default_rng(3)
+    short, long = rng.normal(size=400), rng.normal(size=2000)
+    good = diagnose([short, long])
+    assert good["r_hat"] < 1.02 and good["ess_bulk"] > 1800
+    long[1000:] += 3  # beyond the length of the short chain
+    assert diagnose([short, long])["r_hat"] > 1.2
+
+
 def test_site_effect_summary_against_the_draws(spark, fitted):
     from rollcall.model.fit import group_parameter
     from rollcall.model.posterior import posterior_draws
