@@ -86,9 +86,8 @@ def _stem(path: str) -> str:
     return name[: -len(".xlsx")] if name.lower().endswith(".xlsx") else name
 
 
-def read_workbooks(spark: SparkSession, folder: str, columns: dict[str, str], schema: T.StructType,
-                   tag: str = "report") -> DataFrame:
-    """Read every ``*.xlsx`` in ``folder``: first sheet, header row, one output row per data row.
+def parse_workbooks(files: DataFrame, columns: dict[str, str], schema: T.StructType, tag: str = "report") -> DataFrame:
+    """Parse workbooks given as rows of ``path`` and ``content``: first sheet, header row, one output row per data row.
 
     ``columns`` maps header names to output column names; ``schema`` gives the
     output types (``tag`` first, filled with the workbook's file name without
@@ -122,18 +121,30 @@ def read_workbooks(spark: SparkSession, folder: str, columns: dict[str, str], sc
                     frame[name] = pd.to_numeric(frame[name], errors="coerce")
                 yield frame
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
-    parsed = files.mapInPandas(run, T.StructType([T.StructField(n, T.DoubleType() if n in numeric else T.StringType())
+    parsed = files.select("path", "content").mapInPandas(run, T.StructType([T.StructField(n, T.DoubleType() if n in numeric else T.StringType())
                                                   for n in out_names]))
     return parsed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``content`` of every ``*.xlsx`` in ``folder``, on any storage that Spark reads."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
+
+
 AREA_WORKBOOK_COLUMNS = {"Intervention Type": "kind", "Pct": "area"}
 AREA_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("kind", T.StringType()),
                             T.StructField("area", T.IntegerType())])
 
 
+def parse_area_workbooks(files: DataFrame, columns: dict[str, str] = AREA_WORKBOOK_COLUMNS) -> DataFrame:
+    """Quarterly area incident workbooks as ``(report, kind, area)``.
+
+    Each is named by its report tag; a large report may be spread over several, in different folders.
+    """
+    return parse_workbooks(files, columns, AREA_SCHEMA)
+
+
 def read_area_workbooks(spark: SparkSession, folder: str, columns: dict[str, str] = AREA_WORKBOOK_COLUMNS
                         ) -> DataFrame:
-    """Quarterly area incident workbooks (one per report, named by the report tag) as ``(report, kind, area)``."""
-    return read_workbooks(spark, folder, columns, AREA_SCHEMA)
+    """The area incident workbooks in ``folder``, see :func:`parse_area_workbooks`."""
+    return parse_area_workbooks(workbook_files(spark, folder), columns)
