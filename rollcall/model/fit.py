@@ -239,7 +239,7 @@ def fit_random_intercept_logit(
     prior_scales: dict,
     grid_points: int = 21,
     tol: float = 1e-4,
-    sigma_range: tuple[float, float] = (0.01, 5.0),
+    least_sigma: float = 0.01,
     chains: int = 4,
     draws: int = 1000,
     seed: int = 0,
@@ -252,7 +252,8 @@ def fit_random_intercept_logit(
     (importance sampling: one more pass computes each candidate's
     log-likelihood). Moments use the weights; the kept ``chains x draws``
     draws are a systematic resample of the candidates. ``candidates_per_draw=0``
-    keeps the plain mixture. The design rows are checkpointed to the shared
+    keeps the plain mixture. The grid of sigma ends at 6 of its prior's scales, beyond
+    which its prior has next to no mass. The design rows are checkpointed to the shared
     folder and cached for the duration of the fit, and released after.
     """
     p = len(terms)
@@ -265,7 +266,7 @@ def fit_random_intercept_logit(
     rows = checkpointed(design.select("y", "model_site", "x").repartition(spread))
     try:
         d = p + len(groups)
-        grid = np.linspace(np.log(sigma_range[0]), np.log(sigma_range[1]), grid_points)
+        grid = np.linspace(np.log(least_sigma), np.log(6 * sigma_scale), grid_points)
         modes, log_marg, chols = _newton(rows, groups, p, tau, grid, np.zeros((grid_points, d)), tol=tol)
         lp = log_marg + _log_halfnormal(np.exp(grid), sigma_scale) + grid
         w = np.exp(lp - lp.max())
