@@ -1,15 +1,16 @@
 """Benchmark decontamination: passages within a small edit distance of a benchmark item.
 
-The CGK random walk maps a string to one whose Hamming distance to another's
-follows their edit distance. Sampling positions of the walk then gives hash keys
-that similar strings share. Windows start at words that the benchmark has, so
-most of a corpus is passed over after one table lookup.
+A damaged copy still has many short runs of bytes of its item, and they lie on
+neighbouring diagonals (place in the text less place in the item). How many stay
+in nearly all copies with the most edits allowed follows from the item's length.
+Places with as many runs are then verified by their edit distance.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.common import small_batches
 
-#: Bytes that a window's first word (and what follows a short one) must have in common with an item.
-ANCHOR = 8
-#: Steps of the random walk, sampled steps for a key, and keys for a window. Steps before ``SKIPPED`` mostly fall into the anchor.
-STEPS, SKIPPED, BITS, TABLES = 48, 12, 10, 8
-#: Windows into each item: a copy stays findable while one of them has few edits near its start.
-WINDOWS = 12
-LOOKUP_BITS = 20
-BLOCK_BYTES = 4 << 20
+#: Share of copies with the most edits allowed, at random places, that are found; those with fewer edits are found more often.
+RECALL = 0.99
+#: Runs get shorter until copies keep at least this many bytes in them, or two fifths of a short item: less lets too many other texts through.
+ENOUGH = 14
+LONGEST_RUN = 8
+#: Hits that are sorted at once, and bytes of text that are searched at once.
+MOST_HITS = 1 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def normalized(text: str) -> bytes:
@@ -56,108 +57,137 @@ def edit_distance_within(pattern: bytes, text: bytes) -> tuple[int, int]:
     return best, end
 
 
+@lru_cache(maxsize=None)
+def surviving_runs(length: int, max_edits: float) -> tuple[int, int]:
+    """The length of the runs to look for in an item of ``length`` bytes, and how many of them ``RECALL`` of its copies keep."""
+    if length > 1024:
+        size, runs = surviving_runs(1024, max_edits)
+        return size, runs * length // 1024
+    if length > 64 and length % 8:  # few lengths to work out; a longer item's copies keep no fewer runs
+        return surviving_runs(length - length % 8, max_edits)
+    edits = int(max_edits * length)
+    places = np.sort(np.random.default_rng(length).random((1000, length)).argsort(axis=1)[:, :edits], axis=1)
+    between = np.diff(places, axis=1, prepend=-1, append=length) - 1
+    best = (0, 1, 1)
+    for size in range(min(LONGEST_RUN, length), 0, -1):
+        runs = int(np.quantile(np.maximum(between - size + 1, 0).sum(axis=1), 1 - RECALL, method="lower"))
+        if runs and size + runs - 1 > best[0]:
+            best = (size + runs - 1, size, runs)
+        if best[0] >= min(ENOUGH, 2 * length // 5):
+            break
+    return best[1:]
+
+
+def eights(text: bytes) -> np.ndarray:
+    """The eight bytes from each place of ``text``, as a number; zeros follow the end."""
+    size = -(-len(text) // 8)
+    padded, out = text.ljust(8 * size + 8, b"\0"), np.empty(8 * size, np.uint64)
+    for i in range(8):
+        out[i::8] = np.frombuffer(padded, "<u8", size, i)
+    return out[: len(text)]
+
+
+class RunTable:
+    """Where the items have each run of ``size`` bytes, by a hash of the run."""
+
+    def __init__(self, size: int, items: list[tuple[int, bytes]]):
+        self.size = size
+        starts = [len(text) - size + 1 for _, text in items]
+        self.bits = min(22, 5 + sum(starts).bit_length())
+        slots = np.concatenate([self.slots(eights(text)[:n]) for (_, text), n in zip(items, starts)])
+        order = np.argsort(slots, kind="stable")
+        self.first = np.searchsorted(slots[order], np.arange((1 << self.bits) + 1)).astype(np.int32)
+        self.known = np.diff(self.first) > 0
+        self.item = np.repeat([k for k, _ in items], starts)[order]
+        self.offset = np.concatenate([np.arange(n) for n in starts])[order]
+
+    def slots(self, numbers: np.ndarray) -> np.ndarray:
+        return (((numbers << np.uint64(64 - 8 * self.size)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def hits(self, numbers: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items and diagonals of all runs in a text, in parts that overlap by ``reach`` bytes."""
+        slots = self.slots(numbers)
+        at = np.flatnonzero(self.known[slots])
+        first = self.first[slots[at]].astype(np.int64)
+        counts = self.first[slots[at] + 1] - first
+        total = np.concatenate([[0], np.cumsum(counts)])
+        start = 0
+        while start < len(at):
+            end = min(len(at), max(np.searchsorted(total, total[start] + MOST_HITS), np.searchsorted(at, at[start] + 2 * reach)))
+            n = counts[start:end]
+            row = np.repeat(first[start:end] - total[start:end] + total[start], n) + np.arange(n.sum())
+            yield self.item[row], np.repeat(at[start:end], n) - self.offset[row]
+            start = np.searchsorted(at, at[end] - reach) if end < len(at) else end
+
+
 class ItemIndex:
-    """Hash tables over the windows of a block of benchmark items."""
+    """Tables over the runs of a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float, seed: int = 11):
-        rng = np.random.default_rng(seed)
-        self.max_edits = max_edits
-        self.walk = rng.integers(0, 2, (TABLES, STEPS, 256)).astype(np.int64)
-        self.sampled = np.sort(np.array([SKIPPED + rng.permutation(STEPS - SKIPPED)[:BITS] for _ in range(TABLES)]), axis=1)
+    def __init__(self, items: list[tuple[int, str]], max_edits: float):
         self.items = [(i, n) for i, t in items if (n := normalized(t))]
-        buffer, starts, owners = bytearray(), [], []
+        by_size = defaultdict(list)
+        needed = []
         for k, (_, text) in enumerate(self.items):
-            words = [0, *(i + 1 for i, c in enumerate(text) if c == 32)]
-            # long words first: few other texts have them
-            ends = [*(w - 1 for w in words[1:]), len(text)]
-            chosen = sorted(range(len(words)), key=lambda j: (words[j] - ends[j], words[j]))[:WINDOWS]
-            starts += [len(buffer) + words[j] for j in chosen]
-            owners += [(k, words[j]) for j in chosen]
-            buffer += text + b" " + bytes(STEPS + ANCHOR)
-        codes, at = np.frombuffer(bytes(buffer), np.uint8), np.array(starts, np.int64)
-        self.known = np.zeros(1 << LOOKUP_BITS, bool)
-        self.tables: list[dict[int, list[tuple[int, int]]]] = []
-        if len(at):
-            self.known[anchors(codes, at)] = True
-            for t in range(TABLES):
-                table = defaultdict(list)
-                for key, owner in zip(self.keys(codes, at, t).tolist(), owners):
-                    table[key].append(owner)
-                self.tables.append(dict(table))
-            self.sorted_keys = [np.array(sorted(t), np.uint64) for t in self.tables]
-
-    def keys(self, codes: np.ndarray, at: np.ndarray, table: int) -> np.ndarray:
-        """A key for each start ``at``: the characters at the sampled steps of the random walk from there."""
-        at, key = at.copy(), np.zeros(len(at), np.uint64)
-        sampled = set(self.sampled[table].tolist())
-        for step in range(max(sampled) + 1):
-            char = codes[np.minimum(at, len(codes) - 1)]
-            if step in sampled:
-                key = (key + char + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-            at += self.walk[table, step][char]
-        return key
-
-    def search(self, text: bytes, starts_of: np.ndarray) -> set[tuple[int, int, int]]:
-        """Candidates ``(position of the item's start, item, document)`` in documents that begin at ``starts_of``."""
-        codes = np.frombuffer(text, np.uint8)
-        at = np.flatnonzero(codes[:-1] <= 32) + 1
-        at = at[codes[at] > 32]
-        at = at[at < len(codes) - ANCHOR]
-        at = at[self.known[anchors(codes, at)]]
-        found = set()
-        for t, table in enumerate(self.tables):
-            keys = self.keys(codes, at, t)
-            place = np.searchsorted(self.sorted_keys[t], keys)
-            hit = self.sorted_keys[t][np.minimum(place, len(self.sorted_keys[t]) - 1)] == keys
-            for start, key in zip(at[hit].tolist(), keys[hit].tolist()):
-                doc = int(np.searchsorted(starts_of, start, side="right")) - 1
-                found.update((start - offset, item, doc) for item, offset in table[key])
-        return found
+            size, runs = surviving_runs(len(text), max_edits)
+            by_size[size].append((k, text))
+            needed.append(runs)
+        self.needed = np.array(needed, np.int64)
+        self.lengths = np.array([len(t) for _, t in self.items], np.int64)
+        self.slack = np.array([int(max_edits * len(t)) for _, t in self.items], np.int64)
+        self.tables = [RunTable(size, own) for size, own in sorted(by_size.items())]
+
+    def search(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """Stretches of ``text`` that may hold a copy: item, start and end."""
+        numbers = eights(text)
+        reach = int((self.lengths + 2 * self.slack).max())
+        for table in self.tables:
+            for item, diagonal in table.hits(numbers, reach):
+                # a diagonal may start before the text
+                keys = np.sort((item << 40) + diagonal + reach)
+                item = keys >> 40
+                last = np.arange(len(keys)) + self.needed[item] - 1
+                enough = last < len(keys)
+                enough[enough] = keys[last[enough]] - keys[enough] <= self.slack[item[enough]]
+                keys, item = keys[enough], item[enough]
+                if not len(keys):
+                    continue
+                length, slack = self.lengths[item], self.slack[item]
+                # stretches that overlap are searched as one
+                new = np.flatnonzero(np.diff(keys, prepend=-(1 << 40)) > length + 3 * slack)
+                ends = np.append(new[1:], len(keys)) - 1
+                place = (keys & ((1 << 40) - 1)) - reach
+                yield from zip(item[new].tolist(), (place[new] - slack[new]).tolist(), (place[ends] + length[ends] + 2 * slack[ends]).tolist())
 
     def passages(self, ids: list[int], texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """Verified passages: document, item, where the passage ends in the normalised text, edits and item length."""
         if not self.tables:
             return
-        parts, starts, at = [b" "], [], 1
-        for text in map(normalized, texts):
-            starts.append(at)
-            parts.append(text + b"\0")
-            at += len(text) + 1
-        whole = b"".join([*parts, bytes(STEPS + ANCHOR)])
-        bounds = [*starts, at]
+        parts = [normalized(text) for text in texts]
+        starts = np.cumsum([0, *(len(p) + 1 for p in parts)])
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        checked = set()
-        for start, item, doc in sorted(self.search(whole, np.array(starts))):
-            pattern = self.items[item][1]
-            slack = int(self.max_edits * len(pattern))
-            near = (doc, item, start // (slack + 1))
-            if near in checked or best.get((doc, item), (1, 0))[0] == 0:
-                continue
-            checked.add(near)
-            low = max(bounds[doc], start - 2 * slack - 1)
-            window = whole[low : min(bounds[doc + 1] - 1, start + len(pattern) + 2 * slack + 1)]
-            exact = window.find(pattern)
-            edits, end = (0, exact + len(pattern)) if exact >= 0 else edit_distance_within(pattern, window)
-            if edits <= slack and edits < best.get((doc, item), (slack + 1, 0))[0]:
-                best[doc, item] = (edits, low - bounds[doc] + end)
+        for item, low, high in self.search(b"\0".join(parts)):
+            pattern, slack = self.items[item][1], int(self.slack[item])
+            for doc in range(max(0, int(np.searchsorted(starts, low, side="right")) - 1), min(len(parts), int(np.searchsorted(starts, high)))):
+                begin = max(0, low - int(starts[doc]))
+                window = parts[doc][begin : high - int(starts[doc])]
+                known = best.get((doc, item), (slack + 1, 0))
+                if len(window) < len(pattern) - slack or not known[0]:
+                    continue
+                exact = window.find(pattern)
+                edits, end = (0, exact + len(pattern)) if exact >= 0 else edit_distance_within(pattern, window)
+                best[doc, item] = min(known, (edits, begin + end))
         for (doc, item), (edits, end) in best.items():
-            yield ids[doc], self.items[item][0], end, edits, len(self.items[item][1])
-
-
-def anchors(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A slot for the ``ANCHOR`` bytes from each start."""
-    gram = np.zeros(len(at), np.uint64)
-    for i in range(ANCHOR):
-        gram = gram * np.uint64(0x100000001B3) + codes[at + i]
-    return ((gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - LOOKUP_BITS)).astype(np.int64)
+            if edits <= self.slack[item]:
+                yield ids[doc], self.items[item][0], end, edits, len(self.items[item][1])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, block_rows: int = 20_000) -> DataFrame:
     """Documents that hold a passage close to a whole benchmark item: ``doc_id, item_id, passage_end, edits, item_chars``.
 
     One row for each document and item with an edit distance of at most
-    ``max_edits`` times the item's length, ignoring case and the amount of white
-    space. ``passage_end`` counts UTF-8 bytes of the text normalised that way. Items
+    ``max_edits`` times the item's length in bytes, ignoring case and the amount of
+    white space. Exact copies are always found, and at least ``RECALL`` of those with
+    edits at random places. ``passage_end`` counts UTF-8 bytes of the text normalised that way. Items
     go to the tasks in blocks of about ``block_rows``, so that a larger benchmark
     takes more passes and not more memory. Rows with a NULL id, and NULL and empty
     texts and items, match nothing.

@@ -184,3 +184,21 @@ def test_benchmark_passages_are_found_and_clean_texts_are_not(spark):
     assert all(d < 80 for d, _ in found) and len(found) == len(rows)
     assert contamination.contaminated(docs.limit(0), bench).count() == 0
     assert contamination.contaminated(docs, bench.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.2])
+def test_copies_edited_throughout_are_found(spark, share):
+    rng = random.Random(12)
+    # invented words, damaged on purpose
+    text = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(n))
+
+    def damaged(item):
+        chars = list(item)
+        for i in rng.sample(range(len(item)), int(share * len(item))):
+            chars[i] = rng.choice(["", "z", chars[i] + "z"])
+        return "".join(chars)
+
+    items = [text(rng.randrange(5, 60)) for _ in range(300)]
+    docs = frame(spark, [f"{text(30)} {damaged(i)} {text(30)}" for i in items])
+    found = {(r.doc_id, r.item_id) for r in contamination.contaminated(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()}
+    assert sum((i, i) in found for i in range(300)) >= 0.98 * 300
