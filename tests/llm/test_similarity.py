@@ -202,3 +202,12 @@ def test_copies_edited_throughout_are_found(spark, share):
     docs = frame(spark, [f"{text(30)} {damaged(i)} {text(30)}" for i in items])
     found = {(r.doc_id, r.item_id) for r in contamination.contaminated(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()}
     assert sum((i, i) in found for i in range(300)) >= 0.98 * 300
+
+
+def test_exact_copies_of_short_items_and_without_spaces_are_found(spark, monkeypatch):
+    items = ["水在什么温度下会沸腾", "どの惑星が太陽に一番近いですか", "น้ำเดือดที่อุณหภูมิเท่าไร", "2 + 2 = 4", "why?", "é", "the capital of peru"]
+    docs = frame(spark, [f"今天老师问大家{i}然后我们回答了" for i in items] + ["今天老师问大家然后我们回答了", "same " * 3000])
+    bench = spark.createDataFrame([*enumerate([*items, "same " * 20])], "item_id long, text string")
+    monkeypatch.setattr(contamination, "MOST_HITS", 100)
+    found = {(r.doc_id, r.item_id) for r in contamination.contaminated(docs, bench).collect() if not r.edits}
+    assert found == {*((i, i) for i in range(len(items))), (len(items) + 1, len(items))}
