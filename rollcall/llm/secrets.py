@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -18,8 +20,17 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "novel")
 
 #: Words near which an incompressible string is likely a credential.
-CONTEXT = ("auth", "bearer", "cert", "credential", "private", "signature", "session", "passphrase", "access_key", "client_id", "webhook")
-CONTEXT_NEAR = re.compile("(?:" + "|".join(CONTEXT) + r")[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,})", re.IGNORECASE | re.ASCII)
+CONTEXT = ("auth", "bearer", "cert", "credential", "private", "signature", "session", "passphrase", "access_key", "client_id", "webhook", "password", "passwd", "secret", "token", "api_key", "api-key", "apikey")
+#: A context word up to 40 characters before the end, on the same line.
+NAMED = re.compile("(?:" + "|".join(CONTEXT) + r")[^\n]{0,40}\Z", re.IGNORECASE | re.ASCII)
+#: A long run of the characters that credentials have. Lines of 40 and more go on in the next ones, as key files do, also where line breaks are written as \\n.
+RUN = re.compile(r"""(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{20,}(?:(?<=[A-Za-z0-9+/]{40})(?:(?:\r?\n[\x20\t]*|(?:\\r)?\\n)[A-Za-z0-9+/=]++(?=[\r\n\\"']|\Z))+)?""", re.ASCII)
+#: Names that a run starts with, as in ``key=value``.
+NAMES = re.compile(r"(?:[A-Za-z_][A-Za-z0-9_.-]*=)+(?=[^=])")
+#: Words joined to a name, as in ``CONNECTION_KEY``.
+JOINED = re.compile(r"[A-Za-z]+(?:[_.-]+[A-Za-z]+)+")
+#: Places where letters meet digits or a capital follows a small letter: words, names and paths have few.
+SWITCH = re.compile("(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]")
 
 #: Primes the compressor with what code and configuration files usually hold.
 IDENTIFIERS = """
@@ -49,7 +60,11 @@ class NoveltyMeter:
 
 
 def find_secrets(text: str, meter: NoveltyMeter, novelty: float = 0.6, window: int = 200) -> list[Span]:
-    """Spans ``(start, end, kind)`` in order. Novel strings that touch another span are left out."""
+    """Spans ``(start, end, kind)`` in order. Novel strings whose end lies in another span are left out.
+
+    A novel string has a context word shortly before it on its line, or looks random and
+    has one within ``window`` characters on either side, or follows another novel string.
+    """
     spans: list[Span] = []
     folded = text.lower()
     if any(word in folded for word in ASSIGN_WORDS):
@@ -58,14 +73,30 @@ def find_secrets(text: str, meter: NoveltyMeter, novelty: float = 0.6, window: i
         spans += [(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     if any(word in folded for word in CONTEXT):
-        for m in CONTEXT_NEAR.finditer(text):
-            start, end = m.span(1)
-            around = text[max(0, start - window) : start] + text[end : end + window]
-            if all(end <= a or b <= start for a, b, _ in spans) and meter.rate(m[1], around) >= novelty:
-                spans.append((start, end, "novel"))
+        spans += _novel(text, sorted(spans), meter, novelty, window)
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
+def _novel(text: str, others: list[Span], meter: NoveltyMeter, novelty: float, window: int) -> list[Span]:
+    found: list[Span] = []
+    starts, reached = [s[0] for s in others], list(accumulate((s[1] for s in others), max))
+    for m in RUN.finditer(text):
+        names = NAMES.match(text, *m.span())
+        start, end = names.end() if names else m.start(), m.start() + len(m[0].rstrip("."))
+        earlier = bisect_left(starts, end)
+        if end - start < 20 or earlier and reached[earlier - 1] >= end:
+            continue
+        before, after, head = text[max(0, start - window) : start], text[end : end + window], text[start : min(end, start + window)]
+        if JOINED.fullmatch(head) or not NAMED.search(before[-60:]):
+            near = (before + "\n" + after).lower()
+            follows = found and start - found[-1][1] <= 8
+            if len(SWITCH.findall(head)) < min(8, len(head) / 6) or not (follows or any(word in near for word in CONTEXT)):
+                continue
+        if meter.rate(head, before + after) >= novelty:
+            found.append((start, end, "novel"))
+    return found
+
+
 def written_out(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
