@@ -18,6 +18,8 @@ from pyspark.sql.window import Window
 from rollcall.llm.common import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the white space after it, and before it at the start of a text.
+SPACED_WORD = r"(?:\A[\x20\x09-\x0D]+)?" + WORD + r"[\x20\x09-\x0D]*"
 #: Documents of a source that one task numbers through.
 STREAM_ROWS = 5_000
 #: Stands for a NULL id in joins.
@@ -148,15 +150,15 @@ def taken_words(mix: Mix) -> DataFrame:
 def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself, a row for each slot: ``shard, slot, source, n_words, doc_ids, text``.
 
-    ``docs`` are the rows that the mix was planned for. Words are joined by single
-    spaces. Rows that repeat an id, or have none, are told apart by their texts.
+    ``docs`` are the rows that the mix was planned for. Texts keep their white
+    space; a line break parts documents that don't end in any. Rows that repeat an id, or have none, are told apart by their texts.
     """
     key = [F.coalesce(F.col("doc_id"), F.lit(NO_ID)).alias("key"), "digest"]
     pieces = _pieces(mix).groupBy(*key).agg(F.collect_list(F.struct("doc_id", "s", "block", "first", "words")).alias("pieces"))
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    words = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
 
     def cut(all_words: Column) -> Column:
-        part = lambda p: F.struct(p["doc_id"].alias("doc_id"), p["s"].alias("s"), p["block"].alias("block"), p["first"].alias("first"), p["words"].alias("words"), F.array_join(F.slice(all_words, (p["first"] + 1).cast("int"), p["words"].cast("int")), " ").alias("text"))
+        part = lambda p: F.struct(p["doc_id"].alias("doc_id"), p["s"].alias("s"), p["block"].alias("block"), p["first"].alias("first"), p["words"].alias("words"), F.array_join(F.slice(all_words, (p["first"] + 1).cast("int"), p["words"].cast("int")), "").alias("text"))
         return F.transform("pieces", part)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("digest")).filter("text is not null")
@@ -166,10 +168,12 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     # the outer transform binds the words once for all pieces of a document
     parts = texts.select(F.explode(F.flatten(F.transform(F.array(words), cut))).alias("p")).select("p.*")
     blocks = parts.groupBy("s", "block").agg(F.sort_array(F.collect_list(F.struct(F.col("first") == 0, "doc_id", "first", "text", "words"))).alias("parts"))
+    open_end = lambda p, i: (i < F.size("parts") - 1) & ~p["text"].rlike(r"[\x20\x09-\x0D]\z")
+    joined = F.array_join(F.transform("parts", lambda p, i: F.concat(p["text"], F.when(open_end(p, i), "\n").otherwise(""))), "")
     slots = mix.slots.join(blocks, ["s", "block"]).join(F.broadcast(mix.sources), "s")
     return slots.select(
         "shard", "slot", "source",
         F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["words"]).alias("n_words"),
         F.col("parts.doc_id").alias("doc_ids"),
-        F.array_join(F.col("parts.text"), " ").alias("text"),
+        joined.alias("text"),
     )

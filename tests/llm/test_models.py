@@ -116,6 +116,16 @@ def test_mixed_texts_hold_the_words_of_the_plan(spark):
             assert r.text in whole[r.doc_ids[0]]
 
 
+def test_mixed_texts_keep_their_white_space(spark):
+    texts = ["  def f(x):\n\tif x:\n\t\treturn 1\n\n    return  2", "- one\n- two\n\n| a | b |\r\n", "last words"]
+    docs = frame(spark, texts, source=["s"] * 3)
+    whole = mixing.mixed_texts(docs, mixing.plan_mix(docs)).first()
+    assert whole.text == "".join(texts[i] + "\n" * (k < 2 and i != 1) for k, i in enumerate(whole.doc_ids))
+    blocks = mixing.mixed_texts(docs, mixing.plan_mix(docs, block_words=3)).collect()
+    assert all(r.text in texts[r.doc_ids[0]] for r in blocks if len(r.doc_ids) == 1)
+    assert all(len(r.text.split()) == r.n_words for r in blocks)
+
+
 def test_a_source_of_few_words_comes_near_its_target(spark):
     docs = frame(spark, ["x1 x2 x3 x4 x5", *("y z " * 50 for _ in range(100))], source=["a"] + ["b"] * 100)
     row = next(r for r in mixing.taken_words(mixing.plan_mix(docs)).collect() if r.doc_id == 0)
