@@ -7,7 +7,7 @@ last return the columns of the documents.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rollcall
@@ -23,22 +23,26 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return language.accepted(docs, language.fit(docs))
 
 
-def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``, written so that it stays the same: ids may repeat or be missing."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()))
+
 
-    Of rows that repeat an id one stays. Rows without an id belong to no group and stay.
-    """
-    groups = shingles.near_duplicates(docs)
-    least = docs.filter("doc_id is not null").join(groups.filter("component_id < doc_id").select("doc_id"), "doc_id", "left_anti")
-    repeats = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    once = least.select(*docs.columns, F.lag("doc_id").over(repeats).alias("_earlier")).filter("_earlier is null")
-    return once.select(docs.columns).union(docs.filter("doc_id is null"))
+def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keeps one document of each group of near duplicates: that with the smallest id, or any if none has one."""
+    rows = _numbered(docs)
+    groups = shingles.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("least")
+    kept = members.groupBy("component_id").agg(least).select("least._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    found = contamination.contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    found = contamination.contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

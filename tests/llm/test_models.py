@@ -156,7 +156,18 @@ def test_one_document_of_each_group_stays(spark):
     no_id = docs.filter("doc_id < 2").selectExpr("cast(null as long)", *docs.columns[1:])
     kept = corpus_pipeline.one_of_each_group(spark, docs.union(docs.filter("doc_id in (2, 4, 6)")).union(no_id), "")
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [*((False, i) for i in (0, 1, 2, 3, 6, 7)), (True, 0), (True, 0)]
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, i) for i in (0, 1, 2, 3, 6, 6, 7)]
+
+
+def test_rows_with_missing_or_repeated_ids_are_judged_by_their_texts(spark, tmp_path):
+    rng = random.Random(10)
+    a, b, c, item = (prose(rng, 40) for _ in range(4))
+    docs = spark.createDataFrame([(None, a), (None, a), (None, f"{b} {item}"), (7, b), (7, c), (7, f"{c} {a} {item}")], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted([a, b, c, f"{b} {item}", f"{c} {a} {item}"])
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == sorted([a, a, b, c])
 
 
 def test_pipeline_stages_keep_clean_documents(spark, data_root):
