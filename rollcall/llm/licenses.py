@@ -69,15 +69,15 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     # the templates are the arguments of this call: a few hundred pairs
     votes = rolled.join(F.broadcast(known.drop("first_word", "second_word")), "pair")
     diagonal = [*place, "template", "label", "exact", "pairs"]
-    lines = staged(votes.groupBy(*diagonal, (F.col("pos") - F.col("at")).alias("diagonal")).agg(F.size(F.collect_set("at")).alias("votes")))
+    lines = staged(votes.groupBy(*diagonal, (F.col("pos") - F.col("at")).alias("diagonal")).agg(F.sort_array(F.collect_set("at")).alias("places")))
 
-    base = lines.filter("exact and votes = pairs").groupBy(*place).agg(
+    base = lines.filter("exact and size(places) = pairs").groupBy(*place).agg(
         F.count("*").alias("n_base"), F.min("diagonal").cast("long").alias("first_word"), F.max("diagonal").cast("long").alias("last_word"), F.collect_set("label").alias("base")
     )
     in_order = Window.partitionBy(*place, "template").orderBy("diagonal")
     new = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(in_order) > drift).cast("int"), F.lit(1))
-    merged = lines.filter("not exact").withColumn("new", new).withColumn("span", F.sum("new").over(in_order)).groupBy(*diagonal, "span").agg(F.sum("votes").alias("votes"))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
+    merged = lines.filter("not exact").withColumn("new", new).withColumn("span", F.sum("new").over(in_order)).groupBy(*diagonal, "span").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("votes"))
+    share = F.col("votes") / F.col("pairs")  # each place of the template counts once
     noticed = merged.withColumn("share", share).filter(F.col("share") >= least).groupBy(*place).agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
 
     none = F.array().cast("array<string>")
