@@ -92,8 +92,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: i
 def _slots(sources: DataFrame, wanted: list[float], repeats: int, shard_slots: int, seed: int) -> DataFrame:
     """Source and block of every slot; ``wanted`` is how many slots each source should get.
 
-    A shard's slots draw their sources from evenly spread random points, which are
-    multinomial counts with the least variance.
+    A shard's slots draw their sources from evenly spread random points (a stratified
+    draw), so that every shard comes near the targets. Independent draws would scatter.
     """
     total = sum(wanted)
     n_slots = round(total)
