@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import small_batches
+from rollcall.llm.common import small_batches, staged
 
 #: Share of copies with the most edits allowed, at random places, that are found; those with fewer edits are found more often.
 RECALL = 0.99
@@ -57,14 +56,8 @@ def edit_distance_within(pattern: bytes, text: bytes) -> tuple[int, int]:
     return best, end
 
 
-@lru_cache(maxsize=None)
 def surviving_runs(length: int, max_edits: float) -> tuple[int, int]:
     """The length of the runs to look for in an item of ``length`` bytes, and how many of them ``RECALL`` of its copies keep."""
-    if length > 1024:
-        size, runs = surviving_runs(1024, max_edits)
-        return size, runs * length // 1024
-    if length > 64 and length % 8:  # few lengths to work out; a longer item's copies keep no fewer runs
-        return surviving_runs(length - length % 8, max_edits)
     edits = int(max_edits * length)
     places = np.sort(np.random.default_rng(length).random((1000, length)).argsort(axis=1)[:, :edits], axis=1)
     between = np.diff(places, axis=1, prepend=-1, append=length) - 1
@@ -127,8 +120,14 @@ class ItemIndex:
         self.items = [(i, n) for i, t in items if (n := normalized(t))]
         by_size = defaultdict(list)
         needed = []
+        known: dict[int, tuple[int, int]] = {}
         for k, (_, text) in enumerate(self.items):
-            size, runs = surviving_runs(len(text), max_edits)
+            # few lengths to work out; a longer item's copies keep no fewer runs
+            length = min(len(text) - len(text) % 8 if len(text) > 64 else len(text), 1024)
+            if length not in known:
+                known[length] = surviving_runs(length, max_edits)
+            size, runs = known[length]
+            runs = runs * max(len(text), 1024) // 1024
             by_size[size].append((k, text))
             needed.append(runs)
         self.needed = np.array(needed, np.int64)
@@ -189,7 +188,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2,
     white space. Exact copies are always found, and at least ``RECALL`` of those with
     edits at random places. ``passage_end`` counts UTF-8 bytes of the text normalised that way. Items
     go to the tasks in blocks of about ``block_rows``, so that a larger benchmark
-    takes more passes and not more memory. Rows with a NULL id, and NULL and empty
+    takes more passes and not more memory: with more than one block, each pass is
+    written before the next block is read. Rows with a NULL id, and NULL and empty
     texts and items, match nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).filter("item_id is not null and text is not null")
@@ -200,6 +200,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2,
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = ItemIndex(sorted((r["item_id"], r["text"]) for r in rows), max_edits)
         part = texts.mapInArrow(_searcher(index), "doc_id long, item_id long, passage_end long, edits long, item_chars long")
+        part = part if blocks == 1 else staged(part)
         found = part if found is None else found.union(part)
     return found
 
