@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from itertools import accumulate
 
 import zstandard
@@ -44,6 +45,9 @@ connection_string database_url aws_access_key_id aws_secret_access_key private_k
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 AAAAAAAAAAAAAAAAAAAAAAAA xxxxxxxxxxxxxxxxxxxxxxxx
 """
 
+#: A longer string is also judged by overlapping parts of this many characters, so that padding can't hide a secret.
+PART = 48
+
 Span = tuple[int, int, str]
 
 
@@ -86,17 +90,27 @@ def _novel(text: str, others: list[Span], meter: NoveltyMeter, novelty: float, w
         earlier = bisect_left(starts, end)
         if end - start < 20 or earlier and reached[earlier - 1] >= end:
             continue
-        before, after, head = text[max(0, start - window) : start], text[end : end + window], text[start : min(end, start + window)]
-        if JOINED.fullmatch(head) or not NAMED.search(before[-60:]):
+        before, after = text[max(0, start - window) : start], text[end : end + window]
+        named = NAMED.search(before[-60:]) and not JOINED.fullmatch(text, start, end)
+        if not named:
             near = (before + "\n" + after).lower()
-            follows = found and start - found[-1][1] <= 8
-            if len(SWITCH.findall(head)) < min(8, len(head) / 6) or not (follows or any(word in near for word in CONTEXT)):
+            if not (found and start - found[-1][1] <= 8 or any(word in near for word in CONTEXT)):
                 continue
-        if meter.rate(head, before + after) >= novelty:
-            found.append((start, end, "novel"))
+        for part in _parts(text, start, end, window):
+            if (named or len(SWITCH.findall(part)) >= min(8, len(part) / 6)) and meter.rate(part, before + after) >= novelty:
+                found.append((start, end, "novel"))
+                break
     return found
 
 
+def _parts(text: str, start: int, end: int, window: int) -> Iterator[str]:
+    """The beginning of a string, and then overlapping parts of all of it if it is long."""
+    yield text[start : min(end, start + window)]
+    if end - start > PART:
+        yield from (text[at : at + PART] for at in range(start, end - PART, PART // 3))
+        yield text[end - PART : end]
+
+
 def written_out(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
