@@ -23,13 +23,41 @@ ARROW_TYPES = {
 }
 
 
+class Scratch:
+    """Remembers the tables that ``staged`` writes inside its ``with`` block, to delete them when nothing needs them."""
+
+    #: The blocks that are open now, the innermost last.
+    entered: list[Scratch] = []
+
+    def __init__(self):
+        self.paths: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        Scratch.entered.append(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        Scratch.entered.remove(self)
+
+    def clear(self, needed: DataFrame) -> None:
+        """Deletes its tables, but for those that ``needed`` reads."""
+        spark = needed.sparkSession
+        read = {file.rsplit("/", 2)[-2] for file in needed.inputFiles()} if self.paths else set()
+        for path in [p for p in self.paths if p.rsplit("/", 1)[-1] not in read]:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self.paths.remove(path)
+
+
 def staged(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet under the cluster's shared folder, and read back.
 
     Several readers then scan the files instead of repeating the work, and a lost
-    executor's share is redone from them.
+    executor's share is redone from them. The table stays unless a ``Scratch`` clears it.
     """
     path = f"{shared_dir(df.sparkSession).rstrip('/')}/staged-{uuid.uuid4().hex}"
+    if Scratch.entered:
+        Scratch.entered[-1].paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

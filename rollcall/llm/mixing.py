@@ -154,7 +154,8 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     space; a line break parts documents that don't end in any. Rows that repeat an id, or have none, are told apart by their texts.
     """
     key = [F.coalesce(F.col("doc_id"), F.lit(NO_ID)).alias("key"), "digest"]
-    pieces = _pieces(mix).groupBy(*key).agg(F.collect_list(F.struct("doc_id", "s", "block", "first", "words")).alias("pieces"))
+    used = mix.slots.select("s", "block").distinct()
+    pieces = _pieces(mix).join(used, ["s", "block"], "left_semi").groupBy(*key).agg(F.collect_list(F.struct("doc_id", "s", "block", "first", "words")).alias("pieces"))
     words = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
 
     def cut(all_words: Column) -> Column:

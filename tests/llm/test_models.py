@@ -179,4 +179,9 @@ def test_pipeline_stages_keep_clean_documents(spark, data_root):
         assert after.columns == docs.columns
         assert 0.6 * before < after.count() <= before
         docs, before = after, after.count()
-    assert corpus_pipeline.run(spark, root).columns == ["shard", "slot", "source", "n_words", "doc_ids", "text"]
+    before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    mix = corpus_pipeline.run(spark, root)
+    assert mix.columns == ["shard", "slot", "source", "n_words", "doc_ids", "text"]
+    assert mix.count()
+    left = {name for name in os.listdir(spark.conf.get("spark.checkpoint.dir")) if name.startswith("staged-")} - before
+    assert left == {mix.inputFiles()[0].rsplit("/", 2)[-2]}
