@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.llm import contamination, embeddings, language, licenses, mixing, personal_data, secrets, shingles, tokens, toxicity
+from rollcall.llm import contamination, embeddings, extraction, language, licenses, mixing, personal_data, ranking, secrets, shingles, tokens, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +66,13 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors with equal labels and a cosine of at least 0.93."""
     return embeddings.near_vectors(_table(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract(_table(spark, root, "pages"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranking.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
