@@ -37,11 +37,12 @@ def terms(text: str) -> list[bytes]:
 
 
 class Items(NamedTuple):
-    """Items as lists of term numbers, with the weight of each term."""
+    """Items as sorted lists of term numbers, with the weight of each term and all terms of the items that have it."""
 
     ids: list[int]
     terms: list[np.ndarray]
     weights: np.ndarray
+    beside: list[np.ndarray]
 
 
 class Best:
@@ -58,6 +59,8 @@ class Best:
 
     def add(self, scores: np.ndarray, docs: np.ndarray) -> None:
         good = scores >= self.least
+        if not good.any():
+            return
         scores, docs = np.concatenate([self.scores, scores[good]]), np.concatenate([self.docs, docs[good]])
         order = np.lexsort((docs, -scores))[: self.most]
         self.scores, self.docs = scores[order], docs[order]
@@ -66,39 +69,45 @@ class Best:
 class Part:
     """Posting lists over some documents, from what each term adds to each document's score."""
 
-    def __init__(self, docs: np.ndarray, gains: np.ndarray):
-        self.docs, self.gains = docs, gains
+    def __init__(self, docs: np.ndarray, gains: np.ndarray, rows: np.ndarray, found: np.ndarray, beside: list[np.ndarray]):
+        self.docs, self.gains, self.beside = docs, gains, beside
         self.highest = gains.max(axis=0)
         directions = np.random.default_rng(11).standard_normal((gains.shape[1], DIRECTIONS)).astype(np.float32)
         places = np.sqrt(gains.astype(np.float32)) @ directions
         self.places = places / np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
+        order = np.argsort(found, kind="stable")
+        self.postings = np.split(rows[order], np.searchsorted(found[order], np.arange(1, gains.shape[1])))
         self.lists: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
     def blocks(self, term: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A term's documents in blocks around some of them, where each block starts, and the summaries."""
+        """A term's documents in blocks around some of them, the size of each block, and the summaries over the terms beside this one."""
         if term not in self.lists:
-            rows = np.flatnonzero(self.gains[:, term])
-            centres = self.places[rows[:: BLOCK_DOCS]]
-            nearest = (self.places[rows] @ centres.T).argmax(axis=1)
-            order = np.argsort(nearest, kind="stable")
-            rows, starts = rows[order], np.flatnonzero(np.diff(nearest[order], prepend=-1))
-            self.lists[term] = rows, starts, np.maximum.reduceat(self.gains[rows], starts, axis=0)
+            rows = self.postings[term]
+            if len(rows) <= BLOCK_DOCS:
+                starts = np.zeros(min(1, len(rows)), np.int64)
+            else:
+                nearest = (self.places[rows] @ self.places[rows[::BLOCK_DOCS]].T).argmax(axis=1)
+                order = np.argsort(nearest, kind="stable")
+                rows, nearest = rows[order], nearest[order]
+                starts = np.flatnonzero(np.concatenate([[True], nearest[1:] != nearest[:-1]]))
+            sizes = np.append(starts[1:], len(rows)) - starts
+            self.lists[term] = rows, sizes, np.maximum.reduceat(self.gains[np.ix_(rows, self.beside[term])], starts, axis=0)
         return self.lists[term]
 
     def search(self, item: np.ndarray, best: Best) -> None:
         """Adds the item's best documents of this part to ``best``."""
-        item = item[np.argsort(-self.highest[item], kind="stable")]
+        by_gain = item[np.argsort(-self.highest[item], kind="stable")]
         # the most that a document can score with this term and those after it alone
-        rest = np.cumsum(self.highest[item][::-1])[::-1]
+        rest = np.cumsum(self.highest[by_gain][::-1])[::-1]
         seen = np.zeros(len(self.docs), bool)
-        for term, bound in zip(item.tolist(), rest.tolist()):
+        for term, bound in zip(by_gain.tolist(), rest.tolist()):
             if bound < best.least:
                 return
-            rows, starts, summaries = self.blocks(term)
-            open_ = summaries[:, item].sum(axis=1) >= best.least
-            rows = rows[np.repeat(open_, np.diff(starts, append=len(rows)))]
-            rows = rows[~seen[rows]]
-            if len(rows):
+            rows, sizes, summaries = self.blocks(term)
+            open_ = summaries[:, np.searchsorted(self.beside[term], item)].sum(axis=1) >= best.least
+            if open_.any():
+                rows = rows[np.repeat(open_, sizes)]
+                rows = rows[~seen[rows]]
                 seen[rows] = True
                 best.add(self.gains[np.ix_(rows, item)].sum(axis=1), self.docs[rows])
 
@@ -139,7 +148,12 @@ def _search_block(texts: DataFrame, wanted: DataFrame, most: int) -> DataFrame:
     holding = {r["term"]: r["docs"] for r in counted.select("terms").mapInArrow(_holders(len(known)), "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).collect()}
     weights = np.array([math.floor(1000 * math.log((2 * totals["docs"] + 2) / (2 * holding.get(i, 0) + 1))) for i in range(len(known))], np.int64)
     ids = sorted(by_item)
-    index = Items(ids, [np.array(sorted(known[t] for t in by_item[i]), np.int64) for i in ids], weights)
+    numbered = [np.array(sorted(known[t] for t in by_item[i]), np.int64) for i in ids]
+    beside: list[set[int]] = [set() for _ in known]
+    for item in numbered:
+        for term in item:
+            beside[term].update(item.tolist())
+    index = Items(ids, numbered, weights, [np.array(sorted(b), np.int64) for b in beside])
     best = counted.mapInArrow(_searcher(index, totals["docs"], totals["terms"], most), "item_id long, doc_id long, score long")
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     return best.withColumn("rank", rank).filter(F.col("rank") <= most).select("item_id", "rank", "doc_id", "score")
@@ -191,7 +205,7 @@ def _searcher(items: Items, n_docs: int, n_terms: int, most: int):
             damping = 10 + 90 * size * n_docs // n_terms
             gains = np.zeros((batch.num_rows, len(items.weights)), np.int64)
             gains[rows, found] = items.weights[found] * (1_000_000_000 * counts // (1000 * counts + 8 * damping[rows]))
-            part = Part(batch.column(0).to_numpy(), gains)
+            part = Part(batch.column(0).to_numpy(), gains, rows, found, items.beside)
             for item, own in zip(items.terms, best):
                 part.search(item, own)
         columns = [np.repeat(np.array(items.ids, np.int64), [len(b.docs) for b in best]), *(np.concatenate([getattr(b, c) for b in best] or [np.empty(0, np.int64)]) for c in ("docs", "scores"))]
