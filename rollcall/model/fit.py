@@ -15,10 +15,11 @@ prior of sigma.
 Each Newton iteration is one pass over the checkpointed design rows: the Python
 workers compute, for every grid point and group, the partial sums
 ``sum w``, ``sum w x``, ``sum w x x^T``, ``sum (y - p)``, ``sum (y - p) x`` and
-the log-likelihood (``w = p (1 - p)``), and Spark adds them up with ordinary
-partial aggregation. Only those sums, ``grid points x groups x 78`` numbers,
-reach the driver, which solves the small ``(terms + groups)`` Newton systems.
-The number of groups is bounded by the site list and checked.
+the log-likelihood (``w = p (1 - p)``), and add them up by grid point and group
+after a shuffle. Only those sums, ``grid points x groups x 78`` numbers, reach the
+driver. Group effects depend on each other through the coefficients alone, so the
+driver eliminates them and solves systems of the size of the terms; it never holds
+a matrix over all groups.
 """
 
 from __future__ import annotations
@@ -42,14 +43,21 @@ DEFAULT_SLOPE_SCALE = 2.5
 
 @dataclass
 class Posterior:
-    """Gaussian mixture over a grid of log sigma: everything needed to summarise, draw and score."""
+    """Gaussian mixture over a grid of log sigma: everything needed to summarise, draw and score.
+
+    At each grid point the coefficients have covariance ``roots @ roots.T``. Given them,
+    the group effects are independent: their means fall by ``slopes`` for each
+    coefficient's distance from its mode, and their SDs are ``spreads``.
+    """
 
     terms: list[str]
     groups: list
     log_sigma: np.ndarray
     weights: np.ndarray
     modes: np.ndarray
-    chols: np.ndarray
+    roots: np.ndarray
+    slopes: np.ndarray
+    spreads: np.ndarray
     spacing: float
     prior_scales: dict = field(default_factory=dict)
     sample: np.ndarray | None = None
@@ -79,7 +87,8 @@ class Posterior:
             sd = np.sqrt(np.maximum(w @ self.sample**2 - mean**2, 0.0))
             return mean, sd
         w = self.weights
-        cov_diag = np.einsum("kij,kij->ki", self.chols, self.chols)
+        through = self.slopes @ self.roots
+        cov_diag = np.concatenate([(self.roots**2).sum(axis=2), self.spreads**2 + (through**2).sum(axis=2)], axis=1)
         mean = w @ self.modes
         second = w @ (cov_diag + self.modes**2)
         sd = np.sqrt(np.maximum(second - mean**2, 0.0))
@@ -121,19 +130,21 @@ def _stat_size(p: int) -> int:
 
 def _partial_sums(theta: np.ndarray, groups: list, p: int):
     """Executor function: per partition, partial sums for every (grid point, group)."""
-    n_groups = len(groups)
     iu = np.triu_indices(p)
     size = _stat_size(p)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = np.zeros((theta.shape[0], n_groups, size))
+        acc = np.zeros((theta.shape[0], len(groups), size))
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.vstack(pdf["x"].to_numpy()).astype(float)
-            y = pdf["y"].to_numpy().astype(float)
             g = group_codes(pdf["model_site"], groups)
-            xx = (x[:, iu[0]] * x[:, iu[1]])
+            order = np.argsort(g, kind="stable")
+            g = g[order]
+            starts = np.flatnonzero(np.diff(g, prepend=-1))
+            x = np.vstack(pdf["x"].to_numpy()).astype(float)[order]
+            y = pdf["y"].to_numpy().astype(float)[order]
+            xx = x[:, iu[0]] * x[:, iu[1]]
             for k in range(theta.shape[0]):
                 eta = x @ theta[k, :p] + theta[k, p:][g]
                 prob = 1.0 / (1.0 + np.exp(-eta))
@@ -141,92 +152,114 @@ def _partial_sums(theta: np.ndarray, groups: list, p: int):
                 r = y - prob
                 ll = y * eta - np.logaddexp(0.0, eta)
                 cols = np.column_stack([w, w[:, None] * x, w[:, None] * xx, r, r[:, None] * x, ll])
-                for j in range(size):
-                    acc[k, :, j] += np.bincount(g, weights=cols[:, j], minlength=n_groups)
-        ks, gs = np.nonzero(np.abs(acc).sum(axis=2) > 0)
-        if len(ks):
-            yield pd.DataFrame({"k": ks.astype("int32"), "g": gs.astype("int32"),
-                                "s": [row.tolist() for row in acc[ks, gs]]})
+                acc[k, g[starts]] += np.add.reduceat(cols, starts, axis=0)
+        yield from _packed(acc)
 
     return run
 
 
+def _packed(acc: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Sums by grid point and group as rows, each with its numbers in one value."""
+    ks, gs = np.nonzero(np.abs(acc).sum(axis=2) > 0)
+    if len(ks):
+        yield pd.DataFrame({"k": ks.astype("int32"), "g": gs.astype("int32"), "s": [row.tobytes() for row in acc[ks, gs]]})
+
+
 def _pass(design: DataFrame, theta: np.ndarray, groups: list, p: int) -> np.ndarray:
     """One distributed pass: summed statistics, shape (grid points, groups, stat size)."""
-    size = _stat_size(p)
-    part = design.mapInPandas(_partial_sums(theta, groups, p), "k int, g int, s array<double>")
-    summed = part.groupBy("k", "g").agg(*[F.sum(F.col("s")[j]).alias(f"s{j}") for j in range(size)])
-    out = np.zeros((theta.shape[0], len(groups), size))
-    for row in summed.collect():
-        out[row["k"], row["g"]] = [row[f"s{j}"] for j in range(size)]
+    shape = (theta.shape[0], len(groups), _stat_size(p))
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = np.zeros(shape)
+        for pdf in batches:
+            if len(pdf):
+                np.add.at(acc, (pdf["k"].to_numpy(), pdf["g"].to_numpy()), np.frombuffer(b"".join(pdf["s"])).reshape(-1, shape[2]))
+        yield from _packed(acc)
+
+    schema = "k int, g int, s binary"
+    part = design.mapInPandas(_partial_sums(theta, groups, p), schema)
+    out = np.zeros(shape)
+    for row in part.repartition("k", "g").mapInPandas(add, schema).collect():
+        out[row["k"], row["g"]] = np.frombuffer(row["s"])
     return out
 
 
-def _system(stats: np.ndarray, theta: np.ndarray, tau: np.ndarray, sigma: float, p: int):
-    """Log joint, gradient and negative Hessian at ``theta`` for one grid point."""
-    n_groups = stats.shape[0]
-    d = p + n_groups
+@dataclass
+class _System:
+    """The Newton system of one grid point, with the group effects eliminated from it."""
+
+    log_joint: float
+    step: np.ndarray
+    schur: np.ndarray
+    slopes: np.ndarray
+    weights: np.ndarray
+
+
+def _system(stats: np.ndarray, theta: np.ndarray, tau: np.ndarray, sigma: float, p: int) -> _System:
     iu = np.triu_indices(p)
-    o_w, o_wx, o_wxx = 0, 1, 1 + p
+    o_wxx = 1 + p
     o_r = o_wxx + p * (p + 1) // 2
-    o_rx, o_ll = o_r + 1, o_r + 1 + p
     beta, u = theta[:p], theta[p:]
-    h = np.zeros((d, d))
     wxx = np.zeros((p, p))
     wxx[iu] = stats[:, o_wxx:o_r].sum(axis=0)
-    wxx = wxx + np.triu(wxx, 1).T
-    h[:p, :p] = wxx + np.diag(1.0 / tau**2)
-    h[:p, p:] = stats[:, o_wx:o_wxx].T
-    h[p:, :p] = stats[:, o_wx:o_wxx]
-    h[p:, p:] = np.diag(stats[:, o_w] + 1.0 / sigma**2)
-    grad = np.concatenate([stats[:, o_rx:o_ll].sum(axis=0) - beta / tau**2, stats[:, o_r] - u / sigma**2])
-    f = (
-        stats[:, o_ll].sum()
+    wxx = wxx + np.triu(wxx, 1).T + np.diag(1.0 / tau**2)
+    weights, wx = stats[:, 0] + 1.0 / sigma**2, stats[:, 1:o_wxx]
+    slopes = wx / weights[:, None]
+    schur = wxx - slopes.T @ wx
+    of_beta = stats[:, o_r + 1 : -1].sum(axis=0) - beta / tau**2
+    of_u = stats[:, o_r] - u / sigma**2
+    step = np.linalg.solve(schur, of_beta - slopes.T @ of_u)
+    log_joint = (
+        stats[:, -1].sum()
         - 0.5 * np.sum(np.log(2 * np.pi * tau**2)) - 0.5 * np.sum(beta**2 / tau**2)
-        - 0.5 * n_groups * np.log(2 * np.pi * sigma**2) - 0.5 * np.sum(u**2) / sigma**2
+        - 0.5 * len(u) * np.log(2 * np.pi * sigma**2) - 0.5 * np.sum(u**2) / sigma**2
     )
-    return f, grad, h
+    return _System(log_joint, np.concatenate([step, of_u / weights - slopes @ step]), schur, slopes, weights)
 
 
 def _newton(design, groups, p, tau, log_sigma, theta0, max_iter=30, tol=1e-7):
-    """Joint modes for all grid points at once; returns modes, log marginal (Laplace) and Cholesky factors."""
+    """Joint modes for all grid points at once; returns modes, log marginal (Laplace) and the systems at the modes."""
     K = len(log_sigma)
     sigma = np.exp(log_sigma)
     theta = theta0.copy()
     prev_theta = theta.copy()
     prev_f = np.full(K, -np.inf)
     done = np.zeros(K, bool)
-    result_f = np.zeros(K)
-    result_h = [None] * K
+    systems: list[_System | None] = [None] * K
     for it in range(max_iter):
         active = np.flatnonzero(~done)
         for k, stats in zip(active, _pass(design, theta[active], groups, p)):
-            f, grad, h = _system(stats, theta[k], tau, sigma[k], p)
-            if f < prev_f[k] - 1e-9 * max(1.0, abs(prev_f[k])):
+            found = _system(stats, theta[k], tau, sigma[k], p)
+            if found.log_joint < prev_f[k] - 1e-9 * max(1.0, abs(prev_f[k])):
                 theta[k] = 0.5 * (theta[k] + prev_theta[k])
                 continue
-            step = np.linalg.solve(h, grad)
-            result_f[k], result_h[k] = f, h
-            if np.max(np.abs(step)) < tol:
+            systems[k] = found
+            if np.max(np.abs(found.step)) < tol:
                 done[k] = True
                 continue
-            prev_theta[k], prev_f[k] = theta[k].copy(), f
-            theta[k] = theta[k] + step
+            prev_theta[k], prev_f[k] = theta[k].copy(), found.log_joint
+            theta[k] = theta[k] + found.step
         log.info("newton iteration %d: %d of %d grid points converged", it + 1, int(done.sum()), K)
         if done.all():
             break
     else:
         raise RuntimeError(f"{int((~done).sum())} of {K} grid points did not converge in {max_iter} iterations")
-    d = theta.shape[1]
-    log_marg = np.zeros(K)
-    chols = np.zeros((K, d, d))
-    for k in range(K):
-        h = result_h[k]
-        lh = np.linalg.cholesky(h)
-        logdet = 2.0 * np.sum(np.log(np.diag(lh)))
-        log_marg[k] = result_f[k] + 0.5 * d * np.log(2 * np.pi) - 0.5 * logdet
-        chols[k] = np.linalg.cholesky(np.linalg.inv(h))
-    return theta, log_marg, chols
+    logdet = np.array([np.linalg.slogdet(f.schur)[1] + np.log(f.weights).sum() for f in systems])
+    log_marg = np.array([f.log_joint for f in systems]) + 0.5 * theta.shape[1] * np.log(2 * np.pi) - 0.5 * logdet
+    return theta, log_marg, systems
+
+
+def _likely_range(grid: np.ndarray, lp: np.ndarray) -> tuple[float, float]:
+    """Where the log density ``lp`` is within 10 of its peak, judged from a coarse grid."""
+    spacing, top = grid[1] - grid[0], int(lp.argmax())
+    near = np.flatnonzero(lp > lp[top] - 10)
+    if len(near) <= 3 and 0 < top < len(grid) - 1:
+        # a narrow peak: a parabola through the highest point and its neighbours
+        left, middle, right = lp[top - 1 : top + 2]
+        bend = left - 2 * middle + right
+        centre, sd = grid[top] + 0.5 * spacing * (left - right) / bend, spacing / math.sqrt(-bend)
+        return centre - 5 * sd, centre + 5 * sd
+    return max(grid[0], grid[near[0]] - spacing), min(grid[-1], grid[near[-1]] + spacing)
 
 
 def _log_halfnormal(sigma: np.ndarray, scale: float) -> np.ndarray:
@@ -238,6 +271,7 @@ def fit_random_intercept_logit(
     terms: list[str],
     prior_scales: dict,
     grid_points: int = 21,
+    coarse_points: int = 9,
     tol: float = 1e-4,
     least_sigma: float = 0.01,
     chains: int = 4,
@@ -247,7 +281,7 @@ def fit_random_intercept_logit(
 ) -> Posterior:
     """Fit the model on design rows ``(y, model_site, x)``; ``x[0]`` is the intercept.
 
-    After the Laplace mixture is found, ``candidates_per_draw x chains x draws``
+    A coarse grid finds where sigma is likely, and ``grid_points`` are laid over that range. After the Laplace mixture is found, ``candidates_per_draw x chains x draws``
     candidates are drawn from it and weighted by the exact posterior density
     (importance sampling: one more pass computes each candidate's
     log-likelihood). Moments use the weights; the kept ``chains x draws``
@@ -262,30 +296,32 @@ def fit_random_intercept_logit(
     found = design.select("model_site").distinct().collect()
     groups = sorted((r["model_site"] for r in found), key=lambda g: (g is None, g if g is not None else ""))
     # every pass visits all rows, so they are spread over all cores
-    spread = max(design.sparkSession.sparkContext.defaultParallelism, design.rdd.getNumPartitions())
-    rows = checkpointed(design.select("y", "model_site", "x").repartition(spread))
+    rows = checkpointed(design.select("y", "model_site", "x").repartition(design.sparkSession.sparkContext.defaultParallelism))
     try:
-        d = p + len(groups)
-        grid = np.linspace(np.log(least_sigma), np.log(6 * sigma_scale), grid_points)
-        modes, log_marg, chols = _newton(rows, groups, p, tau, grid, np.zeros((grid_points, d)), tol=tol)
-        lp = log_marg + _log_halfnormal(np.exp(grid), sigma_scale) + grid
-        w = np.exp(lp - lp.max())
-        w /= w.sum()
-        spacing = float(grid[1] - grid[0])
-        centre = float(w @ grid)
-        spread = math.sqrt(max(float(w @ (grid - centre) ** 2), 0.0))
-        if spread < 1.5 * spacing:
-            # A narrow sigma posterior: refine the grid around it, warm-started from the nearest points.
-            spread = max(spread, spacing / 4)
-            fine = np.linspace(centre - 4.5 * spread, centre + 4.5 * spread, grid_points)
-            nearest = np.abs(fine[:, None] - grid[None, :]).argmin(axis=1)
-            modes, log_marg, chols = _newton(rows, groups, p, tau, fine, modes[nearest], tol=tol)
-            grid, spacing = fine, float(fine[1] - fine[0])
-            lp = log_marg + _log_halfnormal(np.exp(grid), sigma_scale) + grid
+        ends = np.log(least_sigma), np.log(6 * sigma_scale)
+        coarse = np.linspace(*ends, coarse_points)
+        modes, log_marg, _ = _newton(rows, groups, p, tau, coarse, np.zeros((coarse_points, p + len(groups))), tol=0.05)
+        density = lambda points, marginal: marginal + _log_halfnormal(np.exp(points), sigma_scale) + points
+        low, high = _likely_range(coarse, density(coarse, log_marg))
+        while True:
+            grid = np.linspace(low, high, grid_points)
+            nearest = np.abs(grid[:, None] - coarse[None, :]).argmin(axis=1)
+            modes, log_marg, systems = _newton(rows, groups, p, tau, grid, modes[nearest], tol=tol)
+            lp = density(grid, log_marg)
             w = np.exp(lp - lp.max())
             w /= w.sum()
+            spacing = float(grid[1] - grid[0])
+            centre = float(w @ grid)
+            spread = math.sqrt(max(float(w @ (grid - centre) ** 2), 0.0))
+            if spread >= 0.7 * spacing:
+                break
+            # a narrower posterior than the coarse grid showed
+            coarse, spread = grid, max(spread, spacing / 4)
+            low, high = centre - 4.5 * spread, centre + 4.5 * spread
         posterior = Posterior(
-            terms=list(terms), groups=groups, log_sigma=grid, weights=w, modes=modes, chols=chols,
+            terms=list(terms), groups=groups, log_sigma=grid, weights=w, modes=modes,
+            roots=np.array([np.linalg.cholesky(np.linalg.inv(f.schur)) for f in systems]),
+            slopes=np.array([f.slopes for f in systems]), spreads=np.array([f.weights**-0.5 for f in systems]),
             spacing=spacing, prior_scales=dict(prior_scales),
             chains=chains, draws_per_chain=draws, seed=seed,
         )
@@ -299,9 +335,13 @@ def fit_random_intercept_logit(
 def gaussian_draws(posterior: Posterior, points: np.ndarray, z: np.ndarray) -> np.ndarray:
     """Standard normal rows ``z`` moved to the Gaussians of their grid ``points``."""
     theta = np.empty_like(z)
+    p = len(posterior.terms)
     for k in np.unique(points):
         own = points == k
-        theta[own] = posterior.modes[k] + z[own] @ posterior.chols[k].T
+        moved = z[own, :p] @ posterior.roots[k].T
+        theta[own, :p] = moved
+        theta[own, p:] = z[own, p:] * posterior.spreads[k] - moved @ posterior.slopes[k].T
+        theta[own] += posterior.modes[k]
     return theta
 
 
@@ -313,7 +353,7 @@ def mixture_sample(posterior: Posterior, n: int, seed: int) -> tuple[np.ndarray,
     jitter = rng.uniform(-0.5, 0.5, size=n) * posterior.spacing
     theta = gaussian_draws(posterior, k, z)
     log_sigma = posterior.log_sigma[k] + jitter
-    logdet = np.array([np.sum(np.log(np.diag(c))) for c in posterior.chols])
+    logdet = np.log(posterior.roots.diagonal(axis1=1, axis2=2)).sum(axis=1) + np.log(posterior.spreads).sum(axis=1)
     log_q = (-0.5 * np.sum(z**2, axis=1) - 0.5 * posterior.dim * np.log(2 * np.pi) - logdet[k]
              + np.log(posterior.weights[k]) - np.log(posterior.spacing))
     return np.column_stack([theta, log_sigma]), log_q
@@ -330,25 +370,24 @@ def _candidate_loglik(design: DataFrame, candidates: np.ndarray, groups: list, p
     n_groups = len(groups)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cand = bc.value
-        beta, effects = cand[:, :p], cand[:, p:p + n_groups]
-        total = np.zeros(len(cand))
+        beta, effects = np.ascontiguousarray(bc.value[:, :p].T), np.ascontiguousarray(bc.value[:, p : p + n_groups].T)
+        total = np.zeros(len(bc.value))
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.vstack(pdf["x"].to_numpy()).astype(float)
             y = pdf["y"].to_numpy().astype(float)
             g = group_codes(pdf["model_site"], groups)
-            for start in range(0, len(pdf), 256):
-                sl = slice(start, start + 256)
-                eta = x[sl] @ beta.T + effects[:, g[sl]].T
-                total += (y[sl, None] * eta - np.logaddexp(0.0, eta)).sum(axis=0)
+            total += (y @ x) @ beta + np.bincount(g, y, n_groups) @ effects
+            for start in range(0, len(pdf), 16):
+                # one logarithm for the product of 16 rows; beyond 40 the term is the value itself
+                eta = x[start : start + 16] @ beta + effects[g[start : start + 16]]
+                total -= np.log(np.prod(1.0 + np.exp(np.minimum(eta, 40.0)), axis=0)) + np.maximum(eta - 40.0, 0.0).sum(axis=0)
         yield pd.DataFrame({"j": np.arange(len(total), dtype="int32"), "ll": total})
 
-    part = design.mapInPandas(run, "j int, ll double")
+    summed = design.mapInPandas(run, "j int, ll double").groupBy("j").agg(F.sum("ll").alias("ll")).toArrow()
     out = np.zeros(len(candidates))
-    for row in part.groupBy("j").agg(F.sum("ll").alias("ll")).collect():
-        out[row["j"]] = row["ll"]
+    out[summed.column("j").to_numpy()] = summed.column("ll").to_numpy()
     bc.unpersist()
     return out
 
