@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from rollcall import config as C
 from rollcall.operators import cohort as K
 from rollcall.operators import enrich as E
+from rollcall.operators import history as H
+from rollcall.operators import identity as I
 from rollcall.operators import quality as Q
 from rollcall.operators import reports as R
 from rollcall.operators import transitions as X
@@ -389,3 +391,47 @@ def cross_validation(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.plans.validation import cross_validation as validate
 
     return validate(retraining_table(spark, root).filter("period = 'first'").drop("period"))
+
+
+def recalibrated_risk_table(spark: SparkSession, root: str) -> DataFrame:
+    """The published risks, corrected so that of those with 40% about 40% leave."""
+    from rollcall.plans.calibration import recalibrated, reliability_table
+    from rollcall.plans.validation import out_of_fold_scores
+
+    labelled = retraining_table(spark, root).filter("period = 'first'").drop("period")
+    return recalibrated(risk_table(spark, root), reliability_table(out_of_fold_scores(labelled)))
+
+
+# History and identity -----------------------------------------------------------------------------
+
+def site_at_incident(spark: SparkSession, root: str) -> DataFrame:
+    """Each incident with the site that its entity attended at the time."""
+    inputs = Inputs(spark, root)
+    return H.site_at_incident(inputs["incidents"], inputs["demographics"])
+
+
+def absence_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive absent school days of both periods."""
+    return H.absence_spells(Inputs(spark, root)["daily_status"], {"first": TRAIN.attendance, "second": SCORE.attendance})
+
+
+def demographic_history(spark: SparkSession, root: str) -> DataFrame:
+    """Unchanged stretches of every entity's demographics."""
+    return H.demographic_history(Inputs(spark, root)["demographics"])
+
+
+def leaving_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, the share of entities that still attend after each number of days."""
+    inputs = Inputs(spark, root)
+    return O.leaving_curve(inputs["daily_status"].union(inputs["daily_status_next"]), inputs["demographics"], C.SECOND_OUTCOME.end)
+
+
+def same_person(spark: SparkSession, root: str) -> DataFrame:
+    """Entity ids that belong to one person."""
+    inputs = Inputs(spark, root)
+    return I.same_person([inputs["daily_status"], inputs["daily_status_next"]], inputs["entities"])
+
+
+def households(spark: SparkSession, root: str) -> DataFrame:
+    """Entities whose addresses are equal or nearly so."""
+    return I.households(Inputs(spark, root)["contacts"])

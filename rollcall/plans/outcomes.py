@@ -6,6 +6,8 @@ period for training again, and find entities that left during a year.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from rollcall import config as C
 from rollcall.functions.expressions import recode
 from rollcall.model.posterior import ranked
 from rollcall.operators.cohort import present_days
+from rollcall.operators.history import sites_by_day
 from rollcall.plans import features as P
 from rollcall.sources.tables import Inputs
 
@@ -103,3 +106,25 @@ def returns(cohort: DataFrame, present: DataFrame, least: int = 5) -> DataFrame:
     return cohort.select("entity_id").distinct().join(found, "entity_id", "left").select(
         "entity_id", count.alias("present_days"), (count >= least).alias("returned"), "returned_on", "last_present"
     )
+
+
+def leaving_curve(daily: DataFrame, demographics: DataFrame, enrolled_from: date, terminal: str = C.TERMINAL_LEVEL) -> DataFrame:
+    """Share of each site's entities that still attend after a number of days (a Kaplan-Meier estimate).
+
+    An entity's time runs from its first to its last attended day. It left, unless it has a
+    row on or after ``enrolled_from`` or was in the last level when last seen; it then counts
+    as attending for as long as it is known. Its site is the first known one.
+    """
+    attended = F.when(F.col("status").isin(C.PRESENT, C.TARDY), F.col("day"))
+    spans = daily.groupBy("entity_id").agg(F.min(attended).alias("first"), F.max(attended).alias("last"), F.max("day").alias("last_row")).filter("first is not null")
+    levels = demographics.groupBy("entity_id", "day").agg(F.bool_or(F.col("level").eqNullSafe(F.lit(terminal))).alias("ended"))
+    graduated = levels.groupBy("entity_id").agg(F.max_by("ended", "day").alias("graduated"))
+    sites = sites_by_day(demographics).groupBy("entity_id").agg(F.min_by("site", "day").alias("site"))
+    left = (F.col("last_row") < F.lit(enrolled_from)) & ~F.coalesce("graduated", F.lit(False))
+    known = spans.join(graduated, "entity_id", "left").join(sites, "entity_id", "left")
+    times = known.groupBy("site", F.datediff("last", "first").cast("long").alias("days")).agg(F.count(F.lit(1)).alias("n"), F.count_if(left).alias("leavers"))
+    # a row for each site and number of days
+    longer = Window.partitionBy("site").orderBy(F.desc("days"))
+    times = times.withColumn("at_risk", F.sum("n").over(longer)).filter("leavers > 0")
+    share = F.product(1 - F.col("leavers") / F.col("at_risk")).over(Window.partitionBy("site").orderBy("days"))
+    return times.select("site", "days", "at_risk", "leavers", share.alias("attending_share"))

@@ -65,8 +65,8 @@ def coefficient_drift(labelled: DataFrame, spec: C.ModelSpec = C.DEFAULT_SPEC) -
     return labelled.sparkSession.createDataFrame(table, "parameter string, mean_first double, sd_first double, mean_second double, sd_second double, prob_higher double")
 
 
-def cross_validation(labelled: DataFrame, folds: int = 5, spec: C.ModelSpec = C.DEFAULT_SPEC) -> DataFrame:
-    """Accuracy of scores from fits that never saw the entity, for each fold of entities and over all."""
+def out_of_fold_scores(labelled: DataFrame, folds: int = 5, spec: C.ModelSpec = C.DEFAULT_SPEC) -> DataFrame:
+    """``fold, predicted_prob, not_returned`` of every complete row, scored by a fit that never saw its entity."""
     rows = D.complete_rows(labelled, spec).withColumn("fold", F.pmod("entity_id", F.lit(folds)).cast("string"))
     rows = written(rows)
     scored = []
@@ -74,7 +74,12 @@ def cross_validation(labelled: DataFrame, folds: int = 5, spec: C.ModelSpec = C.
         fit = fit_sites(rows.filter(F.col("fold") != fold), spec=spec)
         held = predict_mean(fit.design(rows.filter(F.col("fold") == fold)), draw_set(fit.posterior))
         scored.append(held.select(F.lit(fold).alias("fold"), "predicted_prob", (F.col("y") == 1).alias("not_returned")))
-    every = written(reduce(DataFrame.union, scored))
+    return written(reduce(DataFrame.union, scored))
+
+
+def cross_validation(labelled: DataFrame, folds: int = 5, spec: C.ModelSpec = C.DEFAULT_SPEC) -> DataFrame:
+    """Accuracy of scores from fits that never saw the entity, for each fold of entities and over all."""
+    every = out_of_fold_scores(labelled, folds, spec)
     folds_of = [r["fold"] for r in every.select("fold").distinct().orderBy("fold").collect()]
     parts = [(name, every.filter(F.col("fold") == name)) for name in folds_of] + [("all", every)]
     checks = [risk_outcome_check(part).select(F.lit(name).alias("fold"), "row_count", "not_returned", "mean_prob", "brier", "auc") for name, part in parts]

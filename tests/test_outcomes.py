@@ -86,3 +86,18 @@ def test_returns_do_not_depend_on_the_batches(spark, data_root, tmp_path):
         rows.filter(part).repartition(3).write.mode("append").parquet(table_path(root, "daily_status_next"))
         got = track_returns(spark, root, state, cohort, files_per_batch=2)
     assert sorted(map(str, got.collect())) == want
+
+
+def test_recalibration_follows_the_shares_that_left(spark):
+    from rollcall.plans.calibration import non_decreasing, recalibrated, reliability_table
+
+    assert non_decreasing([0.1, 0.4, 0.2, 0.5], [1, 1, 3, 1]) == pytest.approx([0.1, 0.25, 0.25, 0.5])
+    # made-up scores: 0.3 three times, so that the first three tenths have 1, 1 and 3 rows
+    scores = [(0.1, False), (0.2, True), (0.3, False), (0.3, False), (0.3, True), (0.6, False), (0.7, True), (0.8, True), (0.9, True), (0.95, True), (None, True)]
+    table = reliability_table(spark.createDataFrame(scores, "predicted_prob double, not_returned boolean")).collect()
+    assert [(r.tenth, r.row_count) for r in table] == [(0, 1), (1, 1), (2, 3), (5, 1), (6, 1), (7, 1), (8, 1), (9, 1)]
+    assert [r.corrected_share for r in table] == pytest.approx([0, 0.4, 0.4, 0.4, 1, 1, 1, 1])
+    risks = [0.0, 0.05, 0.15, 0.25, 0.65, 0.97, 1.0, None]
+    got = recalibrated(spark.createDataFrame([(r,) for r in risks], "predicted_prob double"), spark.createDataFrame(table)).collect()
+    assert [r.calibrated_prob for r in got[:7]] == pytest.approx([0, 0, 0.2, 0.4, 0.7, 1, 1]) and got[7].calibrated_prob is None
+    assert [r.calibrated_risk for r in got] == ["0-20%", "0-20%", "0-20%", "20-40%", "60-80%", ">80%", ">80%", "0-20%"]
