@@ -92,22 +92,6 @@ def midyear_leavers(daily: DataFrame, next_daily: DataFrame, demographics: DataF
     return found.select("entity_id", "site", "first_attended", "last_attended", "attended_days", (~F.col("not_returned")).alias("came_back"))
 
 
-def returns(cohort: DataFrame, present: DataFrame, least: int = 5) -> DataFrame:
-    """Since when each cohort entity is back, from its present rows per day (``entity_id, day, n``).
-
-    ``returned_on`` is the day on which the count of present rows reaches ``least``.
-    """
-    in_order = Window.partitionBy("entity_id").orderBy("day")
-    days = present.groupBy("entity_id", "day").agg(F.sum("n").alias("n")).withColumn("up_to", F.sum("n").over(in_order))
-    found = days.groupBy("entity_id").agg(
-        F.sum("n").alias("present_days"), F.min(F.when(F.col("up_to") >= least, F.col("day"))).alias("returned_on"), F.max("day").alias("last_present")
-    )
-    count = F.coalesce("present_days", F.lit(0)).cast("long")
-    return cohort.select("entity_id").distinct().join(found, "entity_id", "left").select(
-        "entity_id", count.alias("present_days"), (count >= least).alias("returned"), "returned_on", "last_present"
-    )
-
-
 def leaving_curve(daily: DataFrame, demographics: DataFrame, enrolled_from: date, terminal: str = C.TERMINAL_LEVEL) -> DataFrame:
     """Share of each site's entities that still attend after a number of days (a Kaplan-Meier estimate).
 

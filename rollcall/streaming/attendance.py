@@ -15,9 +15,10 @@ Every micro-batch is handled with DataFrame operations in ``foreachBatch``:
    out as ``batch=<id>/day=<date>``, taking only batches before this one;
 3. where the batch's row beats the current one, the new row is appended to
    the log under this batch's id, and the change of its contribution to the
-   counts is summed per entity into a new version of :class:`RunningProfile`.
+   counts is summed per entity and added to :class:`RunningProfile`, which
+   rewrites only the buckets of entities that changed.
 
-The work of a batch grows with the batch and the days it touches, not with the
+The work of a batch grows with the batch and the days and buckets it touches, not with the
 history. Because a batch reads only earlier batches and overwrites its own
 folders, a replayed batch rebuilds the same log entries and the same table
 version, and a restart resumes from the stream checkpoint: rows are neither
@@ -27,7 +28,6 @@ rows are spread over its days and pre-combined in every partition.
 
 from __future__ import annotations
 
-import re
 from datetime import date
 
 from pyspark import StorageLevel
@@ -40,10 +40,10 @@ from rollcall.operators.quality import latest_first_key
 from rollcall.sources.schemas import INPUT_SCHEMAS
 from rollcall.sources.storage import existing
 from rollcall.sources.tables import table_path
+from rollcall.streaming.state import BucketedTable
 
 COUNT_COLUMNS = ("present_days", "tardy_days", "absent_days", "excused_days")
 DELTA_SCHEMA = "entity_id long, d_rows long, d_present long, d_tardy long, d_absent long, d_excused long"
-_VERSION_DIR = re.compile(r"/v=(\d+)/")
 LOG_SCHEMA = (
     "entity_id long, best struct<k0: long, k1: boolean, status: string, k2: boolean, excused: string, "
     "k3: boolean, warehouse_id: long, loaded_at: timestamp_ntz>, batch long, day date"
@@ -129,61 +129,21 @@ def _profile(counts: DataFrame) -> DataFrame:
     return counts.select("entity_id", *COUNT_COLUMNS, rate_half_up(a, p + t + a + e).alias("absent_rate"))
 
 
-class RunningProfile:
-    """Versioned result table: ``<root>/v=<batch id>`` holds the table after that batch.
-
-    Batch ``n`` is built from the newest version before ``n`` and overwrites
-    version ``n``, so replaying a batch rebuilds the same version.
-    """
+class RunningProfile(BucketedTable):
+    """Running counts of each entity. Batch ``n`` writes version ``n`` of the buckets that it changes."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def versions(self) -> list[int]:
-        """Batch ids with a complete version: those whose folder has the mark of a finished write."""
-        marks = existing(self.spark, f"{self.root}/v=*/_SUCCESS")
-        return sorted(int(_VERSION_DIR.search(path).group(1)) for path, _ in marks)
-
-    def committed(self) -> int | None:
-        found = self.versions()
-        return found[-1] if found else None
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.committed() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v={version}")
+        super().__init__(spark, root, "entity_id long, rows long, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS))
 
     def apply(self, deltas: DataFrame, batch_id: int) -> None:
-        """Build version ``batch_id`` from the newest version before it plus ``deltas``."""
-        summed = deltas.groupBy("entity_id").agg(
-            *[F.sum(c).alias(c) for c in ("d_rows", "d_present", "d_tardy", "d_absent", "d_excused")]
-        )
-        earlier = [v for v in self.versions() if v < batch_id]
-        prev = self.read(earlier[-1]) if earlier else None
-        if prev is None:
-            prev = self.spark.createDataFrame([], "entity_id long, rows long, " + ", ".join(
-                f"{c} long" for c in COUNT_COLUMNS))
-        else:
-            prev = prev.select("entity_id", "rows", *COUNT_COLUMNS)
-        merged = prev.join(summed, "entity_id", "full_outer")
-
-        def add(a: str, b: str) -> F.Column:
-            return (F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))).cast("long").alias(a)
-
-        out = merged.select(
-            "entity_id", add("rows", "d_rows"), add("present_days", "d_present"), add("tardy_days", "d_tardy"),
-            add("absent_days", "d_absent"), add("excused_days", "d_excused"),
-        )
-        out.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        """Add ``deltas`` to the counts as they were before this batch."""
+        columns = dict(zip(("rows", *COUNT_COLUMNS), ("d_rows", "d_present", "d_tardy", "d_absent", "d_excused")))
+        summed = deltas.groupBy("entity_id").agg(*(F.sum(c).alias(c) for c in columns.values()))
+        added = [(F.coalesce(F.col(f"old.{a}"), F.lit(0)) + F.coalesce(F.col(f"new.{d}"), F.lit(0))).alias(a) for a, d in columns.items()]
+        self.update(summed, added, batch_id)
 
     def result(self) -> DataFrame:
-        table = self.read()
-        if table is None:
-            return _profile(self.spark.createDataFrame(
-                [], "entity_id long, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS)))
-        return _profile(table.filter(F.col("rows") > 0))
+        return _profile(self.read().filter(F.col("rows") > 0))
 
 
 def run_attendance_stream(spark: SparkSession, source_dir: str, state_dir: str, start: date, end: date,

@@ -1,5 +1,6 @@
 """Outcome checks against plain computations, and the jobs that write tables."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -88,6 +89,26 @@ def test_returns_do_not_depend_on_the_batches(spark, data_root, tmp_path):
     assert sorted(map(str, got.collect())) == want
 
 
+def test_returns_are_right_after_every_batch(spark, tmp_path):
+    from rollcall.streaming.returns import ReturnTable
+
+    day = lambda n: dt.date(2023, 9, n)
+    table = ReturnTable(spark, str(tmp_path))
+    table.start(spark.createDataFrame([(1,), (1,), (2,), (3,)], "entity_id long"))
+    rows = lambda: sorted(map(tuple, table.result().collect()))
+    still_away = [(2, 0, False, None, None), (3, 0, False, None, None)]
+    assert rows() == [(1, 0, False, None, None), *still_away]
+    # made-up present rows: entity 9 is not in the cohort, and the third batch brings a late day
+    batches = [[(1, 5), (1, 6), (1, 6), (9, 5)], [(1, 8), (1, 9), (1, 9)], [(1, 2)], []]
+    want = [(1, 3, False, None, day(6)), (1, 6, True, day(9), day(9)), (1, 7, True, day(8), day(9)), (1, 7, True, day(8), day(9))]
+    for i, (batch, row) in enumerate(zip(batches, want)):
+        present = spark.createDataFrame([(e, day(d)) for e, d in batch], "entity_id long, day date")
+        table.add(present, i)
+        assert rows() == [row, *still_away]
+        table.add(present, i)  # the batch runs again after a stop
+        assert rows() == [row, *still_away]
+
+
 def test_recalibration_follows_the_shares_that_left(spark):
     from rollcall.plans.calibration import non_decreasing, recalibrated, reliability_table
 
