@@ -1,7 +1,7 @@
 """Where each entity goes next: canonical next sites and next levels.
 
-The site crosswalk is a lookup with one row per site code, broadcast after a
-size check; the movement and placement extracts are joined by entity id.
+The site crosswalk is a lookup with one row per site code; the movement and
+placement extracts are joined by entity id.
 """
 
 from __future__ import annotations

@@ -11,13 +11,12 @@ class DuplicateRowsError(ValueError):
 
 
 def duplicate_rows(df: DataFrame, key: str = "entity_id") -> DataFrame:
-    """Keys with more than one row, with the distinct non-NULL sites, next sites and commute bins among them."""
-    out = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("site").alias("sites"),
-        F.count_distinct("next_site").alias("next_sites"),
-        F.count_distinct("commute_bin").alias("commute_bins"),
-    )
+    """Keys with more than one row, with the distinct non-NULL sites, next sites and commute bins among them.
+
+    There are few sites and bins, so their sets are small, and each row is read once for all three counts.
+    """
+    counted = {"sites": "site", "next_sites": "next_site", "commute_bins": "commute_bin"}
+    out = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"), *(F.size(F.collect_set(c)).cast("long").alias(name) for name, c in counted.items()))
     return out.filter(F.col("row_count") > 1)
 
 
