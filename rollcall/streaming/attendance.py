@@ -28,6 +28,7 @@ rows are spread over its days and pre-combined in every partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark import StorageLevel
@@ -43,7 +44,6 @@ from rollcall.sources.tables import table_path
 from rollcall.streaming.state import BucketedTable
 
 COUNT_COLUMNS = ("present_days", "tardy_days", "absent_days", "excused_days")
-DELTA_SCHEMA = "entity_id long, d_rows long, d_present long, d_tardy long, d_absent long, d_excused long"
 LOG_SCHEMA = (
     "entity_id long, best struct<k0: long, k1: boolean, status: string, k2: boolean, excused: string, "
     "k3: boolean, warehouse_id: long, loaded_at: timestamp_ntz>, batch long, day date"
@@ -95,8 +95,11 @@ def window_rows(stream: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def apply_loads(batch: DataFrame, batch_id: int, latest: LatestRows, table: "RunningProfile") -> None:
-    """Fold one micro-batch of window rows into the log of best rows and the running counts."""
+def apply_loads(batch: DataFrame, batch_id: int, latest: LatestRows, count: Callable[[DataFrame, int], None]) -> None:
+    """Fold one micro-batch of window rows into the log of best rows, and ``count`` what changed.
+
+    ``count`` gets ``entity_id, day, new, old``, a row for each day of an entity whose best row is another one now.
+    """
     best = batch.groupBy("entity_id", "day").agg(F.min("best").alias("new")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The window bounds the number of distinct days, so this list stays small.
@@ -111,13 +114,7 @@ def apply_loads(batch: DataFrame, batch_id: int, latest: LatestRows, table: "Run
         )
         try:
             latest.append(changed.select("entity_id", "day", F.col("new").alias("best")), batch_id)
-            new, old = _contribution("new"), _contribution("old")
-            deltas = changed.select(
-                "entity_id",
-                F.col("old").isNull().cast("long").alias("d_rows"),
-                *[(n - o).alias(c) for n, o, c in zip(new, old, ("d_present", "d_tardy", "d_absent", "d_excused"))],
-            )
-            table.apply(deltas, batch_id)
+            count(changed, batch_id)
         finally:
             changed.unpersist()
     finally:
@@ -135,6 +132,11 @@ class RunningProfile(BucketedTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, "entity_id long, rows long, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS))
 
+    def count(self, changed: DataFrame, batch_id: int) -> None:
+        """Add what each changed day counts for now, less what it counted for before."""
+        changes = zip(_contribution("new"), _contribution("old"), ("d_present", "d_tardy", "d_absent", "d_excused"))
+        self.apply(changed.select("entity_id", F.col("old").isNull().cast("long").alias("d_rows"), *((new - old).alias(c) for new, old, c in changes)), batch_id)
+
     def apply(self, deltas: DataFrame, batch_id: int) -> None:
         """Add ``deltas`` to the counts as they were before this batch."""
         columns = dict(zip(("rows", *COUNT_COLUMNS), ("d_rows", "d_present", "d_tardy", "d_absent", "d_excused")))
@@ -146,36 +148,45 @@ class RunningProfile(BucketedTable):
         return _profile(self.read().filter(F.col("rows") > 0))
 
 
-def run_attendance_stream(spark: SparkSession, source_dir: str, state_dir: str, start: date, end: date,
-                          glob: str = "*.parquet", once: bool = True, files_per_batch: int | None = None):
-    """Start (or resume) the stream over Parquet files arriving in ``source_dir``.
+def follow_loads(spark: SparkSession, source_dir: str, state_dir: str, start: date, end: date, count: Callable[[DataFrame, int], None],
+                 glob: str = "*.parquet", once: bool = True, files_per_batch: int | None = None):
+    """Start (or resume) a stream over Parquet files arriving in ``source_dir``, with ``count`` called in each batch.
 
-    ``state_dir`` holds the stream checkpoint and the versioned result table;
-    it must be on storage shared by the cluster. With ``once`` the query
-    processes what is available and stops; otherwise it keeps running.
+    ``state_dir`` holds the stream checkpoint and the log of best rows; it must be on
+    storage shared by the cluster. With ``once`` the query processes what is
+    available and stops; otherwise it keeps running.
     """
     reader = spark.readStream.schema(INPUT_SCHEMAS["daily_status"]).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    table = RunningProfile(spark, f"{state_dir}/profile")
     latest = LatestRows(spark, f"{state_dir}/latest")
     query = (
         window_rows(reader.parquet(source_dir), start, end)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_loads(df, batch_id, latest, table))
+        .writeStream.foreachBatch(lambda df, batch_id: apply_loads(df, batch_id, latest, count))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )
     query = query.trigger(availableNow=True) if once else query.trigger(processingTime="1 minute")
     handle = query.start()
     if once:
         handle.awaitTermination()
-    return table, handle
+    return handle
+
+
+def run_attendance_stream(spark: SparkSession, source_dir: str, state_dir: str, start: date, end: date, **options):
+    """Keep the running profile in ``state_dir`` up to date with the loads in ``source_dir``; see ``follow_loads``."""
+    table = RunningProfile(spark, f"{state_dir}/profile")
+    return table, follow_loads(spark, source_dir, state_dir, start, end, table.count, **options)
+
+
+def daily_source(spark: SparkSession, root: str, table: str = "daily_status") -> tuple[str, str]:
+    """The folder and file pattern under which the files of a daily table arrive, a file or a folder itself."""
+    path = table_path(root, table)
+    return (path, "*.parquet") if any(is_folder for _, is_folder in existing(spark, path)) else (root, f"{table}.parquet")
 
 
 def attendance_stream_profile(spark: SparkSession, root: str, state_dir: str,
                               period: C.Period = C.SCORE_PERIOD) -> DataFrame:
-    """Run the stream over ``root``'s daily status table, a file or a folder, and return the running table."""
-    path = table_path(root, "daily_status")
-    folder = any(is_folder for _, is_folder in existing(spark, path))
-    source, glob = (path, "*.parquet") if folder else (root, "daily_status.parquet")
+    """Run the stream over ``root``'s daily status table and return the running table."""
+    source, glob = daily_source(spark, root)
     table, _ = run_attendance_stream(spark, source, state_dir, period.attendance.start, period.attendance.end, glob=glob)
     return table.result()

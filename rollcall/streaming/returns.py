@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from rollcall import config as C
 from rollcall.sources.schemas import INPUT_SCHEMAS
-from rollcall.sources.storage import existing
-from rollcall.sources.tables import table_path
+from rollcall.streaming.attendance import daily_source
 from rollcall.streaming.state import BucketedTable
 
 RETURNS = "entity_id long, present_days long, returned boolean, returned_on date, last_present date, first_days array<date>"
@@ -58,15 +57,14 @@ def track_returns(spark: SparkSession, root: str, state_dir: str, cohort: DataFr
 
     The cohort is that of the first call.
     """
-    path = table_path(root, table)
-    folder = any(is_folder for _, is_folder in existing(spark, path))
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("pathGlobFilter", "*.parquet" if folder else f"{table}.parquet")
+    source, glob = daily_source(spark, root, table)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     wanted = F.col("day").between(F.lit(outcome.start), F.lit(outcome.end)) & (F.col("status") == C.PRESENT)
     returns = ReturnTable(spark, f"{state_dir}/returns")
     returns.start(cohort)
-    stream = reader.parquet(path if folder else root).filter(wanted).select("entity_id", "day")
+    stream = reader.parquet(source).filter(wanted).select("entity_id", "day")
     query = stream.writeStream.foreachBatch(returns.add).option("checkpointLocation", f"{state_dir}/checkpoint")
     query.trigger(availableNow=True).start().awaitTermination()
     return returns.result()

@@ -13,22 +13,23 @@ _VERSION = re.compile(r"/v=(\d+)(?:/bucket=(\d+))?")
 
 
 class BucketedTable:
-    """A table with a row for each entity: ``<root>/v=<version>/bucket=<b>``.
+    """A table with a row for each entity, or other ``keys``: ``<root>/v=<version>/bucket=<b>``.
 
-    Entities are dealt into buckets by a hash of their id. A version holds whole buckets,
+    Rows are dealt into buckets by a hash of their keys. A version holds whole buckets,
     and only those that changed, so the table is the newest copy of every bucket.
     Version ``n`` is built from earlier ones alone and replaces what an interrupted
     attempt left, so a batch that runs again gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schema: str, buckets: int = 64, keys: tuple[str, ...] = ("entity_id",)):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.buckets = buckets
+        self.keys = keys
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64("entity_id"), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
     def versions(self) -> list[int]:
         """Complete versions: those whose folder has the mark of a finished write."""
@@ -52,5 +53,5 @@ class BucketedTable:
         In ``merge``, ``old`` and ``new`` name the two rows; either may be missing.
         """
         touched = [r[0] for r in changes.select(self.bucket()).distinct().collect()]
-        joined = self.read(version, touched).alias("old").join(changes.alias("new"), "entity_id", "full_outer")
-        joined.select("entity_id", *merge).withColumn("bucket", self.bucket()).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
+        joined = self.read(version, touched).alias("old").join(changes.alias("new"), list(self.keys), "full_outer")
+        joined.select(*self.keys, *merge).withColumn("bucket", self.bucket()).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")

@@ -100,3 +100,23 @@ def test_a_table_stored_as_a_folder_gives_the_same_rows(spark, data_root, tmp_pa
     spark.read.parquet(table_path(source, "daily_status")).repartition(3).write.parquet(table_path(root, "daily_status"))
     want = sorted(map(tuple, jobs.attendance_stream_profile(spark, source).collect()))
     assert want and sorted(map(tuple, jobs.attendance_stream_profile(spark, root).collect())) == want
+
+
+def test_alerts_come_and_go_with_corrections(spark, tmp_path):
+    from rollcall.sources.tables import table_path
+    from rollcall.streaming.alerts import attendance_alerts
+
+    first, root, state = dt.date(2022, 9, 1), str(tmp_path / "tables"), str(tmp_path / "state")
+    people = spark.createDataFrame([(first, e, None, None, None, "s" if e < 200 else None, None, None, None) for e in range(220)], INPUT_SCHEMAS["demographics"])
+    loaded = dt.datetime(2022, 12, 1)
+    # made up: 200 entities, of whom a tenth are absent each day, and half on the 22nd day; a nearly empty day does not count
+    mark = lambda e, day: "A" if (e + day) % 10 == 0 or day == 21 and e % 2 else "P"
+    days = [[(first + dt.timedelta(days=day), e, e, mark(e, day), None, loaded) for e in range(3 if day == 5 else 220)] for day in range(23)]
+    found = []
+    corrected = [(first + dt.timedelta(days=21), e, e, "P", None, loaded + dt.timedelta(days=1)) for e in range(0, 200) if e % 2]
+    for rows in (sum(days[:21], []), days[22], days[21], days[21], corrected):
+        spark.createDataFrame(rows, INPUT_SCHEMAS["daily_status"]).coalesce(1).write.mode("append").parquet(table_path(root, "daily_status"))
+        found.append([(r.site, r.day, r.marked, r.attended, r.usual_share) for r in attendance_alerts(spark, root, state, people).collect()])
+    absent = sum(mark(e, 21) == "A" for e in range(200))
+    assert found[0] == found[1] == found[4] == []
+    assert found[2] == found[3] == [("s", first + dt.timedelta(days=21), 200, 200 - absent, 0.9)]
