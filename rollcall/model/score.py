@@ -41,7 +41,7 @@ def _clean(v):
     return None if isinstance(v, float) and np.isnan(v) else v
 
 
-def _probabilities(draws: DrawSet, x: np.ndarray, groups: list) -> np.ndarray:
+def leaving_draws(draws: DrawSet, x: np.ndarray, groups: list) -> np.ndarray:
     """Per-draw probabilities, shape (rows, draws)."""
     names = list(dict.fromkeys(groups))
     effects = _group_effects(draws, names)
@@ -65,7 +65,7 @@ def predict_mean(rows: DataFrame, draws: DrawSet, x: str = "x", group: str = "mo
         for start in range(0, len(valid), CHUNK_ROWS):
             idx = valid[start:start + CHUNK_ROWS]
             gs = [_clean(v) for v in sites.iloc[idx].to_numpy()]
-            result[idx] = _probabilities(draws, np.vstack(xs.iloc[idx].to_numpy()).astype(float), gs).mean(axis=1)
+            result[idx] = leaving_draws(draws, np.vstack(xs.iloc[idx].to_numpy()).astype(float), gs).mean(axis=1)
         return pd.Series(result)
 
     return rows.withColumn(out, mean_probability(F.col(x), F.col(group)))
@@ -92,7 +92,7 @@ def predict_draws(rows: DataFrame, draws: DrawSet, keep: list[str], x: str = "x"
                 if len(valid):
                     xs = np.vstack(part[x].iloc[valid].to_numpy()).astype(float)
                     gs = [_clean(v) for v in part[group].iloc[valid].to_numpy()]
-                    probs[valid] = _probabilities(draws, xs, gs)
+                    probs[valid] = leaving_draws(draws, xs, gs)
                 frame = part[keep].loc[part.index.repeat(n_draws)].reset_index(drop=True)
                 frame["chain"] = np.tile(draws.chain, len(part)).astype("int32")
                 frame["draw"] = np.tile(draws.draw, len(part)).astype("int32")

@@ -402,6 +402,15 @@ def recalibrated_risk_table(spark: SparkSession, root: str) -> DataFrame:
     return recalibrated(risk_table(spark, root), reliability_table(out_of_fold_scores(labelled)))
 
 
+def enrolment_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the second period's entities each site and level can expect next period."""
+    from rollcall.plans.forecast import enrolment_forecast as forecast
+    from rollcall.plans.risk import fit_model, scoring_rows
+
+    fitted = fit_model(Inputs(spark, root))
+    return forecast(scoring_rows(fitted), fitted.draws)
+
+
 # History and identity -----------------------------------------------------------------------------
 
 def site_at_incident(spark: SparkSession, root: str) -> DataFrame:

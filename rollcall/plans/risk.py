@@ -78,11 +78,15 @@ def fit_model(
     return FittedModel(spec, moments, posterior, draws, train, score, design)
 
 
+def scoring_rows(fitted: FittedModel, score: DataFrame | None = None) -> DataFrame:
+    """Enriched scoring rows with their design vector ``x`` and ``model_site``."""
+    return D.scoring_design(fitted.score if score is None else score, fitted.train, fitted.moments, fitted.spec,
+                            sites_of=fitted.score)
+
+
 def score_rows(fitted: FittedModel, score: DataFrame | None = None) -> DataFrame:
     """Enriched scoring rows with the posterior mean probability (NULL if a predictor is NULL)."""
-    rows = D.scoring_design(fitted.score if score is None else score, fitted.train, fitted.moments, fitted.spec,
-                            sites_of=fitted.score)
-    return predict_mean(rows, fitted.draws, x="x", group="model_site")
+    return predict_mean(scoring_rows(fitted, score), fitted.draws, x="x", group="model_site")
 
 
 def risk_table(fitted: FittedModel, score: DataFrame | None = None) -> DataFrame:

@@ -58,3 +58,21 @@ def test_a_fit_with_many_groups(spark):
     design = spark.createDataFrame(rows, "y double, model_site string, x array<double>")
     posterior = fit_random_intercept_logit(design, ["Intercept", "slope"], {"sigma": 2.5}, draws=50, candidates_per_draw=2)
     assert len(posterior.groups) == 300
+
+
+def test_forecast_counts_every_entity_once(spark):
+    import numpy as np
+
+    from rollcall.model.posterior import DrawSet
+    from rollcall.plans.forecast import enrolment_forecast
+
+    n = 4000
+    draws = DrawSet(["Intercept"], ["s"], np.repeat(0, n), np.arange(n), np.zeros((n, 1)), np.zeros((n, 1)), np.zeros(n), 0)
+    # made up: a half leaves, but for entity 30, whose two rows say 50% and next to nothing
+    rows = [(i, "a", "1", [1.0], "s") for i in range(4)] + [(1, "b", "1", [1.0], "s"), (2, "a", None, [1.0], "s"), (3, None, "0", [1.0], "s")]
+    rows += [(10, None, "1", None, "s"), (20, "c", "1", None, "s"), (20, "c", "1", [1.0], None), (30, "d", None, [1.0], "s"), (30, "d", None, [1.0], "t")]
+    draws.groups, draws.effects = ["s", "t"], np.column_stack([np.zeros(n), np.full(n, -50.0)])
+    df = spark.createDataFrame(rows, "entity_id long, next_site string, next_level string, x array<double>, model_site string")
+    got = sorted((tuple(r) for r in enrolment_forecast(df, draws).collect()), key=str)
+    want = [("a", "1", 4, 0, 2.0, 0.0, 4.0), ("c", "1", 1, 0, 0.5, 0.0, 1.0), ("d", None, 1, 0, 0.75, 0.0, 1.0), (None, "1", 1, 1, 0.0, 0.0, 0.0)]
+    assert got == sorted(want, key=str)
