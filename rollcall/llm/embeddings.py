@@ -89,12 +89,24 @@ def fit_index(sample: np.ndarray, codewords: int, threshold: float, recall: floa
     aside -= (aside * probes).sum(1, keepdims=True) * probes
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     partners = threshold * probes + math.sqrt(max(0.0, 1 - threshold**2)) * aside
-    every = len(index.left) * len(index.right)
-    rank = (index.cells(probes, every) == index.cells(partners, 1)).argmax(1)
-    index.visits = int(np.quantile(rank, recall, method="higher")) + 1
+    index.visits = int(np.quantile(_cells_up_to(index, probes, partners), recall, method="higher"))
     return index
 
 
+def _cells_up_to(index: MultiIndex, probes: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """How many cells each probe visits until it reaches its partner's cell.
+
+    These are the cells no farther than the partner's. They are counted for each codeword
+    of one half by a search among the sorted distances of the other, not listed.
+    """
+    left, right = index.distances(probes)
+    own = [d.argmin(1) for d in index.distances(partners)]
+    rows = np.arange(len(probes))
+    reach = left[rows, own[0]] + right[rows, own[1]] + 1e-9
+    right.sort(axis=1)
+    return np.array([np.searchsorted(r, far - l, side="right").sum() for l, r, far in zip(left, right, reach)])
+
+
 def near_vectors(rows: DataFrame, threshold: float = 0.93, recall: float = 0.99, sample_rows: int = 10_000, cell_vectors: int = 4096) -> DataFrame:
     """Groups of near-duplicate vectors: ``vec_id, n_links, component_id, kept``.
 
@@ -154,7 +166,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _placer(index: MultiIndex, length: int):
-    """A row for each cell that a vector visits. Vectors of another length than the index's share one cell."""
+    """A row for each cell that a vector visits; that of its own cell, the first, lists them all.
+
+    Vectors of another length than the index's share one cell.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -163,7 +178,8 @@ def _placer(index: MultiIndex, length: int):
                 cells = index.cells(_unit(np.vstack(vectors))) if own else np.zeros((len(part), 1), np.int32)
                 rows = part.loc[part.index.repeat(cells.shape[1]), ["label", "length", "first", "copies"]]
                 repeated = np.repeat(np.arange(len(part)), cells.shape[1])
-                yield rows.assign(cell=cells.ravel(), home=cells[repeated, 0], visited=[cells[i] for i in repeated], embedding=[vectors[i].tobytes() for i in repeated])[["label", "length", "cell", "home", "visited", "first", "copies", "embedding"]]
+                at_home = np.arange(len(repeated)) % cells.shape[1] == 0
+                yield rows.assign(cell=cells.ravel(), home=cells[repeated, 0], visited=[cells[i] if first else None for i, first in zip(repeated, at_home)], embedding=[vectors[i].tobytes() for i in repeated])[["label", "length", "cell", "home", "visited", "first", "copies", "embedding"]]
 
     return run
 

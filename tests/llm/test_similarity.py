@@ -100,6 +100,14 @@ def brute_force_vectors(rows, threshold):
     return {i: (n[i], group[i], group[i] == i) for i in n}
 
 
+def test_cells_are_counted_as_they_are_visited():
+    rng = np.random.default_rng(3)
+    probes, partners = rng.normal(size=(2, 50, 8))
+    index = embeddings.MultiIndex(rng.normal(size=(9, 4)), rng.normal(size=(7, 4)), 1)
+    visited = index.cells(probes, 63)
+    assert (embeddings._cells_up_to(index, probes, partners) == (visited == index.cells(partners, 1)).argmax(1) + 1).all()
+
+
 def test_near_vectors_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     rows = []
