@@ -24,8 +24,8 @@ SPACED_WORD = r"(?:\A[\x20\x09-\x0D]+)?" + WORD + r"[\x20\x09-\x0D]*"
 STREAM_ROWS = 5_000
 #: Stands for a NULL id in joins.
 NO_ID = -(2**63)
-#: Multipliers of the permutations: primes below 2^24, so that products fit a long.
-PRIMES = (16777213, 16777199, 16777183, 16777153, 16777141, 16777139)
+#: Steps of a permutation. Two neighbours stay neighbours with a chance of about 2 to the power of minus this.
+SWAPS = 24
 
 
 class Mix(NamedTuple):
@@ -80,7 +80,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: i
 
     parts = max(1, -(-sum(n for _, _, n in totals) // STREAM_ROWS))
     placed = rows.join(F.broadcast(sources.select("s", F.col("source").alias("name"))), F.col("source").eqNullSafe(F.col("name")))
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(parts)))  # rows without an id are spread by their texts
     starts = placed.groupBy("s", "part").agg(F.sum("size").alias("words"))
     starts = starts.select("s", "part", F.coalesce(F.sum("words").over(Window.partitionBy("s").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("first"))
     order = Window.partitionBy("s", "part").orderBy("doc_id", "digest", "row").rowsBetween(Window.unboundedPreceding, -1)
@@ -122,10 +122,17 @@ def _uniform(*columns) -> Column:
 
 
 def _permuted(index: Column, n: Column, key: Column) -> Column:
-    """A permutation of 0 to ``n - 1``, picked by ``key``: a multiplication by a prime that doesn't divide ``n``, and a shift."""
-    fitting = F.filter(F.array(*(F.lit(p).cast("long") for p in PRIMES)), lambda p: n % p != 0)
-    factor = F.get(fitting, F.pmod(key, F.size(fitting)).cast("int"))
-    return (index * factor + F.pmod(key, n)) % n
+    """A pseudorandom permutation of 0 to ``n - 1``, picked by ``key``.
+
+    Each step of this swap-or-not shuffle pairs all numbers off by their sum, and a random bit of
+    each pair says whether its two numbers change places. It suits any ``n``.
+    """
+
+    def swap(at: Column, step: Column) -> Column:
+        partner = F.pmod(F.xxhash64(key, step) % n - at, n)
+        return F.when(F.xxhash64(key, step, F.greatest(at, partner)) % 2 == 0, at).otherwise(partner)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), index.cast("long"), swap)
 
 
 def _pieces(mix: Mix) -> DataFrame:

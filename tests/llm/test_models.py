@@ -2,9 +2,11 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from corpus import ODD_TEXTS, frame, prose
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rollcall.llm import jobs, language, mixing, tokens, toxicity
@@ -83,6 +85,22 @@ def test_targets_share_everything_and_stay_below_the_cap(sizes, weights):
     assert free == pytest.approx([free[0]] * len(free) if free else [])
 
 
+@pytest.mark.parametrize("n", [1, 2, 11, 1000])
+def test_blocks_are_permuted_without_a_pattern(spark, n):
+    got = [r[0] for r in spark.range(n).select("id", mixing._permuted(F.col("id"), F.lit(n), F.lit(7)).alias("at")).orderBy("id").select("at").collect()]
+    assert sorted(got) == list(range(n))
+    if n == 1000:
+        steps = Counter((b - a) % n for a, b in zip(got, got[1:]))
+        assert max(steps.values()) < 10
+
+
+def test_rows_without_ids_have_places_of_their_own(spark):
+    docs = spark.range(12_000).selectExpr("cast(null as long) as doc_id", "concat('w', id) as text", "'a' as source")
+    rows = mixing.plan_mix(docs).documents
+    assert rows.select("start").distinct().count() == 12_000
+    assert rows.filter("start >= 12000 or start < 0").isEmpty()
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(6)
     texts = [prose(rng, rng.randrange(300)) for _ in range(400)] + ODD_TEXTS
