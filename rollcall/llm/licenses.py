@@ -32,6 +32,12 @@ NOTICES = {
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": "bsd-notice",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0-notice",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl-notice",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc-notice",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely": "zlib-notice",
+    "Distributed under the Boost Software License, Version 1.0; see accompanying file LICENSE or copy at": "boost-notice",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License": "epl-notice",
+    "This is free and unencumbered software released into the public domain": "unlicense-notice",
+    "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work": "cc0-notice",
 }
 #: Stands for a NULL id in joins.
 NO_ID = -(2**63)
