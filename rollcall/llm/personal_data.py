@@ -117,7 +117,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     needs = {k: F.col("text").contains(NEEDS[k]) if k == "email" else F.col("text").rlike(NEEDS[k]) for k in KINDS}
     exact = F.concat(*(F.filter(matches(F.col("text"), BASE[k], k, needs[k]), _valid(k)) for k in KINDS))
-    loose = F.concat(*(matches(F.col("text"), pattern, k, F.col("text").rlike(WEAK_NEEDS)) for k, pattern in WEAK.items()))
+    loose = F.concat(*(matches(F.col("text"), pattern, k, F.lit(True)) for k, pattern in WEAK.items()))
+    loose = F.when(F.col("text").rlike(WEAK_NEEDS), loose).otherwise(F.array().cast(SPAN))
     short = F.transform(exact, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     both = F.struct(short.alias("base"), loose.alias("loose"))
     found = source.select("doc_id", _bound(both, lambda b: F.struct(b["base"].alias("base"), F.transform(_apart(b["loose"], b["base"]), _votes).alias("weak"))).alias("found"))
