@@ -1,14 +1,17 @@
 """Health checks of the daily fact table and the incident log.
 
 They expose repeated loads, corrections, re-keyed and orphan ids and hot
-entities. Each is an aggregation with partial (map-side) aggregation, so a
+entities. Nearly all are aggregations with partial (map-side) aggregation, so a
 catch-all entity holding a large share of the rows is collapsed before the
-shuffle rather than sent to one task.
+shuffle rather than sent to one task. ``daily_status_duplicates`` sorts whole
+rows, and spreads such an entity over tasks by day.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -53,16 +56,25 @@ def latest_first_key() -> F.Column:
 
 
 def daily_status_duplicates(daily: DataFrame) -> DataFrame:
-    """Entity-days with more than one row: rows, distinct whole rows (NULL equal to NULL) and statuses."""
-    whole = daily.groupBy(*DAILY_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
-    by_status = whole.groupBy("entity_id", "day", "status").agg(
-        F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
+    """Entity-days with more than one row: rows, distinct whole rows (NULL equal to NULL) and statuses.
+
+    Nearly every row is different, so counts of whole rows would hold next to the whole input in
+    memory. The rows of an entity-day are sorted next to each other instead, and each is
+    compared with the one before it; only entity-days with several rows are counted.
+    """
+    n_parts = max(1, int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rest = [c for c in DAILY_COLUMNS if c not in ("entity_id", "day")]
+    beside = W.partitionBy("entity_id", "day").orderBy("status", *[c for c in rest if c != "status"])
+    before = [F.lag(c).over(beside).alias(f"_{c}") for c in rest]
+    rows = daily.repartition(n_parts, "entity_id", "day").select(
+        *DAILY_COLUMNS, *before, F.lag(F.lit(True)).over(beside).alias("_before"), F.lead(F.lit(True)).over(beside).alias("_after")
     )
-    out = by_status.groupBy("entity_id", "day").agg(
-        F.sum("row_count").alias("row_count"), F.sum("distinct_rows").alias("distinct_rows"),
-        F.count("status").alias("statuses"),
+    first = F.col("_before").isNull()
+    differs = {c: first | ~F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rest}
+    return rows.filter("_before or _after").groupBy("entity_id", "day").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if(reduce(or_, differs.values())).alias("distinct_rows"),
+        F.count_if(F.col("status").isNotNull() & differs["status"]).alias("statuses"),
     )
-    return out.filter(F.col("row_count") > 1)
 
 
 def rekeyed_entities(daily: DataFrame) -> DataFrame:

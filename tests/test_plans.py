@@ -1,6 +1,7 @@
 """Plan shape of the feature tables: no Python in the hot path, no cartesian products, pruned scans."""
 
 import os
+import re
 
 import pytest
 
@@ -35,6 +36,12 @@ def test_repeated_load_counts_do_not_expand_the_fact_rows(spark, data_root):
     assert "Expand" not in _plan(jobs.daily_status_duplicates(spark, root))
 
 
+def test_repeated_load_counts_hold_no_table_of_whole_rows(spark, data_root):
+    plan = _plan(jobs.daily_status_duplicates(spark, os.path.join(data_root, "sf0.001")))
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)", plan)
+    assert keys and not any("loaded_at" in k for k in keys) and plan.count("Exchange") == 1
+
+
 def test_scoring_sends_only_the_model_columns_through_python(spark, data_root):
     plan = _plan(jobs.score_summary(spark, os.path.join(data_root, "sf0.001")))
     python = [line for line in plan.split("\n") if "Python" in line or "Pandas" in line]

@@ -53,6 +53,13 @@ def test_duplicates_separate_copies_from_corrections(spark):
     assert got == {(1, D1): (3, 2, 2), (1, D2): (3, 3, 1), (2, D1): (2, 2, 1)}
 
 
+def test_copies_with_nulls_count_as_one_row(spark):
+    # Made-up loads: copies with NULLs, rows that differ only in a NULL, and a day with one row.
+    rows = [(D1, None, 1, None, None, T1)] * 3 + [(D1, None, 1, "A", None, T1), (D1, None, 1, "A", "True", T1), (D1, 5, 1, "A", None, T1)]
+    df = spark.createDataFrame([*rows, (D2, None, 1, None, None, T1)], SCHEMA).repartition(3)
+    assert _rows(daily_status_duplicates(df)) == [(1, D1, 6, 4, 1)]
+
+
 def test_the_later_load_wins_whatever_the_session_zone(spark):
     from rollcall.operators.quality import daily_status_latest
 
