@@ -39,6 +39,8 @@ from rollcall.sources.storage import checkpointed
 log = logging.getLogger(__name__)
 
 DEFAULT_SLOPE_SCALE = 2.5
+# Candidates weighed at once: their values for a few rows stay in the processor's cache.
+CANDIDATE_BLOCK = 2048
 
 
 @dataclass
@@ -132,6 +134,7 @@ def _partial_sums(theta: np.ndarray, groups: list, p: int):
     """Executor function: per partition, partial sums for every (grid point, group)."""
     iu = np.triu_indices(p)
     size = _stat_size(p)
+    n_w = 1 + p + len(iu[0])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = np.zeros((theta.shape[0], len(groups), size))
@@ -144,15 +147,17 @@ def _partial_sums(theta: np.ndarray, groups: list, p: int):
             starts = np.flatnonzero(np.diff(g, prepend=-1))
             x = np.vstack(pdf["x"].to_numpy()).astype(float)[order]
             y = pdf["y"].to_numpy().astype(float)[order]
-            xx = x[:, iu[0]] * x[:, iu[1]]
-            for k in range(theta.shape[0]):
-                eta = x @ theta[k, :p] + theta[k, p:][g]
-                prob = 1.0 / (1.0 + np.exp(-eta))
-                w = prob * (1.0 - prob)
-                r = y - prob
-                ll = y * eta - np.logaddexp(0.0, eta)
-                cols = np.column_stack([w, w[:, None] * x, w[:, None] * xx, r, r[:, None] * x, ll])
-                acc[k, g[starts]] += np.add.reduceat(cols, starts, axis=0)
+            terms = np.column_stack([np.ones(len(x)), x, x[:, iu[0]] * x[:, iu[1]]])
+            # a column for each grid point, so that the sums over a group are matrix products
+            eta = x @ theta[:, :p].T + theta[:, p:].T[g]
+            prob = 1.0 / (1.0 + np.exp(-eta))
+            w, r = prob * (1.0 - prob), y[:, None] - prob
+            ll = np.add.reduceat(y[:, None] * eta - np.logaddexp(0.0, eta), starts, axis=0)
+            for i, (start, end) in enumerate(zip(starts, [*starts[1:], len(g)])):
+                own = acc[:, g[start]]
+                own[:, :n_w] += w[start:end].T @ terms[start:end]
+                own[:, n_w:-1] += r[start:end].T @ terms[start:end, : 1 + p]
+                own[:, -1] += ll[i]
         yield from _packed(acc)
 
     return run
@@ -359,6 +364,23 @@ def mixture_sample(posterior: Posterior, n: int, seed: int) -> tuple[np.ndarray,
     return np.column_stack([theta, log_sigma]), log_q
 
 
+def _log_partition(x: np.ndarray, g: np.ndarray, beta: np.ndarray, effects: np.ndarray, rows: int = 16) -> np.ndarray:
+    """Sum over the rows of ``log(1 + exp(eta))`` for each candidate (a column of ``beta`` and ``effects``)."""
+    total = np.zeros(beta.shape[1])
+    space = np.empty((rows, beta.shape[1]))
+    for start in range(0, len(x), rows):
+        part = x[start : start + rows]
+        eta = np.matmul(part, beta, out=space[: len(part)])
+        eta += effects[g[start : start + rows]]
+        if eta.max() > 40.0:  # beyond 40 the term is the value itself
+            total += np.maximum(eta - 40.0, 0.0).sum(axis=0)
+            np.minimum(eta, 40.0, out=eta)
+        np.exp(eta, out=eta)
+        eta += 1.0
+        total += np.log(np.prod(eta, axis=0))  # one logarithm for the product of all rows
+    return total
+
+
 def _candidate_loglik(design: DataFrame, candidates: np.ndarray, groups: list, p: int) -> np.ndarray:
     """Log-likelihood of every candidate over all design rows, in one distributed pass.
 
@@ -370,7 +392,7 @@ def _candidate_loglik(design: DataFrame, candidates: np.ndarray, groups: list, p
     n_groups = len(groups)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        beta, effects = np.ascontiguousarray(bc.value[:, :p].T), np.ascontiguousarray(bc.value[:, p : p + n_groups].T)
+        beta, effects = bc.value[:, :p].T, bc.value[:, p : p + n_groups].T
         total = np.zeros(len(bc.value))
         for pdf in batches:
             if pdf.empty:
@@ -379,10 +401,9 @@ def _candidate_loglik(design: DataFrame, candidates: np.ndarray, groups: list, p
             y = pdf["y"].to_numpy().astype(float)
             g = group_codes(pdf["model_site"], groups)
             total += (y @ x) @ beta + np.bincount(g, y, n_groups) @ effects
-            for start in range(0, len(pdf), 16):
-                # one logarithm for the product of 16 rows; beyond 40 the term is the value itself
-                eta = x[start : start + 16] @ beta + effects[g[start : start + 16]]
-                total -= np.log(np.prod(1.0 + np.exp(np.minimum(eta, 40.0)), axis=0)) + np.maximum(eta - 40.0, 0.0).sum(axis=0)
+            for first in range(0, len(total), CANDIDATE_BLOCK):
+                block = slice(first, first + CANDIDATE_BLOCK)
+                total[block] -= _log_partition(x, g, np.ascontiguousarray(beta[:, block]), np.ascontiguousarray(effects[:, block]))
         yield pd.DataFrame({"j": np.arange(len(total), dtype="int32"), "ll": total})
 
     summed = design.mapInPandas(run, "j int, ll double").groupBy("j").agg(F.sum("ll").alias("ll")).toArrow()

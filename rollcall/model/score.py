@@ -20,6 +20,8 @@ from rollcall.model.posterior import DrawSet
 
 # Rows scored at once against all draws; bounds the (rows x draws) working matrix.
 CHUNK_ROWS = 512
+# Fewer where only their mean is kept: the matrix then stays in the processor's cache.
+MEAN_ROWS = 16
 
 
 def _group_effects(draws: DrawSet, names: list) -> np.ndarray:
@@ -44,11 +46,20 @@ def _clean(v):
 def leaving_draws(draws: DrawSet, x: np.ndarray, groups: list) -> np.ndarray:
     """Per-draw probabilities, shape (rows, draws)."""
     names = list(dict.fromkeys(groups))
-    effects = _group_effects(draws, names)
+    effects = np.ascontiguousarray(_group_effects(draws, names).T)
     slot = {g: i for i, g in enumerate(names)}
     pos = np.array([slot[g] for g in groups])
-    eta = x @ draws.beta.T + effects[:, pos].T
-    return 1.0 / (1.0 + np.exp(-eta))
+    return _inverse_logit(x, pos, draws.beta.T, effects)
+
+
+def _inverse_logit(x: np.ndarray, pos: np.ndarray, beta: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """Probabilities (rows x draws), worked out in place; ``pos`` is each row's place in ``effects``."""
+    out = x @ beta
+    out += effects[pos]
+    np.negative(out, out=out)
+    np.exp(out, out=out)
+    out += 1.0
+    return np.reciprocal(out, out=out)
 
 
 def predict_mean(rows: DataFrame, draws: DrawSet, x: str = "x", group: str = "model_site",
@@ -62,10 +73,13 @@ def predict_mean(rows: DataFrame, draws: DrawSet, x: str = "x", group: str = "mo
     def mean_probability(xs: pd.Series, sites: pd.Series) -> pd.Series:
         result = np.full(len(xs), np.nan)
         valid = np.flatnonzero(xs.notna().to_numpy())
-        for start in range(0, len(valid), CHUNK_ROWS):
-            idx = valid[start:start + CHUNK_ROWS]
-            gs = [_clean(v) for v in sites.iloc[idx].to_numpy()]
-            result[idx] = leaving_draws(draws, np.vstack(xs.iloc[idx].to_numpy()).astype(float), gs).mean(axis=1)
+        if len(valid):
+            x = np.vstack(xs.iloc[valid].to_numpy()).astype(float)
+            pos, names = pd.factorize(sites.iloc[valid], use_na_sentinel=False)
+            effects = np.ascontiguousarray(_group_effects(draws, [None if pd.isna(v) else v for v in names]).T)
+            for start in range(0, len(valid), MEAN_ROWS):
+                part = slice(start, start + MEAN_ROWS)
+                result[valid[part]] = _inverse_logit(x[part], pos[part], draws.beta.T, effects).mean(axis=1)
         return pd.Series(result)
 
     return rows.withColumn(out, mean_probability(F.col(x), F.col(group)))

@@ -214,3 +214,44 @@ def test_group_codes_match_a_per_row_lookup():
         group_codes(pd.Series(["Z"]), groups)
     with pytest.raises(KeyError):
         group_codes(pd.Series([None]), ["A"])
+
+
+def _made_up_rows(n: int, groups: int):
+    rng = np.random.default_rng(5)
+    x = np.column_stack([np.ones(n), rng.normal(size=(n, 2))])
+    return x, rng.integers(0, groups, n), (rng.random(n) < 0.3).astype(float), rng
+
+
+def test_candidates_are_weighed_in_little_memory():
+    import tracemalloc
+
+    from rollcall.model import fit
+
+    x, g, _, rng = _made_up_rows(500, 4)
+    beta, effects = rng.normal(size=(3, fit.CANDIDATE_BLOCK)), rng.normal(size=(4, fit.CANDIDATE_BLOCK))
+    beta[0, :5] = 60.0  # beyond the range where the exponential is taken
+    tracemalloc.start()
+    got = fit._log_partition(x, g, beta, effects)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(got, np.logaddexp(0.0, x @ beta + effects[g]).sum(axis=0), rtol=1e-12)
+    assert peak < 2**20
+
+
+def test_a_pass_sums_each_group_at_each_grid_point():
+    from rollcall.model import fit
+
+    x, g, y, rng = _made_up_rows(300, 4)
+    theta = rng.normal(size=(2, 7))
+    rows = pd.DataFrame({"y": y, "model_site": [f"s{i}" for i in g], "x": list(x)})
+    (out,) = fit._partial_sums(theta, [f"s{i}" for i in range(4)], 3)(iter([rows]))
+    for k, group, packed in out.itertuples(index=False):
+        own = g == group
+        xs, ys = x[own], y[own]
+        eta = xs @ theta[k, :3] + theta[k, 3 + group]
+        p = 1 / (1 + np.exp(-eta))
+        w, r = p * (1 - p), ys - p
+        pairs = (xs.T * w @ xs)[np.triu_indices(3)]
+        want = [w.sum(), *(w @ xs), *pairs, r.sum(), *(r @ xs), (ys * eta - np.logaddexp(0, eta)).sum()]
+        np.testing.assert_allclose(np.frombuffer(packed), want, rtol=1e-9, atol=1e-9)
+    assert len(out) == 8
