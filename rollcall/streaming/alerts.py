@@ -7,6 +7,7 @@ worked out anew after each batch, and may also be withdrawn.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,16 +43,25 @@ class SiteDays(BucketedTable):
         self.alerts = f"{root}/alerts"
 
     def count(self, changed: DataFrame, batch_id: int) -> None:
-        """Count the changed days of entities at their sites, and write the alerts as they are after this batch."""
+        """Count the changed days of entities at their sites, and write the alerts as they are after this batch.
+
+        Only what a day changes in the counts travels to the join with the sites, and days that change
+        nothing, like repeated loads, do not.
+        """
         marked = lambda row: F.coalesce(F.col(f"{row}.status").isin(C.PRESENT, C.TARDY, C.ABSENT), F.lit(False)).cast("long")
         attended = lambda row: F.coalesce(F.col(f"{row}.status").isin(C.PRESENT, C.TARDY), F.lit(False)).cast("long")
-        rows = with_site(changed, self.demographics).filter("site is not null")
-        deltas = rows.groupBy("site", "day").agg(F.sum(marked("new") - marked("old")).alias("marked"), F.sum(attended("new") - attended("old")).alias("attended"))
+        changes = changed.select("entity_id", "day", (marked("new") - marked("old")).alias("marked"), (attended("new") - attended("old")).alias("attended"))
+        rows = with_site(changes.filter("marked <> 0 or attended <> 0"), self.demographics).filter("site is not null")
+        deltas = rows.groupBy("site", "day").agg(F.sum("marked").alias("marked"), F.sum("attended").alias("attended"))
 
         def total(column: str) -> Column:
             return (F.coalesce(F.col(f"old.{column}"), F.lit(0)) + F.coalesce(F.col(f"new.{column}"), F.lit(0))).alias(column)
 
-        self.update(deltas, [total("marked"), total("attended")], batch_id)
+        deltas.persist(StorageLevel.MEMORY_AND_DISK)  # the update reads them twice
+        try:
+            self.update(deltas, [total("marked"), total("attended")], batch_id)
+        finally:
+            deltas.unpersist()
         low_attendance(self.read(before=batch_id + 1)).write.mode("overwrite").parquet(f"{self.alerts}/v={batch_id}")
 
     def result(self) -> DataFrame:

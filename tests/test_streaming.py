@@ -120,3 +120,19 @@ def test_alerts_come_and_go_with_corrections(spark, tmp_path):
     absent = sum(mark(e, 21) == "A" for e in range(200))
     assert found[0] == found[1] == found[4] == []
     assert found[2] == found[3] == [("s", first + dt.timedelta(days=21), 200, 200 - absent, 0.9)]
+
+
+def test_only_days_that_change_a_count_look_for_their_site(spark, tmp_path, monkeypatch):
+    from rollcall.streaming import alerts
+
+    day, looked_up, with_site = dt.date(2022, 9, 1), [], alerts.with_site
+    monkeypatch.setattr(alerts, "with_site", lambda rows, people: looked_up.extend(map(tuple, rows.collect())) or with_site(rows, people))
+    people = spark.createDataFrame([(day, e, None, None, None, "s" if e < 5 else None, None, None, None) for e in range(7)], INPUT_SCHEMAS["demographics"])
+    # made up: the status of each entity now and before; 0 and 6 are new, 6 has no site
+    statuses = [("P", None), ("T", "P"), ("A", "P"), (None, None), ("N/A", "P"), ("A", "A"), ("P", None)]
+    changed = spark.createDataFrame([(e, day, (new,), old and (old,)) for e, (new, old) in enumerate(statuses)],
+                                    "entity_id long, day date, new struct<status: string>, old struct<status: string>")
+    table = alerts.SiteDays(spark, str(tmp_path / "state"), people)
+    table.count(changed, 0)
+    assert sorted(looked_up) == [(0, day, 1, 1), (2, day, 0, -1), (4, day, -1, -1), (6, day, 1, 1)]
+    assert [tuple(r) for r in table.read().select("site", "day", "marked", "attended").collect()] == [("s", day, 0, -1)]
