@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from rollcall import config as C
 from rollcall.functions.expressions import rate_half_up
-from rollcall.operators.quality import latest_first_key
+from rollcall.operators.quality import daily_status_latest, latest_first_key
 from rollcall.sources.schemas import INPUT_SCHEMAS
 from rollcall.sources.storage import existing
 from rollcall.sources.tables import table_path
@@ -79,7 +79,7 @@ class LatestRows:
             return None
         log = self.spark.read.schema(LOG_SCHEMA).option("basePath", self.root).parquet(self.root)
         log = log.filter((F.col("batch") < batch_id) & F.col("day").isin(days))
-        return log.groupBy("entity_id", "day").agg(F.min("best").alias("old"))
+        return log.groupBy("day", "entity_id").agg(F.min("best").alias("old"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write ``(entity_id, day, best)`` as this batch's entries, replacing any from an earlier attempt."""
@@ -89,10 +89,8 @@ class LatestRows:
 
 
 def window_rows(stream: DataFrame, start: date, end: date) -> DataFrame:
-    """Rows of ``[start, end]`` with their ordering struct."""
-    return stream.filter(F.col("day").between(F.lit(start), F.lit(end))).select(
-        "entity_id", "day", latest_first_key().alias("best")
-    )
+    """Rows of ``[start, end]``."""
+    return stream.filter(F.col("day").between(F.lit(start), F.lit(end)))
 
 
 def apply_loads(batch: DataFrame, batch_id: int, latest: LatestRows, count: Callable[[DataFrame, int], None]) -> None:
@@ -100,24 +98,24 @@ def apply_loads(batch: DataFrame, batch_id: int, latest: LatestRows, count: Call
 
     ``count`` gets ``entity_id, day, new, old``, a row for each day of an entity whose best row is another one now.
     """
-    best = batch.groupBy("entity_id", "day").agg(F.min("best").alias("new")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Kept as plain columns; the ordering struct is wider and is built where rows are compared or written.
+    best = daily_status_latest(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    changed = None
     try:
         # The window bounds the number of distinct days, so this list stays small.
         days = [r[0] for r in best.select("day").distinct().collect()]
         current = latest.current(batch_id, days) if days else None
+        new = best.select("day", "entity_id", latest_first_key().alias("new"))
         if current is None:
-            joined = best.withColumn("old", F.lit(None).cast(best.schema["new"].dataType))
+            changed = new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
         else:
-            joined = best.join(current, ["entity_id", "day"], "left")
-        changed = joined.filter(F.col("old").isNull() | (F.col("new") < F.col("old"))).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            latest.append(changed.select("entity_id", "day", F.col("new").alias("best")), batch_id)
-            count(changed, batch_id)
-        finally:
-            changed.unpersist()
+            joined = new.join(current, ["day", "entity_id"], "left")
+            changed = joined.filter(F.col("old").isNull() | (F.col("new") < F.col("old"))).persist(StorageLevel.MEMORY_AND_DISK)
+        latest.append(changed.select("entity_id", "day", F.col("new").alias("best")), batch_id)
+        count(changed, batch_id)
     finally:
+        if changed is not None:
+            changed.unpersist()
         best.unpersist()
 
 

@@ -136,3 +136,31 @@ def test_only_days_that_change_a_count_look_for_their_site(spark, tmp_path, monk
     table.count(changed, 0)
     assert sorted(looked_up) == [(0, day, 1, 1), (2, day, 0, -1), (4, day, -1, -1), (6, day, 1, 1)]
     assert [tuple(r) for r in table.read().select("site", "day", "marked", "attended").collect()] == [("s", day, 0, -1)]
+
+
+def test_equal_load_times_in_later_batches_go_to_the_smallest_known_status(spark, tmp_path):
+    d, t = dt.date(2022, 9, 1), dt.datetime(2022, 9, 2)
+    # Made-up loads of one time for three entities, one row repeated, and a load without rows.
+    loads = [
+        [(d, 1, 1, "P", None, t), (d, None, 2, None, None, t), (d, 3, 3, "A", None, t), (d, 3, 3, "A", None, t)],
+        [(d, 1, 1, "A", "True", t), (d, 2, 2, "T", None, t), (d, 4, 3, "A", "False", t)],
+        [],
+        [(d, 1, 1, None, None, t), (d, 2, 2, "T", None, t), (d, None, 3, "A", "True", t)],
+    ]
+    source, state = str(tmp_path / "loads"), str(tmp_path / "state")
+    for rows in loads:
+        spark.createDataFrame(rows, INPUT_SCHEMAS["daily_status"]).coalesce(1).write.mode("append").parquet(source)
+        table, _ = run_attendance_stream(spark, source, state, START, END)
+    got = _stream_counts(table.result())
+    assert got == _batch_counts(spark.createDataFrame(sum(loads, []), INPUT_SCHEMAS["daily_status"]))
+    assert got == {1: (0, 0, 0, 1), 2: (0, 1, 0, 0), 3: (0, 0, 1, 0)}
+
+
+def test_kept_rows_of_a_batch_are_written_by_day_without_another_sort(spark):
+    d, t = dt.date(2022, 9, 1), dt.datetime(2022, 9, 2)
+    rows = [(d + dt.timedelta(days=i % 7), i, i, "P", None, t) for i in range(50)]
+    kept = daily_status_latest(spark.createDataFrame(rows, INPUT_SCHEMAS["daily_status"])).persist()
+    kept.count()
+    plan = kept.sortWithinPartitions("day")._jdf.queryExecution().executedPlan().toString()
+    kept.unpersist()
+    assert "Sort" not in plan.split("InMemoryRelation")[0]
