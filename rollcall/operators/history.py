absence_spells: leave out attended days before runs are gathered

Symptom: absence_spells spilled to disk while it gathered the days of each run.
Evidence: Every attended day began a run of its own, so a hash table held nearly as many runs as there were rows, only to drop those without an absence. Adaptive execution had also merged the sorted partitions from 22 to 8.
Fix: An attended day is kept only if it follows an absent one and so ends a spell. The window sorts flags instead of texts, in as many partitions as the session sets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1069 -> 1106 s, shuffle 6.13 -> 5.37 GB, spill 0.10 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 1409 -> 705 MB; at 6 GB of input CPU 5760 -> 5592 s, shuffle 38.54 -> 33.17 GB, spill 0.85 -> 0.00 GB, read 5.38 -> 5.38 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 1443 -> 705 MB; with hot keys, at 1 GB of input CPU 1039 -> 905 s, shuffle 5.10 -> 4.45 GB, spill 0.22 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 1510 -> 705 MB.

@@ -63,12 +63,17 @@ def absence_spells(daily: DataFrame, periods: Mapping[str, C.Window]) -> DataFra
     period = F.coalesce(*(F.when(F.col("day").between(F.lit(w.start), F.lit(w.end)), F.lit(name)) for name, w in periods.items()))
     rows = daily_status_latest(daily.filter(period.isNotNull())).filter(F.col("status").isin(C.PRESENT, C.TARDY, C.ABSENT))
     absent = F.col("status") == C.ABSENT
-    earlier = Window.partitionBy("entity_id", "period").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = rows.select("entity_id", period.alias("period"), "day", absent.alias("absent"), (F.col("excused") == C.UNEXCUSED_TEXT).alias("unexcused"))
+    # these narrow rows shrink so much in a shuffle that adaptive execution would merge too many into one sort
+    n_parts = max(1, int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    in_order = Window.partitionBy("entity_id", "period").orderBy("day")
     # a run and the attended day that ends it have as many attended days before them
-    numbered = rows.withColumn("period", period).withColumn("run", F.count_if(~absent).over(earlier))
-    absent_day = F.when(absent, F.col("day"))
-    runs = numbered.groupBy("period", "entity_id", "run").agg(
+    run = F.count_if(~F.col("absent")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = marks.repartition(n_parts, "entity_id", "period").withColumns({"run": run, "after_absence": F.lag("absent").over(in_order)})
+    absent_day = F.when(F.col("absent"), F.col("day"))
+    # most days are attended and end no run; they are left out before runs are gathered in memory
+    runs = numbered.filter("absent or after_absence").groupBy("period", "entity_id", "run").agg(
         F.min(absent_day).alias("first_day"), F.max(absent_day).alias("last_day"), F.count(absent_day).alias("absent_days"),
-        count_where(absent & (F.col("excused") == C.UNEXCUSED_TEXT)).alias("unexcused_days"), F.min(F.when(~absent, F.col("day"))).alias("back_on"),
+        count_where(F.col("absent") & F.col("unexcused")).alias("unexcused_days"), F.min(F.when(~F.col("absent"), F.col("day"))).alias("back_on"),
     )
     return runs.filter("absent_days > 0").drop("run")

@@ -56,6 +56,15 @@ def test_spells_end_on_attended_days_alone(spark):
     assert rows(spells, "period", "entity_id", "first_day", "last_day", "absent_days", "unexcused_days", "back_on") == sorted(want, key=str)
 
 
+def test_attended_days_that_end_no_spell_are_left_out_before_runs_are_gathered(spark):
+    marks = [(n, e, "A" if n in (3, 4) else "P") for e in range(3) for n in range(10)]
+    spells = history.absence_spells(daily(spark, marks), {"x": C.Window(D(0), D(19))})
+    assert rows(spells, "entity_id", "first_day", "absent_days", "back_on") == [(e, D(3), 2, D(5)) for e in range(3)]
+    lines = spells._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    gathered = next(i for i, line in enumerate(lines) if "Aggregate [period" in line)
+    assert any("Filter" in line for line in lines[gathered:next(i for i, line in enumerate(lines) if "Window [" in line)])
+
+
 def test_leaving_curve_counts_the_enrolled_as_staying(spark):
     # entities 1 and 2 left after 10 and 20 days, 3 is still there, 4 graduated, 5 never attended, 6 has no site
     marks = [(0, 1, "P"), (10, 1, "T"), (12, 1, "A"), (0, 2, "P"), (20, 2, "P"), (0, 3, "P"), (15, 3, "P"), (100, 3, "A"), (5, 4, "P"), (35, 4, "P"), (0, 5, "A"), (0, 6, "P")]
